@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens import schemas
+from chainlens.functions.duckdb_sql import loader_checkpoint as _ckpt
 from chainlens.operators.conform import checked_long
+from chainlens.operators.serving import SERVED_TABLES_SQL
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -133,3 +135,77 @@ def dropped_source_rows(raw_blocks: DataFrame, raw_transactions: DataFrame,
     return (joined.select("block_number", "transaction_index", "transaction_hash",
                           reason.alias("reason"), "copies")
             .where(F.col("reason").isNotNull()))
+
+
+# Reference statements (DuckDB over the raw dump views).
+HEAD_BLOCK_SQL = "SELECT CAST(coalesce(max(block_number), 0) AS BIGINT) AS head_block FROM raw_blocks"
+
+PENDING_ROW_COUNTS_SQL = f"""
+WITH c AS (SELECT {_ckpt()} AS c),
+b AS (SELECT * FROM raw_blocks WHERE block_number >= (SELECT c FROM c) + 1),
+t AS (SELECT * FROM raw_transactions WHERE block_number >= (SELECT c FROM c) + 1
+      AND block_number IN (SELECT block_number FROM b))
+SELECT (SELECT count(*) FROM b) AS blocks, (SELECT count(*) FROM t) AS tx,
+       (SELECT count(*) + count(*) FILTER (WHERE to_address IS NOT NULL AND octet_length(to_address) > 0)
+        FROM t) AS address_tx
+"""
+
+RANGE_ROW_COUNTS_SQL = f"""
+WITH c AS (SELECT {_ckpt()} AS c),
+h AS (SELECT max(block_number) AS h FROM raw_blocks),
+r AS (SELECT range_start, least(range_start + 49999, (SELECT h FROM h)) AS range_end
+      FROM range((SELECT c FROM c) + 1, (SELECT h FROM h) + 1, 50000) t(range_start)),
+b AS (SELECT block_number FROM raw_blocks WHERE block_number > (SELECT c FROM c)),
+t AS (SELECT block_number, to_address FROM raw_transactions
+      WHERE block_number > (SELECT c FROM c) AND block_number IN (SELECT block_number FROM b))
+SELECT range_start, range_end,
+       (SELECT count(*) FROM b WHERE block_number BETWEEN range_start AND range_end) AS blocks,
+       (SELECT count(*) FROM t WHERE block_number BETWEEN range_start AND range_end) AS tx,
+       (SELECT count(*) + count(*) FILTER (WHERE to_address IS NOT NULL AND octet_length(to_address) > 0)
+        FROM t WHERE block_number BETWEEN range_start AND range_end) AS address_tx
+FROM r
+"""
+
+ORPHAN_TRANSACTIONS_SQL = """
+SELECT CAST(block_number AS BIGINT) AS block_number, count(*) AS tx_rows,
+       count(DISTINCT transaction_hash) AS distinct_hashes
+FROM raw_transactions WHERE block_number NOT IN (SELECT block_number FROM raw_blocks)
+GROUP BY block_number
+"""
+
+
+CONSTRAINT_VIOLATIONS_SQL = """
+WITH b AS (SELECT DISTINCT ON (block_number) block_number, "timestamp" FROM raw_blocks),
+e AS (SELECT t.*, CASE WHEN octet_length(t.to_address) = 0 THEN NULL ELSE t.to_address END AS to_addr
+      FROM raw_transactions t JOIN b ON t.block_number = b.block_number),
+l AS (SELECT from_address AS address, transaction_hash, block_number, transaction_index, 0 AS direction FROM e
+      UNION ALL
+      SELECT to_addr, transaction_hash, block_number, transaction_index, 1 FROM e WHERE to_addr IS NOT NULL)
+SELECT 'blocks' AS table_name, 'primary_key' AS rule, 'block_number' AS columns,
+       (SELECT count(*) FROM (SELECT block_number FROM raw_blocks GROUP BY 1 HAVING count(*) > 1)) AS violations
+UNION ALL SELECT 'blocks', 'not_null', 'block_hash', (SELECT count(*) FROM raw_blocks WHERE block_hash IS NULL)
+UNION ALL SELECT 'tx', 'primary_key', 'transaction_hash',
+       (SELECT count(*) FROM (SELECT transaction_hash FROM e GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'tx', 'unique', 'block_number,transaction_index',
+       (SELECT count(*) FROM (SELECT block_number, transaction_index FROM e GROUP BY 1, 2 HAVING count(*) > 1))
+UNION ALL SELECT 'tx', 'not_null', 'block_number', (SELECT count(*) FROM e WHERE block_number IS NULL)
+UNION ALL SELECT 'tx', 'not_null', 'transaction_index', (SELECT count(*) FROM e WHERE transaction_index IS NULL)
+UNION ALL SELECT 'tx', 'not_null', 'from_address', (SELECT count(*) FROM e WHERE from_address IS NULL)
+UNION ALL SELECT 'address_tx', 'primary_key', 'address,block_number,transaction_index,transaction_hash,direction',
+       (SELECT count(*) FROM (SELECT address, block_number, transaction_index, transaction_hash, direction
+                              FROM l GROUP BY ALL HAVING count(*) > 1))
+UNION ALL SELECT 'address_tx', 'not_null', 'address', (SELECT count(*) FROM l WHERE address IS NULL)
+"""
+
+DROPPED_SOURCE_ROWS_SQL = SERVED_TABLES_SQL + """
+, p AS (SELECT CAST(block_number AS BIGINT) AS block_number, CAST(transaction_index AS BIGINT) AS transaction_index,
+               any_value(transaction_hash) AS transaction_hash, count(*) AS copies
+        FROM raw_transactions WHERE block_number > 0 GROUP BY 1, 2)
+SELECT * FROM (
+  SELECT p.block_number, p.transaction_index, p.transaction_hash,
+         CASE WHEN p.block_number NOT IN (SELECT block_number FROM raw_blocks) THEN 'orphan'
+              WHEN k.block_number IS NULL THEN 'known_hash'
+              WHEN p.copies > 1 THEN 'repeat' END AS reason, p.copies
+  FROM p LEFT JOIN tx k USING (block_number, transaction_index))
+WHERE reason IS NOT NULL
+"""

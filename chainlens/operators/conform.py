@@ -53,3 +53,26 @@ def served_tx_schema() -> T.StructType:
     fields = [T.StructField(c, types.get(c, T.LongType())) for c in schemas.TX_COLUMNS]
     fields.append(T.StructField("block_timestamp", T.LongType()))
     return T.StructType(fields)
+
+
+# Reference statements (DuckDB over the raw dump views).
+CONFORM_BLOCKS_SQL = """
+SELECT CAST(block_number AS BIGINT) AS block_number, block_hash, author,
+       CAST(gas_used AS BIGINT) AS gas_used, extra_data, CAST("timestamp" AS BIGINT) AS "timestamp",
+       CAST(base_fee_per_gas AS BIGINT) AS base_fee_per_gas, CAST(chain_id AS BIGINT) AS chain_id
+FROM raw_blocks
+"""
+
+CONFORM_TRANSACTIONS_SQL = """
+SELECT transaction_hash, CAST(block_number AS BIGINT) AS block_number,
+       CAST(transaction_index AS BIGINT) AS transaction_index, CAST(nonce AS BIGINT) AS nonce,
+       from_address, CASE WHEN octet_length(to_address) = 0 THEN NULL ELSE to_address END AS to_address,
+       value_string, value_f64, input, CAST(gas_limit AS BIGINT) AS gas_limit,
+       CAST(gas_used AS BIGINT) AS gas_used, CAST(gas_price AS BIGINT) AS gas_price,
+       CAST(transaction_type AS BIGINT) AS transaction_type,
+       CAST(max_priority_fee_per_gas AS BIGINT) AS max_priority_fee_per_gas,
+       CAST(max_fee_per_gas AS BIGINT) AS max_fee_per_gas, success,
+       CAST(n_input_bytes AS BIGINT) AS n_input_bytes, CAST(n_input_zero_bytes AS BIGINT) AS n_input_zero_bytes,
+       CAST(n_input_nonzero_bytes AS BIGINT) AS n_input_nonzero_bytes, CAST(chain_id AS BIGINT) AS chain_id
+FROM raw_transactions
+"""

@@ -67,3 +67,16 @@ def ledger_schema() -> T.StructType:
         T.StructField("block_timestamp", T.LongType()),
         T.StructField("chain_id", T.LongType()),
     ])
+
+
+# Reference statement (DuckDB over the raw dump views).
+ENRICH_TRANSACTIONS_SQL = """
+SELECT t.transaction_hash, CAST(t.block_number AS BIGINT) AS block_number,
+       CAST(t.transaction_index AS BIGINT) AS transaction_index, t.from_address,
+       CASE WHEN octet_length(t.to_address) = 0 THEN NULL ELSE t.to_address END AS to_address,
+       t.value_string, CAST(t.gas_used AS BIGINT) AS gas_used, CAST(t.gas_price AS BIGINT) AS gas_price,
+       t.success, b.block_timestamp
+FROM raw_transactions t
+JOIN (SELECT DISTINCT ON (block_number) block_number, CAST("timestamp" AS BIGINT) AS block_timestamp
+      FROM raw_blocks) b ON t.block_number = b.block_number
+"""

@@ -67,3 +67,53 @@ def served_from_dumps(spark, dump_dir: str, after: int = 0) -> ServingViews:
 
     return serving_views(read_table(spark, dump_dir, RAW_BLOCKS),
                          read_table(spark, dump_dir, RAW_TRANSACTIONS), after=after)
+
+
+# DuckDB SQL stating the serving rules over the raw dump views ``raw_blocks`` and
+# ``raw_transactions``: a WITH prefix defining ``blocks``, ``positions`` (the
+# distinct transaction rows of existing blocks, with their block time), ``tx`` and
+# ``address_tx``. Used as the reference statement of what the load stores.
+SERVED_TABLES_SQL = """
+WITH blocks AS (
+  SELECT DISTINCT ON (block_number)
+    CAST(block_number AS BIGINT) AS block_number, block_hash, author,
+    CAST(gas_used AS BIGINT) AS gas_used, extra_data, CAST("timestamp" AS BIGINT) AS "timestamp",
+    CAST(base_fee_per_gas AS BIGINT) AS base_fee_per_gas, CAST(chain_id AS BIGINT) AS chain_id
+  FROM raw_blocks WHERE block_number >= 1
+),
+positions AS (
+  SELECT DISTINCT ON (t.block_number, t.transaction_index)
+    t.transaction_hash, CAST(t.block_number AS BIGINT) AS block_number,
+    CAST(t.transaction_index AS BIGINT) AS transaction_index, CAST(t.nonce AS BIGINT) AS nonce,
+    t.from_address,
+    CASE WHEN octet_length(t.to_address) = 0 THEN NULL ELSE t.to_address END AS to_address,
+    t.value_string, t.value_f64, t.input, CAST(t.gas_limit AS BIGINT) AS gas_limit,
+    CAST(t.gas_used AS BIGINT) AS gas_used, CAST(t.gas_price AS BIGINT) AS gas_price,
+    CAST(t.transaction_type AS BIGINT) AS transaction_type,
+    CAST(t.max_priority_fee_per_gas AS BIGINT) AS max_priority_fee_per_gas,
+    CAST(t.max_fee_per_gas AS BIGINT) AS max_fee_per_gas, t.success,
+    CAST(t.n_input_bytes AS BIGINT) AS n_input_bytes,
+    CAST(t.n_input_zero_bytes AS BIGINT) AS n_input_zero_bytes,
+    CAST(t.n_input_nonzero_bytes AS BIGINT) AS n_input_nonzero_bytes,
+    CAST(t.chain_id AS BIGINT) AS chain_id, b."timestamp" AS block_timestamp
+  FROM raw_transactions t JOIN blocks b ON t.block_number = b.block_number
+),
+tx AS (
+  SELECT * EXCLUDE (_rank) FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_hash
+                                 ORDER BY block_number, transaction_index) AS _rank
+    FROM positions) WHERE _rank = 1
+),
+address_tx AS (
+  SELECT from_address AS address, transaction_hash, block_number, transaction_index,
+         CAST(0 AS SMALLINT) AS direction, to_address AS counterparty, value_string, value_f64,
+         success, block_timestamp, chain_id
+  FROM positions
+  UNION ALL
+  SELECT to_address, transaction_hash, block_number, transaction_index, CAST(1 AS SMALLINT),
+         from_address, value_string, value_f64, success, block_timestamp, chain_id
+  FROM positions WHERE to_address IS NOT NULL
+)
+"""
+
+ADDRESS_LEDGER_SQL = SERVED_TABLES_SQL + "SELECT * FROM address_tx"

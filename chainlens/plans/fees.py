@@ -9,6 +9,8 @@ from chainlens.functions.amounts import (eth_text, exact_product, gwei_text, wei
                                          wei_text_to_decimal, wei_to_eth)
 from chainlens.functions.cet import cet_day
 from chainlens.functions.hexid import to_hex
+from chainlens.functions import duckdb_sql as D
+from chainlens.operators.serving import SERVED_TABLES_SQL
 
 
 def fee_wei() -> Column:
@@ -72,3 +74,46 @@ def address_value_totals(ledger: DataFrame) -> DataFrame:
                 F.when(F.col("_n_sent") == 0, zero).otherwise(F.col("_sent")).cast("decimal(38,0)").alias("sent_wei"),
                 F.when(F.col("_n_received") == 0, zero).otherwise(F.col("_received")).cast("decimal(38,0)").alias("received_wei"),
                 "unread_rows"))
+
+
+# Reference statements (DuckDB over the raw dump views, after the serving rules).
+_FEE = "(CAST(gas_price AS HUGEINT) * CAST(gas_used AS HUGEINT))"
+
+TRANSACTION_FEES_SQL = SERVED_TABLES_SQL + f"""
+SELECT {D.hex_of("transaction_hash")} AS transaction_hash_hex, gas_price, gas_used,
+       CAST({_FEE} AS DECIMAL(38,0)) AS fee_wei, {D.eth_text(_FEE)} AS fee_eth_text,
+       {D.gwei_text("gas_price")} AS gas_price_gwei_text
+FROM tx
+"""
+
+BLOCK_FEE_TOTALS_SQL = SERVED_TABLES_SQL + f"""
+SELECT block_number, tx_count, priced_tx, CAST(total AS DECIMAL(38,0)) AS total_fee_wei,
+       {D.eth_text("total")} AS total_fee_eth
+FROM (SELECT block_number, count(*) AS tx_count, count({_FEE}) AS priced_tx,
+             coalesce(sum({_FEE}), 0) AS total FROM tx GROUP BY block_number)
+"""
+
+DAILY_FEE_TOTALS_SQL = SERVED_TABLES_SQL + f"""
+SELECT day, priced_tx, CAST(total AS DECIMAL(38,0)) AS total_fee_wei,
+       CASE WHEN priced_tx > 0 THEN {D.wei_to_eth(
+         "(total // priced_tx + CASE WHEN 2 * (total % priced_tx) > priced_tx "
+         "OR (2 * (total % priced_tx) = priced_tx AND (total // priced_tx) % 2 = 1) THEN 1 ELSE 0 END)")}
+       END AS mean_fee_eth
+FROM (SELECT {D.cet_day("block_timestamp")} AS day, count({_FEE}) AS priced_tx,
+             coalesce(sum({_FEE}), 0) AS total
+      FROM tx WHERE block_timestamp IS NOT NULL GROUP BY 1)
+"""
+
+ADDRESS_VALUE_TOTALS_SQL = SERVED_TABLES_SQL + f"""
+SELECT {D.hex_of("address")} AS address_hex,
+       CASE WHEN count(v) FILTER (WHERE direction = 0) = 0 THEN 0
+            WHEN sum(v) FILTER (WHERE direction = 0) < CAST('1e38' AS DOUBLE)
+            THEN CAST(sum(v) FILTER (WHERE direction = 0) AS DECIMAL(38,0)) END AS sent_wei,
+       CASE WHEN count(v) FILTER (WHERE direction = 1) = 0 THEN 0
+            WHEN sum(v) FILTER (WHERE direction = 1) < CAST('1e38' AS DOUBLE)
+            THEN CAST(sum(v) FILTER (WHERE direction = 1) AS DECIMAL(38,0)) END AS received_wei,
+       count(*) FILTER (WHERE s <> 'ok') AS unread_rows
+FROM (SELECT address, direction, CAST({D.wei_value("value_string")} AS HUGEINT) AS v,
+             {D.wei_status("value_string")} AS s FROM address_tx)
+GROUP BY address
+"""

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.cet import cet_day, cet_day_end, cet_day_start, cet_text
 from chainlens.functions.hexid import to_hex
+from chainlens.functions import duckdb_sql as D
+from chainlens.operators.serving import SERVED_TABLES_SQL
 
 HOUR = 3600
 DAY = 24 * HOUR
@@ -178,3 +180,61 @@ def approx_gas_price_percentiles(tx: DataFrame, width: int = HOUR,
             .select("bucket_ts", "tx_count", "priced",
                     (F.col("_q")[0] / F.lit(1e9)).alias("p50_gwei"),
                     (F.col("_q")[1] / F.lit(1e9)).alias("p90_gwei")))
+
+
+# Reference statements (DuckDB over the raw dump views, after the serving rules).
+_MEAN_GWEI = "CAST(sum(CAST(gas_price AS DECIMAL(38,0))) AS DOUBLE) / count(gas_price) / 1e9"
+
+BLOCK_GAS_PRICE_SQL = SERVED_TABLES_SQL + f"""
+SELECT block_number, {_MEAN_GWEI} AS avg_gas_price_gwei, count(*) AS tx_count
+FROM tx GROUP BY block_number
+"""
+
+_SERIES = f"""
+SELECT CAST(floor(block_timestamp / {{w}}) * {{w}} AS BIGINT) AS bucket_ts,
+       {_MEAN_GWEI} AS avg_gas_price_gwei, count(*) AS tx_count
+FROM tx WHERE block_timestamp BETWEEN {{lo}} AND {{hi}}
+GROUP BY 1 ORDER BY 1
+"""
+
+GAS_SERIES_HOURLY_SQL = SERVED_TABLES_SQL + _SERIES.format(w=3600, lo=1710720000, hi=1712534399)
+
+GAS_TREND_LAST_7_DAYS_SQL = SERVED_TABLES_SQL + f"""
+SELECT bucket_ts, avg_gas_price_gwei, tx_count, CAST(900 AS BIGINT) AS bucket_width,
+       {D.cet_text("bucket_ts")} AS bucket_time
+FROM ({_SERIES.format(w=900, lo=1712534400 - 7 * 86400, hi=1712534400)})
+"""
+
+GAS_SUMMARY_LAST_30_DAYS_SQL = SERVED_TABLES_SQL + f"""
+SELECT CAST(3600 AS BIGINT) AS bucket_width, count(*) AS points,
+       arg_max(avg_gas_price_gwei, bucket_ts) AS latest_avg,
+       min(avg_gas_price_gwei) AS lowest_avg, max(avg_gas_price_gwei) AS highest_avg
+FROM ({_SERIES.format(w=3600, lo=1712534400 - 30 * 86400, hi=1712534400)})
+HAVING count(*) > 0
+"""
+
+_IN_RANGE = f"""
+, chosen AS (SELECT * FROM blocks WHERE "timestamp" BETWEEN {{lo}} AND {{hi}}
+             ORDER BY block_number DESC LIMIT 1000)
+SELECT c.block_number, c."timestamp", c.gas_used, c.base_fee_per_gas, c.chain_id,
+       {D.hex_of("c.block_hash")} AS block_hash_hex, {D.hex_of("c.author")} AS author_hex,
+       g.avg_gas_price_gwei
+FROM chosen c LEFT JOIN (SELECT block_number, {_MEAN_GWEI} AS avg_gas_price_gwei
+                         FROM tx GROUP BY block_number) g USING (block_number)
+ORDER BY c.block_number DESC
+"""
+
+BLOCKS_IN_RANGE_SQL = SERVED_TABLES_SQL + _IN_RANGE.format(lo=1711843200, hi=1712102399)
+
+BLOCKS_BY_DATE_SQL = SERVED_TABLES_SQL + _IN_RANGE.format(
+    lo=D.cet_day_start("DATE '2024-03-30'"), hi=D.cet_day_end("DATE '2024-03-31'"))
+
+DAILY_GAS_BY_CET_DAY_SQL = SERVED_TABLES_SQL + f"""
+, b AS (SELECT {D.cet_day('"timestamp"')} AS day, count(*) AS blocks FROM blocks
+        WHERE "timestamp" IS NOT NULL GROUP BY 1),
+t AS (SELECT {D.cet_day("block_timestamp")} AS day, count(*) AS tx_count, {_MEAN_GWEI} AS avg_gas_price_gwei
+      FROM tx WHERE block_timestamp IS NOT NULL GROUP BY 1)
+SELECT b.day, {D.cet_day_start("b.day")} AS day_start_ts, {D.cet_day_end("b.day")} AS day_end_ts,
+       b.blocks, coalesce(t.tx_count, 0) AS tx_count, t.avg_gas_price_gwei
+FROM b LEFT JOIN t USING (day)
+"""

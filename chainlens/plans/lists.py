@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainlens.functions.duckdb_sql import hex_of as _hex
 from chainlens.functions.hexid import ADDRESS_HEX_DIGITS, to_hex, typed_id_bytes
+from chainlens.operators.serving import SERVED_TABLES_SQL
 
 
 def recent_blocks(blocks: DataFrame, k: int = 20) -> DataFrame:
@@ -93,3 +95,60 @@ def empty_blocks(blocks: DataFrame, tx: DataFrame) -> DataFrame:
     """Blocks with no served transaction (anti-join on block_number)."""
     return (blocks.join(tx.select("block_number"), "block_number", "left_anti")
             .select("block_number", "timestamp", "gas_used"))
+
+
+# Reference statements (DuckDB over the raw dump views, after the serving rules).
+RECENT_BLOCKS_SQL = SERVED_TABLES_SQL + f"""
+SELECT block_number, "timestamp", {_hex("block_hash")} AS block_hash_hex, gas_used
+FROM blocks ORDER BY block_number DESC LIMIT 20
+"""
+
+RECENT_TRANSACTIONS_SQL = SERVED_TABLES_SQL + f"""
+SELECT {_hex("transaction_hash")} AS transaction_hash_hex, block_number, transaction_index,
+       {_hex("from_address")} AS from_address_hex, {_hex("to_address")} AS to_address_hex,
+       value_string, block_timestamp
+FROM tx ORDER BY block_number DESC, transaction_index DESC LIMIT 20
+"""
+
+BUSIEST_BLOCK_TRANSACTIONS_SQL = SERVED_TABLES_SQL + f"""
+, busiest AS (SELECT block_number FROM tx GROUP BY block_number
+              ORDER BY count(*) DESC, block_number ASC LIMIT 1)
+SELECT transaction_index, {_hex("transaction_hash")} AS transaction_hash_hex,
+       {_hex("from_address")} AS from_address_hex, {_hex("to_address")} AS to_address_hex,
+       value_string, gas_used, success
+FROM tx WHERE block_number = (SELECT block_number FROM busiest)
+ORDER BY transaction_index LIMIT 100
+"""
+
+BUSIEST_RECIPIENT_ACTIVITY_SQL = SERVED_TABLES_SQL + f"""
+, busiest AS (SELECT address FROM address_tx WHERE direction = 1 GROUP BY address
+              ORDER BY count(*) DESC, address ASC LIMIT 1)
+SELECT block_number, transaction_index, {_hex("transaction_hash")} AS transaction_hash_hex,
+       direction, {_hex("counterparty")} AS counterparty_hex, value_string, success, block_timestamp
+FROM address_tx WHERE address = (SELECT address FROM busiest)
+ORDER BY block_number DESC, transaction_index DESC, direction ASC LIMIT 100
+"""
+
+TOP_ACTIVE_ADDRESSES_SQL = SERVED_TABLES_SQL + f"""
+SELECT {_hex("address")} AS address_hex, count(*) AS tx_count, max(block_number) AS latest_block,
+       count(*) FILTER (WHERE direction = 0) AS sent_count,
+       count(*) FILTER (WHERE direction = 1) AS received_count
+FROM address_tx GROUP BY address ORDER BY tx_count DESC, address_hex ASC LIMIT 100
+"""
+
+CONTRACT_CREATIONS_SQL = SERVED_TABLES_SQL + f"""
+SELECT {_hex("transaction_hash")} AS transaction_hash_hex, block_number, transaction_index,
+       {_hex("from_address")} AS from_address_hex, n_input_bytes, success, block_timestamp
+FROM tx WHERE to_address IS NULL
+"""
+
+SELF_TRANSFERS_SQL = SERVED_TABLES_SQL + f"""
+SELECT {_hex("transaction_hash")} AS transaction_hash_hex, block_number, transaction_index,
+       {_hex("from_address")} AS address_hex, value_string, success
+FROM tx WHERE to_address = from_address
+"""
+
+EMPTY_BLOCKS_SQL = SERVED_TABLES_SQL + """
+SELECT block_number, "timestamp", gas_used FROM blocks
+WHERE block_number NOT IN (SELECT block_number FROM tx)
+"""

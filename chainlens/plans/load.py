@@ -26,6 +26,7 @@ from chainlens.operators.merge import (buckets_of_range, insert_new_ledger_rows,
                                        insert_new_transactions, new_ledger_rows, upsert_blocks)
 from chainlens.operators.serving import serving_views
 from chainlens.sources.store import ServingStore
+from chainlens.operators.serving import SERVED_TABLES_SQL
 
 
 @dataclass
@@ -239,3 +240,22 @@ def changed_time_counts(before: dict[str, DataFrame], store: ServingStore) -> Da
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", F.col("row_count").cast("bigint"), F.col("changed_rows").cast("bigint"))
+
+
+# Reference statements (DuckDB over the raw dump views, after the serving rules).
+STORED_TABLE_STATS_SQL = SERVED_TABLES_SQL + """
+SELECT 'blocks' AS table_name, count(*) AS row_count, max(block_number) AS max_block_number FROM blocks
+UNION ALL SELECT 'tx', count(*), max(block_number) FROM tx
+UNION ALL SELECT 'address_tx', count(*), max(block_number) FROM address_tx
+UNION ALL SELECT 'ingestion_meta', 1, (SELECT CAST(max(block_number) AS BIGINT) FROM raw_blocks)
+"""
+
+BATCHED_BACKFILL_SQL = SERVED_TABLES_SQL + """
+, r AS (SELECT range_start, least(range_start + 49999, (SELECT max(block_number) FROM raw_blocks)) AS range_end
+        FROM range(1, (SELECT max(block_number) FROM raw_blocks) + 1, 50000) t(range_start))
+SELECT range_start, range_end,
+       (SELECT count(*) FROM blocks WHERE block_number BETWEEN range_start AND range_end) AS blocks_stored,
+       (SELECT count(*) FROM tx WHERE block_number BETWEEN range_start AND range_end) AS tx_stored,
+       (SELECT count(*) FROM address_tx WHERE block_number BETWEEN range_start AND range_end) AS ledger_stored
+FROM r
+"""

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from chainlens.functions.amounts import eth_text, exact_product
 from chainlens.functions.hexid import (ADDRESS_HEX_DIGITS, HASH_HEX_DIGITS, to_hex,
                                        typed_id_bytes)
+from chainlens.functions import duckdb_sql as D
+from chainlens.operators.serving import SERVED_TABLES_SQL
 
 
 def _none(df: DataFrame) -> DataFrame:
@@ -104,3 +106,40 @@ def address_summary(ledger: DataFrame, blocks: DataFrame, typed_address: str | N
 def all_address_summaries(ledger: DataFrame, blocks: DataFrame) -> DataFrame:
     """The address summary of every ledger address at once."""
     return summarize_addresses(ledger, blocks)
+
+
+# Reference statements (DuckDB over the raw dump views, after the serving rules).
+_TENTH_LOWEST_BLOCK = ("(SELECT max(block_number) FROM (SELECT DISTINCT block_number FROM raw_blocks "
+                       "ORDER BY block_number LIMIT 10))")
+_BUSIEST_RECIPIENT = ("(SELECT address FROM address_tx WHERE direction = 1 GROUP BY address "
+                      "ORDER BY count(*) DESC, address ASC LIMIT 1)")
+
+TENTH_LOWEST_FIND_BLOCK_SQL = SERVED_TABLES_SQL + f"""
+SELECT block_number, "timestamp", {D.hex_of("block_hash")} AS block_hash_hex
+FROM blocks WHERE block_number = {_TENTH_LOWEST_BLOCK}
+"""
+
+TENTH_LOWEST_BLOCK_DETAIL_SQL = SERVED_TABLES_SQL + f"""
+SELECT block_number, "timestamp", gas_used, base_fee_per_gas, chain_id,
+       {D.hex_of("block_hash")} AS block_hash_hex, {D.hex_of("author")} AS author_hex
+FROM blocks WHERE block_number = {_TENTH_LOWEST_BLOCK}
+"""
+
+BUSIEST_RECIPIENT_FIND_ADDRESS_SQL = SERVED_TABLES_SQL + f"""
+SELECT {D.hex_of("address")} AS address_hex, count(*) AS tx_count, max(block_number) AS latest_block
+FROM address_tx WHERE address = {_BUSIEST_RECIPIENT} GROUP BY address
+"""
+
+_SUMMARY = f"""
+SELECT {D.hex_of("s.address")} AS address_hex, s.tx_count, s.latest_block,
+       lb."timestamp" AS latest_block_timestamp, s.first_block, fb."timestamp" AS first_block_timestamp
+FROM (SELECT address, count(*) AS tx_count, max(block_number) AS latest_block,
+             min(block_number) AS first_block FROM address_tx {{where}} GROUP BY address) s
+LEFT JOIN blocks lb ON lb.block_number = s.latest_block
+LEFT JOIN blocks fb ON fb.block_number = s.first_block
+"""
+
+BUSIEST_RECIPIENT_SUMMARY_SQL = SERVED_TABLES_SQL + _SUMMARY.format(
+    where=f"WHERE address = {_BUSIEST_RECIPIENT}")
+
+ALL_ADDRESS_SUMMARIES_SQL = SERVED_TABLES_SQL + _SUMMARY.format(where="")

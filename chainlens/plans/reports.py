@@ -13,6 +13,8 @@ from chainlens.functions.cet import cet_text
 from chainlens.functions.hexid import to_hex, to_hex_0x
 from chainlens.operators.conform import checked_long
 from chainlens.plans.gas import block_gas_price
+from chainlens.functions import duckdb_sql as D
+from chainlens.operators.serving import SERVED_TABLES_SQL
 
 
 def transaction_values(raw_transactions: DataFrame) -> DataFrame:
@@ -85,3 +87,71 @@ def address_report(summaries: DataFrame) -> DataFrame:
         "address_hex", "tx_count", "first_block", "latest_block",
         cet_text(F.col("first_block_timestamp")).alias("first_time_cet"),
         cet_text(F.col("latest_block_timestamp")).alias("latest_time_cet"))
+
+
+# Reference statements (DuckDB over the raw dump views, after the serving rules).
+TRANSACTION_VALUES_SQL = f"""
+SELECT block_number, transaction_index, value_string, {D.wei_status("value_string")} AS status,
+       {D.wei_value("value_string")} AS value_wei,
+       {D.wei_to_eth(D.wei_value("value_string"))} AS value_eth,
+       {D.eth_text(D.wei_value("value_string"))} AS eth_text
+FROM (SELECT DISTINCT ON (block_number, transaction_index) CAST(block_number AS BIGINT) AS block_number,
+             CAST(transaction_index AS BIGINT) AS transaction_index, value_string FROM raw_transactions)
+"""
+
+LOCALIZE_TIMESTAMPS_SQL = SERVED_TABLES_SQL + f"""
+SELECT block_number, "timestamp", {D.cet_text('"timestamp"')} AS time_cet FROM blocks
+"""
+
+EXPORT_HEX_IDENTIFIERS_SQL = SERVED_TABLES_SQL + f"""
+SELECT {D.hex_of("transaction_hash")} AS transaction_hash_hex, {D.hex_of("from_address")} AS from_address_hex,
+       '0x' || {D.hex_of("from_address")} AS from_address_0x, {D.hex_of("to_address")} AS to_address_hex,
+       {D.hex_of("input")} AS input_hex
+FROM tx
+"""
+
+TRANSACTION_REPORT_SQL = SERVED_TABLES_SQL + f"""
+SELECT {D.hex_of("transaction_hash")} AS transaction_hash_hex, block_number, transaction_index,
+       {D.hex_of("from_address")} AS from_address_hex, {D.hex_of("to_address")} AS to_address_hex,
+       {D.eth_text(D.wei_value("value_string"))} AS value_eth_text,
+       {D.gwei_text("gas_price")} AS gas_price_gwei_text,
+       {D.eth_text("(CAST(gas_price AS HUGEINT) * CAST(gas_used AS HUGEINT))")} AS fee_eth_text,
+       success, {D.cet_text("block_timestamp")} AS block_time_cet
+FROM tx
+"""
+
+BLOCK_REPORT_SQL = SERVED_TABLES_SQL + f"""
+SELECT b.block_number, {D.cet_text('b."timestamp"')} AS block_time_cet,
+       {D.hex_of("b.block_hash")} AS block_hash_hex, {D.hex_of("b.author")} AS author_hex,
+       b.gas_used, b.base_fee_per_gas, coalesce(g.tx_count, 0) AS tx_count, g.avg_gas_price_gwei
+FROM blocks b LEFT JOIN (
+  SELECT block_number, count(*) AS tx_count,
+         CAST(sum(CAST(gas_price AS DECIMAL(38,0))) AS DOUBLE) / count(gas_price) / 1e9 AS avg_gas_price_gwei
+  FROM tx GROUP BY block_number) g USING (block_number)
+"""
+
+
+_HEX_BODY = f"regexp_replace({D.strip_ws('value_binary_hex')}, '^0[xX]', '')"
+_HEX_DIGITS = f"regexp_replace({_HEX_BODY}, '^0+', '')"
+_HEX_PADDED = f"lpad({_HEX_DIGITS}, 32, '0')"
+_HEX_HIGH = f"CAST(CAST(('0x' || substr({_HEX_PADDED}, 1, 16)) AS UBIGINT) AS HUGEINT)"
+_HEX_LOW = f"CAST(CAST(('0x' || substr({_HEX_PADDED}, 17, 16)) AS UBIGINT) AS HUGEINT)"
+_HEX_OK = (f"(regexp_full_match({_HEX_BODY}, '[0-9a-fA-F]+') AND length({_HEX_DIGITS}) <= 32 "
+           f"AND {_HEX_HIGH} < CAST('5421010862427522171' AS HUGEINT))")
+
+HEX_TRANSACTION_VALUES_SQL = f"""
+SELECT amount_id, value_binary_hex, status, CAST(v AS DECIMAL(38,0)) AS value_wei,
+       {D.eth_text("v", unit="")} AS value_eth
+FROM (SELECT amount_id, value_binary_hex,
+             CASE WHEN value_binary_hex IS NULL OR value_binary_hex = '' THEN 'missing'
+                  WHEN ok AND w < CAST('100000000000000000000000000000000000000' AS HUGEINT) THEN 'ok'
+                  ELSE 'invalid' END AS status,
+             CASE WHEN ok AND w < CAST('100000000000000000000000000000000000000' AS HUGEINT) THEN w END AS v
+      FROM (SELECT amount_id, value_binary_hex, ok,
+                   CASE WHEN ok THEN {_HEX_HIGH} * CAST('18446744073709551616' AS HUGEINT) + {_HEX_LOW} END AS w
+            FROM (SELECT amount_id, value_binary_hex,
+                         coalesce(CASE WHEN regexp_full_match({_HEX_BODY}, '[0-9a-fA-F]+')
+                                        AND length({_HEX_DIGITS}) <= 32
+                                       THEN {_HEX_HIGH} < CAST('5421010862427522171' AS HUGEINT) END, false) AS ok
+                  FROM wei_hex_amounts)))
+"""

@@ -11,6 +11,8 @@ from chainlens.functions.amounts import eth_text, wei_text_to_decimal
 from chainlens.functions.cet import cet_text
 from chainlens.functions.hexid import (ADDRESS_HEX_DIGITS, HASH_HEX_DIGITS, is_hex_of_length,
                                        normalize_hex, to_hex)
+from chainlens.functions import duckdb_sql as D
+from chainlens.operators.serving import SERVED_TABLES_SQL
 
 
 def normalize_identifiers(searches: DataFrame) -> DataFrame:
@@ -109,3 +111,57 @@ def search_page_results(searches: DataFrame, blocks: DataFrame, tx: DataFrame,
     return r.select(*RESOLVED_COLUMNS,
                     F.when(F.col("_is_block") | F.col("_is_tx"), cet_text(F.col("_time"))).alias("time_cet"),
                     eth_text(wei_text_to_decimal(F.col("_value"))).alias("value_eth_text"))
+
+
+# Reference statements (DuckDB over the raw dump views, after the serving rules).
+_NORMALIZED = f"regexp_replace(lower({D.strip_ws('query')}), '^0x', '')"
+
+NORMALIZE_IDENTIFIERS_SQL = f"""
+SELECT query_id, n AS normalized,
+       CASE length(n) WHEN 64 THEN 'transaction' WHEN 40 THEN 'address' END AS id_kind,
+       coalesce(length(n) IN (64, 40) AND regexp_full_match(n, '[0-9a-f]+'), false) AS is_valid,
+       CASE WHEN length(n) IN (64, 40) AND regexp_full_match(n, '[0-9a-f]+') THEN unhex(n) END AS id_bytes
+FROM (SELECT query_id, {_NORMALIZED} AS n FROM search_requests)
+"""
+
+_RESOLVED = f"""
+, s AS (SELECT query_id, query, {_NORMALIZED} AS n FROM search_requests),
+c AS (SELECT query_id, query, n,
+             CASE WHEN query IS NULL OR query = '' THEN NULL
+                  WHEN regexp_full_match(query, '[0-9]+') THEN 'block'
+                  WHEN length(n) = 64 THEN 'transaction'
+                  WHEN length(n) = 40 THEN 'address' END AS kind,
+             coalesce(regexp_full_match(n, '[0-9a-f]+') AND length(n) IN (64, 40), false) AS hex_ok
+      FROM s),
+k AS (SELECT *, CASE WHEN kind = 'block' THEN TRY_CAST(query AS BIGINT) END AS block_key,
+             CASE WHEN kind IN ('transaction', 'address') AND hex_ok THEN unhex(n) END AS id_key
+      FROM c),
+a AS (SELECT address, count(*) AS tx_count, max(block_number) AS latest_block
+      FROM address_tx GROUP BY address),
+r AS (
+SELECT k.query_id, k.kind,
+       CASE WHEN k.query IS NULL OR k.query = '' THEN 'empty'
+            WHEN k.kind IS NULL THEN 'unsupported'
+            WHEN k.kind <> 'block' AND NOT k.hex_ok THEN 'invalid_hex'
+            WHEN b.block_number IS NOT NULL OR t.block_number IS NOT NULL OR a.tx_count IS NOT NULL THEN 'found'
+            ELSE 'not_found' END AS status,
+       coalesce(b.block_number, t.block_number) AS block_number,
+       CASE WHEN t.block_number IS NOT NULL THEN {D.hex_of("t.transaction_hash")} END AS transaction_hash_hex,
+       CASE WHEN a.tx_count IS NOT NULL THEN {D.hex_of("a.address")} END AS address_hex,
+       a.tx_count, a.latest_block,
+       coalesce(b."timestamp", t.block_timestamp) AS _time, t.value_string AS _value
+FROM k
+LEFT JOIN blocks b ON k.kind = 'block' AND b.block_number = k.block_key
+LEFT JOIN tx t ON k.kind = 'transaction' AND t.transaction_hash = k.id_key
+LEFT JOIN a ON k.kind = 'address' AND a.address = k.id_key)
+"""
+
+RESOLVE_SEARCHES_SQL = SERVED_TABLES_SQL + _RESOLVED + """
+SELECT query_id, kind, status, block_number, transaction_hash_hex, address_hex, tx_count, latest_block FROM r
+"""
+
+SEARCH_PAGE_RESULTS_SQL = SERVED_TABLES_SQL + _RESOLVED + f"""
+SELECT query_id, kind, status, block_number, transaction_hash_hex, address_hex, tx_count, latest_block,
+       {D.cet_text("_time")} AS time_cet, {D.eth_text(D.wei_value("_value"))} AS value_eth_text
+FROM r
+"""

@@ -16,6 +16,7 @@ RAW_TRANSACTIONS = "raw_transactions"
 INGEST_CHECKPOINTS = "ingest_checkpoints"
 SEARCH_REQUESTS = "search_requests"
 WEI_HEX_AMOUNTS = "wei_hex_amounts"
+from chainlens.functions.duckdb_sql import loader_checkpoint as _ckpt
 
 
 def table_path(dump_dir: str, name: str) -> str:
@@ -58,3 +59,15 @@ def scan_block_range(raw_blocks: DataFrame, raw_transactions: DataFrame,
             F.max("block_number").cast("bigint").alias("max_block"),
         )
     return summary(raw_blocks, RAW_BLOCKS).unionByName(summary(raw_transactions, RAW_TRANSACTIONS))
+
+
+# Reference statement (DuckDB over the raw dump views): the open-ended range above
+# the block loader's checkpoint.
+SCAN_ABOVE_CHECKPOINT_SQL = f"""
+SELECT 'raw_blocks' AS table_name, count(*) AS row_count, CAST(min(block_number) AS BIGINT) AS min_block,
+       CAST(max(block_number) AS BIGINT) AS max_block
+FROM raw_blocks WHERE block_number >= {_ckpt()} + 1
+UNION ALL
+SELECT 'raw_transactions', count(*), CAST(min(block_number) AS BIGINT), CAST(max(block_number) AS BIGINT)
+FROM raw_transactions WHERE block_number >= {_ckpt()} + 1
+"""
