@@ -344,3 +344,38 @@ def set_ingest_checkpoint_job(spark, dump_dir):
 
 
 __all__ = [name for name in dir() if name.endswith("_job")] + ["served", "to_hex"]
+
+
+# -- streams -------------------------------------------------------------------------
+def _stream_ingest(spark, dump_dir, label):
+    from chainlens.streaming.ingest import run_streaming_ingest
+
+    store = new_store(spark, label)
+    run_streaming_ingest(spark, dumps.table_path(dump_dir, dumps.RAW_BLOCKS),
+                         dumps.table_path(dump_dir, dumps.RAW_TRANSACTIONS), store)
+    return store
+
+
+def streaming_ingest_job(spark, dump_dir):
+    return _stream_ingest(spark, dump_dir, "stream-ingest").table_stats(("blocks", "tx", "address_tx"))
+
+
+def streaming_gas_series_job(spark, dump_dir):
+    from chainlens.streaming.rollups import run_gas_series_stream
+
+    store = _stream_ingest(spark, dump_dir, "stream-gas")
+    return run_gas_series_stream(spark, store, SERIES_START, SERIES_END, SERIES_WIDTH)
+
+
+def streaming_address_counts_job(spark, dump_dir):
+    from chainlens.streaming.rollups import run_address_counts_stream
+
+    return run_address_counts_stream(spark, _stream_ingest(spark, dump_dir, "stream-addresses"))
+
+
+def streaming_search_resolution_job(spark, dump_dir):
+    from chainlens.streaming.search import run_search_stream
+
+    store = new_store(spark, "stream-search")
+    load.serving_tables_backfill(store, *_raw(spark, dump_dir))
+    return run_search_stream(spark, dumps.table_path(dump_dir, dumps.SEARCH_REQUESTS), store)

@@ -143,3 +143,24 @@ BUSIEST_RECIPIENT_SUMMARY_SQL = SERVED_TABLES_SQL + _SUMMARY.format(
     where=f"WHERE address = {_BUSIEST_RECIPIENT}")
 
 ALL_ADDRESS_SUMMARIES_SQL = SERVED_TABLES_SQL + _SUMMARY.format(where="")
+
+# The job's default transaction: a stored hash seen at more than one position,
+# else the lowest stored hash.
+_REHASHED = ("(SELECT coalesce((SELECT transaction_hash FROM address_tx WHERE direction = 0 "
+             "GROUP BY transaction_hash HAVING count(*) > 1 ORDER BY transaction_hash LIMIT 1), "
+             "(SELECT min(transaction_hash) FROM tx)))")
+
+REHASHED_FIND_TRANSACTION_SQL = SERVED_TABLES_SQL + f"""
+SELECT {D.hex_of("transaction_hash")} AS transaction_hash_hex, block_number, transaction_index,
+       value_string, block_timestamp
+FROM tx WHERE transaction_hash = {_REHASHED}
+"""
+
+REHASHED_TRANSACTION_DETAIL_SQL = SERVED_TABLES_SQL + f"""
+SELECT {D.hex_of("transaction_hash")} AS transaction_hash_hex, block_number, transaction_index, nonce,
+       {D.hex_of("from_address")} AS from_address_hex, {D.hex_of("to_address")} AS to_address_hex,
+       value_string, gas_limit, gas_used, gas_price, transaction_type, success, block_timestamp,
+       CAST(CAST(gas_price AS HUGEINT) * CAST(gas_used AS HUGEINT) AS DECIMAL(38,0)) AS transaction_fee_wei,
+       {D.eth_text("(CAST(gas_price AS HUGEINT) * CAST(gas_used AS HUGEINT))")} AS transaction_fee_eth
+FROM tx WHERE transaction_hash = {_REHASHED}
+"""

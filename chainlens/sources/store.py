@@ -124,6 +124,13 @@ class ServingStore:
         df.coalesce(1).write.mode("overwrite").parquet(staging)
         self.spark.read.parquet(staging).coalesce(1).write.mode("overwrite").parquet(self.path(name))
 
+    def replace_table(self, name: str, df: DataFrame) -> None:
+        """Replace a whole unpartitioned table; ``df`` may read the live table, so it
+        is staged first."""
+        staging = self.path(f"_staging/{name}-{uuid.uuid4().hex[:12]}")
+        df.write.mode("overwrite").parquet(staging)
+        self.spark.read.parquet(staging).write.mode("overwrite").parquet(self.path(name))
+
     def table_stats(self, tables=TABLES + ("ingestion_meta",)) -> DataFrame:
         """row_count and max_block_number per stored table (checkpoint value for
         ``ingestion_meta``)."""
