@@ -379,3 +379,16 @@ def streaming_search_resolution_job(spark, dump_dir):
     store = new_store(spark, "stream-search")
     load.serving_tables_backfill(store, *_raw(spark, dump_dir))
     return run_search_stream(spark, dumps.table_path(dump_dir, dumps.SEARCH_REQUESTS), store)
+
+
+# -- approximate statistics ------------------------------------------------------------
+def approx_distinct_addresses_job(spark, dump_dir):
+    from chainlens.plans.approx import approx_distinct_addresses
+
+    return approx_distinct_addresses(served(spark, dump_dir).address_tx)
+
+
+def approx_top_recipients_job(spark, dump_dir):
+    from chainlens.plans.approx import approx_top_recipients
+
+    return approx_top_recipients(served(spark, dump_dir).address_tx)
