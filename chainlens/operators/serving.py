@@ -39,11 +39,25 @@ def distinct_positions(transactions: DataFrame) -> DataFrame:
     return transactions.dropDuplicates(["block_number", "transaction_index"])
 
 
+def rank_by_hash(transactions: DataFrame) -> DataFrame:
+    """Order each hash's rows by position: ``_first`` marks the lowest position
+    of the hash, ``_new_position`` the first row of each distinct position.
+
+    Copies share hash and position, so one window partitioned by
+    ``transaction_hash`` yields both the kept ``tx`` row and the distinct
+    positions the ledger is built from, with a single shuffle on the hash.
+    """
+    w = Window.partitionBy("transaction_hash").orderBy("block_number", "transaction_index")
+    previous = F.lag(F.struct("block_number", "transaction_index")).over(w)
+    here = F.struct("block_number", "transaction_index")
+    return (transactions
+            .withColumn("_first", F.row_number().over(w) == 1)
+            .withColumn("_new_position", previous.isNull() | (previous != here)))
+
+
 def first_position_per_hash(transactions: DataFrame) -> DataFrame:
     """Keep each hash at its lowest (block_number, transaction_index)."""
-    w = Window.partitionBy("transaction_hash").orderBy("block_number", "transaction_index")
-    return (transactions.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1).drop("_rank"))
+    return rank_by_hash(transactions).where(F.col("_first")).drop("_first", "_new_position")
 
 
 def serving_views(raw_blocks: DataFrame, raw_transactions: DataFrame,
@@ -56,9 +70,10 @@ def serving_views(raw_blocks: DataFrame, raw_transactions: DataFrame,
     """
     blocks = distinct_blocks(conform_blocks(in_block_range(raw_blocks, after + 1, upto)))
     txs = conform_transactions(in_block_range(raw_transactions, after + 1, upto))
-    enriched = distinct_positions(enrich_transactions(txs, blocks, broadcast_blocks))
-    return ServingViews(blocks=blocks, tx=first_position_per_hash(enriched),
-                        address_tx=address_ledger(enriched))
+    ranked = rank_by_hash(enrich_transactions(txs, blocks, broadcast_blocks))
+    tx = ranked.where(F.col("_first")).drop("_first", "_new_position")
+    positions = ranked.where(F.col("_new_position")).drop("_first", "_new_position")
+    return ServingViews(blocks=blocks, tx=tx, address_tx=address_ledger(positions))
 
 
 def served_from_dumps(spark, dump_dir: str, after: int = 0) -> ServingViews:
