@@ -1,6 +1,6 @@
 """DuckDB SQL fragments that state, independently of Spark, what the column
 functions compute: white space, wei amounts and their display text, and CET
-time. The queries' reference statements are assembled from these."""
+time. The queries' expected-result statements are assembled from these."""
 
 from __future__ import annotations
 

@@ -392,3 +392,12 @@ def approx_top_recipients_job(spark, dump_dir):
     from chainlens.plans.approx import approx_top_recipients
 
     return approx_top_recipients(served(spark, dump_dir).address_tx)
+
+
+# -- added dashboards --------------------------------------------------------------
+def builder_share_job(spark, dump_dir):
+    return reports.builder_share(served(spark, dump_dir).blocks)
+
+
+def daily_burned_fees_job(spark, dump_dir):
+    return fees.daily_burned_fees(served(spark, dump_dir).blocks)

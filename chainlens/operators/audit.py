@@ -137,7 +137,7 @@ def dropped_source_rows(raw_blocks: DataFrame, raw_transactions: DataFrame,
             .where(F.col("reason").isNotNull()))
 
 
-# Reference statements (DuckDB over the raw dump views).
+# Expected-result statements (DuckDB over the raw dump views).
 HEAD_BLOCK_SQL = "SELECT CAST(coalesce(max(block_number), 0) AS BIGINT) AS head_block FROM raw_blocks"
 
 PENDING_ROW_COUNTS_SQL = f"""

@@ -55,7 +55,7 @@ def served_tx_schema() -> T.StructType:
     return T.StructType(fields)
 
 
-# Reference statements (DuckDB over the raw dump views).
+# Expected-result statements (DuckDB over the raw dump views).
 CONFORM_BLOCKS_SQL = """
 SELECT CAST(block_number AS BIGINT) AS block_number, block_hash, author,
        CAST(gas_used AS BIGINT) AS gas_used, extra_data, CAST("timestamp" AS BIGINT) AS "timestamp",

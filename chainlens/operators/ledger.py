@@ -69,7 +69,7 @@ def ledger_schema() -> T.StructType:
     ])
 
 
-# Reference statement (DuckDB over the raw dump views).
+# Expected-result statement (DuckDB over the raw dump views).
 ENRICH_TRANSACTIONS_SQL = """
 SELECT t.transaction_hash, CAST(t.block_number AS BIGINT) AS block_number,
        CAST(t.transaction_index AS BIGINT) AS transaction_index, t.from_address,

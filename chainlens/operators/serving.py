@@ -87,7 +87,7 @@ def served_from_dumps(spark, dump_dir: str, after: int = 0) -> ServingViews:
 # DuckDB SQL stating the serving rules over the raw dump views ``raw_blocks`` and
 # ``raw_transactions``: a WITH prefix defining ``blocks``, ``positions`` (the
 # distinct transaction rows of existing blocks, with their block time), ``tx`` and
-# ``address_tx``. Used as the reference statement of what the load stores.
+# ``address_tx``. Used as the expected-result statement of what the load stores.
 SERVED_TABLES_SQL = """
 WITH blocks AS (
   SELECT DISTINCT ON (block_number)

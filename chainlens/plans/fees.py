@@ -76,7 +76,20 @@ def address_value_totals(ledger: DataFrame) -> DataFrame:
                 "unread_rows"))
 
 
-# Reference statements (DuckDB over the raw dump views, after the serving rules).
+
+def daily_burned_fees(blocks: DataFrame) -> DataFrame:
+    """Base fee burned per CET day: the exact sum over the day's blocks of
+    base_fee_per_gas times the block's gas used, in wei and as ether text.
+    Blocks without a base fee (before the fee market) burn nothing."""
+    burned = exact_product(F.col("base_fee_per_gas"), F.col("gas_used"))
+    return (blocks.where(F.col("timestamp").isNotNull())
+            .groupBy(cet_day(F.col("timestamp")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("blocks"), F.count(burned).alias("blocks_with_base_fee"),
+                 F.coalesce(F.sum(burned), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)").alias("burned_wei"))
+            .withColumn("burned_eth_text", eth_text(F.col("burned_wei"))))
+
+
+# Expected-result statements (DuckDB over the raw dump views, after the serving rules).
 _FEE = "(CAST(gas_price AS HUGEINT) * CAST(gas_used AS HUGEINT))"
 
 TRANSACTION_FEES_SQL = SERVED_TABLES_SQL + f"""
@@ -117,3 +130,12 @@ FROM (SELECT address, direction, CAST({D.wei_value("value_string")} AS HUGEINT)
              {D.wei_status("value_string")} AS s FROM address_tx)
 GROUP BY address
 """
+
+DAILY_BURNED_FEES_SQL = SERVED_TABLES_SQL + f"""
+SELECT day, blocks, blocks_with_base_fee, CAST(burned AS DECIMAL(38,0)) AS burned_wei,
+       {D.eth_text("burned")} AS burned_eth_text
+FROM (SELECT {D.cet_day('"timestamp"')} AS day, count(*) AS blocks,
+             count(base_fee_per_gas * gas_used) AS blocks_with_base_fee,
+             coalesce(sum(CAST(base_fee_per_gas AS HUGEINT) * CAST(gas_used AS HUGEINT)), 0) AS burned
+      FROM blocks WHERE "timestamp" IS NOT NULL GROUP BY 1)
+"""

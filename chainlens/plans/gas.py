@@ -182,7 +182,7 @@ def approx_gas_price_percentiles(tx: DataFrame, width: int = HOUR,
                     (F.col("_q")[1] / F.lit(1e9)).alias("p90_gwei")))
 
 
-# Reference statements (DuckDB over the raw dump views, after the serving rules).
+# Expected-result statements (DuckDB over the raw dump views, after the serving rules).
 _MEAN_GWEI = "CAST(sum(CAST(gas_price AS DECIMAL(38,0))) AS DOUBLE) / count(gas_price) / 1e9"
 
 BLOCK_GAS_PRICE_SQL = SERVED_TABLES_SQL + f"""

@@ -97,7 +97,7 @@ def empty_blocks(blocks: DataFrame, tx: DataFrame) -> DataFrame:
             .select("block_number", "timestamp", "gas_used"))
 
 
-# Reference statements (DuckDB over the raw dump views, after the serving rules).
+# Expected-result statements (DuckDB over the raw dump views, after the serving rules).
 RECENT_BLOCKS_SQL = SERVED_TABLES_SQL + f"""
 SELECT block_number, "timestamp", {_hex("block_hash")} AS block_hash_hex, gas_used
 FROM blocks ORDER BY block_number DESC LIMIT 20

@@ -242,7 +242,7 @@ def changed_time_counts(before: dict[str, DataFrame], store: ServingStore) -> Da
     return out.select("table_name", F.col("row_count").cast("bigint"), F.col("changed_rows").cast("bigint"))
 
 
-# Reference statements (DuckDB over the raw dump views, after the serving rules).
+# Expected-result statements (DuckDB over the raw dump views, after the serving rules).
 STORED_TABLE_STATS_SQL = SERVED_TABLES_SQL + """
 SELECT 'blocks' AS table_name, count(*) AS row_count, max(block_number) AS max_block_number FROM blocks
 UNION ALL SELECT 'tx', count(*), max(block_number) FROM tx

@@ -108,7 +108,7 @@ def all_address_summaries(ledger: DataFrame, blocks: DataFrame) -> DataFrame:
     return summarize_addresses(ledger, blocks)
 
 
-# Reference statements (DuckDB over the raw dump views, after the serving rules).
+# Expected-result statements (DuckDB over the raw dump views, after the serving rules).
 _TENTH_LOWEST_BLOCK = ("(SELECT max(block_number) FROM (SELECT DISTINCT block_number FROM raw_blocks "
                        "ORDER BY block_number LIMIT 10))")
 _BUSIEST_RECIPIENT = ("(SELECT address FROM address_tx WHERE direction = 1 GROUP BY address "

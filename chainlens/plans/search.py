@@ -113,7 +113,7 @@ def search_page_results(searches: DataFrame, blocks: DataFrame, tx: DataFrame,
                     eth_text(wei_text_to_decimal(F.col("_value"))).alias("value_eth_text"))
 
 
-# Reference statements (DuckDB over the raw dump views, after the serving rules).
+# Expected-result statements (DuckDB over the raw dump views, after the serving rules).
 _NORMALIZED = f"regexp_replace(lower({D.strip_ws('query')}), '^0x', '')"
 
 NORMALIZE_IDENTIFIERS_SQL = f"""

@@ -61,7 +61,7 @@ def scan_block_range(raw_blocks: DataFrame, raw_transactions: DataFrame,
     return summary(raw_blocks, RAW_BLOCKS).unionByName(summary(raw_transactions, RAW_TRANSACTIONS))
 
 
-# Reference statement (DuckDB over the raw dump views): the open-ended range above
+# Expected-result statement (DuckDB over the raw dump views): the open-ended range above
 # the block loader's checkpoint.
 SCAN_ABOVE_CHECKPOINT_SQL = f"""
 SELECT 'raw_blocks' AS table_name, count(*) AS row_count, CAST(min(block_number) AS BIGINT) AS min_block,

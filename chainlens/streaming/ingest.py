@@ -197,7 +197,7 @@ def feed_stream(spark: SparkSession, store: ServingStore, name: str, schema: T.S
     return spark.readStream.schema(schema).parquet(store.path(f"{name}/*"))
 
 
-# Reference statement (DuckDB over the raw dump views): once drained, the stream
+# Expected-result statement (DuckDB over the raw dump views): once drained, the stream
 # has stored what a backfill stores.
 STREAMED_TABLE_STATS_SQL = SERVED_TABLES_SQL + """
 SELECT 'blocks' AS table_name, count(*) AS row_count, max(block_number) AS max_block_number FROM blocks

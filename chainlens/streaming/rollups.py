@@ -77,7 +77,7 @@ def run_address_counts_stream(spark: SparkSession, store: ServingStore,
         F.lower(F.hex("address")).alias("address_hex"), "tx_count", "latest_block")
 
 
-# Reference statements (DuckDB over the raw dump views): once drained, the
+# Expected-result statements (DuckDB over the raw dump views): once drained, the
 # rollups equal their batch forms.
 STREAMED_ADDRESS_COUNTS_SQL = SERVED_TABLES_SQL + """
 SELECT lower(hex(address)) AS address_hex, count(*) AS tx_count, max(block_number) AS latest_block

@@ -1,4 +1,4 @@
-"""Each query against its reference statement in DuckDB, on a sample dump and
+"""Each query against its expected-result statement in DuckDB, on a sample dump and
 on the dump with extra nulls, repeats and repeated keys."""
 
 from __future__ import annotations
@@ -59,6 +59,11 @@ CASES = [
     ("search_page_results", jobs.search_page_results_job, search.SEARCH_PAGE_RESULTS_SQL),
     ("serving_tables_backfill", jobs.serving_tables_backfill_job, load.STORED_TABLE_STATS_SQL),
     ("batched_backfill", jobs.batched_backfill_job, load.BATCHED_BACKFILL_SQL),
+    ("address_report", jobs.address_report_job, reports.ADDRESS_REPORT_SQL),
+    ("find_transaction", jobs.find_transaction_job, lookups.REHASHED_FIND_TRANSACTION_SQL),
+    ("transaction_detail", jobs.transaction_detail_job, lookups.REHASHED_TRANSACTION_DETAIL_SQL),
+    ("builder_share", jobs.builder_share_job, reports.BUILDER_SHARE_SQL),
+    ("daily_burned_fees", jobs.daily_burned_fees_job, fees.DAILY_BURNED_FEES_SQL),
 ]
 
 ORDERED = {"recent_blocks", "recent_transactions", "block_transactions", "address_activity",
@@ -67,6 +72,6 @@ ORDERED = {"recent_blocks", "recent_transactions", "block_transactions", "addres
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, folder, name, job, sql):
+def test_query_matches_expected_sql(spark, folder, name, job, sql):
     path = dump_dir(folder)
     assert_matches_sql(job(spark, path), sql, path, ordered=name in ORDERED)
