@@ -50,19 +50,32 @@ def upsert_blocks(store: ServingStore, batch_blocks: DataFrame,
     store.replace_buckets("blocks", kept.select(*schemas.BLOCK_COLUMNS).unionByName(batch))
 
 
-def new_transactions(store: ServingStore, batch_tx: DataFrame) -> DataFrame:
+def stored_hash_hits(store: ServingStore, batch_hashes: DataFrame, max_rows: int | None) -> DataFrame:
+    """Stored hashes that the batch mentions.
+
+    When the batch is known to hold at most ``schemas.HASH_BROADCAST_LIMIT``
+    hashes, its hash set is broadcast and the stored hash column is probed in
+    place (no shuffle of the stored side); otherwise both sides shuffle on the
+    hash. Every stored bucket is read: a hash can reappear in any later block.
+    """
+    probe = batch_hashes.select("transaction_hash").distinct()
+    if max_rows is not None and max_rows <= schemas.HASH_BROADCAST_LIMIT:
+        probe = F.broadcast(probe)
+    return store.read("tx").select("transaction_hash").join(probe, "transaction_hash", "left_semi")
+
+
+def new_transactions(store: ServingStore, batch_tx: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Batch transactions whose hash is not stored, one per hash at its lowest position.
 
     The stored hashes are first narrowed to those the batch mentions (a semi
-    join, which Spark can prune with a runtime bloom filter built from the
-    batch), then the batch anti-joins that small result.
+    join), then the batch anti-joins that small result. ``max_rows`` is a proven
+    bound on the batch's rows (its block span times ``schemas.MAX_TX_PER_BLOCK``)
+    and picks the broadcast probe when small.
     """
     batch = first_position_per_hash(batch_tx).select(*schemas.SERVED_TX_COLUMNS)
     if not store.exists("tx"):
         return batch
-    stored_hits = (store.read("tx").select("transaction_hash")
-                   .join(batch.select("transaction_hash"), "transaction_hash", "left_semi"))
-    return batch.join(stored_hits, "transaction_hash", "left_anti")
+    return batch.join(stored_hash_hits(store, batch, max_rows), "transaction_hash", "left_anti")
 
 
 def occupied_positions(store: ServingStore, new_tx: DataFrame,
@@ -77,9 +90,9 @@ def occupied_positions(store: ServingStore, new_tx: DataFrame,
 
 
 def insert_new_transactions(store: ServingStore, batch_tx: DataFrame,
-                            buckets: list[int] | None = None) -> None:
+                            buckets: list[int] | None = None, max_rows: int | None = None) -> None:
     """Append transactions with unseen hashes; fail on an occupied position."""
-    new = new_transactions(store, batch_tx)
+    new = new_transactions(store, batch_tx, max_rows)
     clashes = occupied_positions(store, new, buckets).limit(1).count()
     if clashes:
         raise LoadConflict("a new transaction hash takes a stored (block_number, transaction_index)")

@@ -131,7 +131,8 @@ def run_load(store: ServingStore, raw_blocks: DataFrame, raw_transactions: DataF
                       buckets_of_range(store, lo, hi))
     for lo, hi, v in views:
         insert_new_transactions(store, _require(v.tx, "tx", _REQUIRED["tx"]),
-                                buckets_of_range(store, lo, hi))
+                                buckets_of_range(store, lo, hi),
+                                max_rows=(hi - lo + 1) * schemas.MAX_TX_PER_BLOCK)
     change_root = store.path(f"_changes/{uuid.uuid4().hex[:12]}") if record_ledger_changes else None
     for lo, hi, v in views:
         ledger = _require(v.address_tx, "address_tx", _REQUIRED["address_tx"])

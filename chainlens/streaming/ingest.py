@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from chainlens import schemas
 from chainlens.operators.conform import conform_blocks, conform_transactions
 from chainlens.operators.ledger import address_ledger
-from chainlens.operators.merge import (buckets_of_range, new_ledger_rows, touched_buckets,
+from chainlens.operators.merge import (new_ledger_rows, stored_hash_hits, touched_buckets,
                                        upsert_blocks)
 from chainlens.operators.serving import SERVED_TABLES_SQL, distinct_positions, first_position_per_hash
 from chainlens.sources.store import ServingStore, empty_schema
@@ -82,9 +82,10 @@ def _feed_tx_schema() -> T.StructType:
 class StreamingIngest:
     """The ``foreachBatch`` body of the streaming load into ``store``."""
 
-    def __init__(self, store: ServingStore):
+    def __init__(self, store: ServingStore, max_batch_rows: int | None = None):
         self.store = store
         self.spark = store.spark
+        self.max_batch_rows = max_batch_rows
 
     def _batch_path(self, name: str, batch_id: int) -> str:
         return self.store.path(f"{name}/b{batch_id:012d}")
@@ -125,9 +126,11 @@ class StreamingIngest:
         # 2. match transactions (held ones first) against the stored blocks
         feed_tx_path = self._batch_path(FEED_TX, batch_id)
         feed_ledger_path = self._batch_path(FEED_LEDGER, batch_id)
+        held = self._held_before(batch_id)
+        # rows that can reach the hash probe: the held rows plus this (persisted) micro-batch
+        bound = self.max_batch_rows if self.max_batch_rows is not None else held.count() + batch.count()
         pending = distinct_positions(
-            self._held_before(batch_id).unionByName(
-                conform_transactions(raw_tx.where(F.col("block_number") >= 1))))
+            held.unionByName(conform_transactions(raw_tx.where(F.col("block_number") >= 1))))
         stored_blocks = store.read("blocks", empty_schema("blocks")).select(
             "block_number", F.col("timestamp").alias("block_timestamp"))
         matched = pending.join(stored_blocks, "block_number", "inner")
@@ -135,7 +138,7 @@ class StreamingIngest:
 
         # 3. the batch's change feed, written once per batch id
         if not (self._complete(feed_tx_path) and self._complete(feed_ledger_path)):
-            self._tx_changes(matched).write.mode("overwrite").parquet(feed_tx_path)
+            self._tx_changes(matched, bound).write.mode("overwrite").parquet(feed_tx_path)
             new_ledger_rows(store, address_ledger(matched)).write.mode("overwrite").parquet(feed_ledger_path)
 
         # 4. live tables from the feed (idempotent), then the holding table
@@ -145,12 +148,15 @@ class StreamingIngest:
         (unmatched.withColumn("v", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("v").parquet(store.path(HELD)))
 
-    def _tx_changes(self, matched: DataFrame) -> DataFrame:
+    def _tx_changes(self, matched: DataFrame, bound: int | None) -> DataFrame:
         """+1 rows to insert and -1 rows to remove so that each hash sits at its
         lowest position seen so far."""
         candidates = first_position_per_hash(matched).select(*schemas.SERVED_TX_COLUMNS)
-        stored = (self.store.read("tx", empty_schema("tx"))
-                  .join(candidates.select("transaction_hash"), "transaction_hash", "left_semi"))
+        if self.store.exists("tx"):
+            hits = stored_hash_hits(self.store, candidates, bound)
+            stored = self.store.read("tx").join(hits, "transaction_hash", "left_semi")
+        else:
+            stored = self.spark.createDataFrame([], empty_schema("tx"))
         positions = stored.select("transaction_hash", F.col("block_number").alias("_sb"),
                                   F.col("transaction_index").alias("_si"))
         c = candidates.join(positions, "transaction_hash", "left")
