@@ -38,7 +38,12 @@ def buckets_of_range(store: ServingStore, lo: int, hi: int) -> list[int]:
 
 def upsert_blocks(store: ServingStore, batch_blocks: DataFrame,
                   buckets: list[int] | None = None) -> None:
-    """Insert blocks, replacing every stored row of the same block number."""
+    """Insert blocks, replacing every stored row of the same block number.
+
+    Block numbers that are not stored yet are appended; only the buckets that
+    hold a replaced block number are rewritten (a rewind or a changed batch), so
+    a plain incremental load never rewrites stored rows.
+    """
     batch = batch_blocks.dropDuplicates(["block_number"]).select(*schemas.BLOCK_COLUMNS)
     if not store.exists("blocks"):
         store.append("blocks", batch)
@@ -46,8 +51,18 @@ def upsert_blocks(store: ServingStore, batch_blocks: DataFrame,
     buckets = buckets if buckets is not None else touched_buckets(store, batch)
     if not buckets:
         return
-    kept = store.read_buckets("blocks", buckets).join(batch.select("block_number"), "block_number", "left_anti")
-    store.replace_buckets("blocks", kept.select(*schemas.BLOCK_COLUMNS).unionByName(batch))
+    stored_numbers = store.read_buckets("blocks", buckets).select("block_number")
+    replaced = touched_buckets(store, batch.join(stored_numbers, "block_number", "left_semi"))
+    if replaced:
+        in_replaced = store.bucket_of(F.col("block_number")).isin(replaced)
+        kept = (store.read_buckets("blocks", replaced)
+                .join(batch.select("block_number"), "block_number", "left_anti"))
+        fresh = batch.where(~in_replaced)
+        store.replace_buckets("blocks", kept.select(*schemas.BLOCK_COLUMNS)
+                              .unionByName(batch.where(in_replaced)))
+    else:
+        fresh = batch
+    store.append("blocks", fresh)
 
 
 def stored_hash_hits(store: ServingStore, batch_hashes: DataFrame, max_rows: int | None) -> DataFrame:
@@ -78,24 +93,27 @@ def new_transactions(store: ServingStore, batch_tx: DataFrame, max_rows: int | N
     return batch.join(stored_hash_hits(store, batch, max_rows), "transaction_hash", "left_anti")
 
 
-def occupied_positions(store: ServingStore, new_tx: DataFrame,
-                       buckets: list[int] | None = None) -> DataFrame:
-    """New transactions whose (block_number, transaction_index) is already stored
-    under another hash; only the buckets of the batch are read."""
-    if not store.exists("tx"):
-        return new_tx.where(F.lit(False))
-    buckets = buckets if buckets is not None else touched_buckets(store, new_tx)
-    stored = store.read_buckets("tx", buckets).select("block_number", "transaction_index")
-    return new_tx.join(stored, ["block_number", "transaction_index"], "left_semi")
+def position_clashes(store: ServingStore, new_tx: DataFrame,
+                     buckets: list[int] | None = None) -> DataFrame:
+    """Positions (block_number, transaction_index) that more than one hash would
+    hold: two new hashes of the batch, or a new hash and a stored one. One
+    grouped count over the narrow position columns of the batch and of the
+    stored rows in the batch's buckets."""
+    positions = new_tx.select("block_number", "transaction_index")
+    if store.exists("tx"):
+        buckets = buckets if buckets is not None else touched_buckets(store, new_tx)
+        positions = positions.unionByName(
+            store.read_buckets("tx", buckets).select("block_number", "transaction_index"))
+    return (positions.groupBy("block_number", "transaction_index").count()
+            .where(F.col("count") > 1))
 
 
 def insert_new_transactions(store: ServingStore, batch_tx: DataFrame,
                             buckets: list[int] | None = None, max_rows: int | None = None) -> None:
-    """Append transactions with unseen hashes; fail on an occupied position."""
+    """Append transactions with unseen hashes; fail when a position would hold two hashes."""
     new = new_transactions(store, batch_tx, max_rows)
-    clashes = occupied_positions(store, new, buckets).limit(1).count()
-    if clashes:
-        raise LoadConflict("a new transaction hash takes a stored (block_number, transaction_index)")
+    if not position_clashes(store, new, buckets).isEmpty():
+        raise LoadConflict("a new transaction hash takes an occupied (block_number, transaction_index)")
     store.append("tx", new)
 
 

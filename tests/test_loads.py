@@ -153,3 +153,26 @@ def test_checkpoint_upsert_keeps_other_rows(spark):
     assert out == {"serving_tables_v1": 2, "Serving_tables_v1 ": 7, "other": 9}
     added = load.upsert_checkpoint(current.where("pipeline_name = 'other'"), "serving_tables_v1", 3).collect()
     assert sorted(r["pipeline_name"] for r in added) == ["other", "serving_tables_v1"]
+
+
+def test_two_hashes_at_one_position_in_a_batch_fail_the_load(spark):
+    store = fresh(spark)
+    blocks, txs = base_dump(spark)
+    clash = txs.unionByName(tx_df(spark, [(3, 0, 98, 5, 6, "2", 30)]))
+    with pytest.raises(LoadConflict):
+        load.serving_tables_backfill(store, blocks, clash)
+    assert load.read_checkpoint(store) == 0
+
+
+def test_incremental_load_appends_without_rewriting_stored_blocks(spark):
+    import os
+
+    store = fresh(spark)
+    blocks, txs = base_dump(spark)
+    load.serving_tables_backfill(store, blocks.where("block_number <= 2"), txs.where("block_number <= 2"))
+    bucket = store.path("blocks/block_bucket=1")
+    before = sorted(os.listdir(bucket.replace("file:", "")))
+    load.serving_tables_incremental(store, blocks, txs)
+    after = sorted(os.listdir(bucket.replace("file:", "")))
+    assert set(before) <= set(after) and len(after) > len(before)
+    assert rows(store, "blocks", "block_number") == [(1,), (2,), (3,)]
