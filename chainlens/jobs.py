@@ -63,21 +63,20 @@ def nth_lowest_block(spark: SparkSession, dump_dir: str, n: int = 10) -> int:
     return int(rows[-1]["b"]) if rows else 0
 
 
-def busiest_recipient_hex(spark: SparkSession, dump_dir: str) -> str | None:
-    row = lists.busiest_recipient(served(spark, dump_dir).address_tx).first()
+def busiest_recipient_hex(v: ServingViews) -> str | None:
+    row = lists.busiest_recipient(v.address_tx).first()
     return bytes(row["address"]).hex() if row else None
 
 
-def busiest_block(spark: SparkSession, dump_dir: str) -> int:
-    row = (served(spark, dump_dir).tx.groupBy("block_number").count()
+def busiest_block(v: ServingViews) -> int:
+    row = (v.tx.groupBy("block_number").count()
            .orderBy(F.col("count").desc(), F.col("block_number").asc()).first())
     return int(row["block_number"]) if row else 0
 
 
-def typed_rehashed_transaction(spark: SparkSession, dump_dir: str) -> str | None:
+def typed_rehashed_transaction(v: ServingViews) -> str | None:
     """A stored hash that reappears at a later position (else the lowest stored
     hash), typed as '0X' plus uppercase hex."""
-    v = served(spark, dump_dir)
     again = (v.address_tx.where(F.col("direction") == 0).groupBy("transaction_hash").count()
              .where(F.col("count") > 1).orderBy("transaction_hash").first())
     if again is None:
@@ -230,12 +229,13 @@ def recent_transactions_job(spark, dump_dir):
 
 
 def block_transactions_job(spark, dump_dir):
-    return lists.block_transactions(served(spark, dump_dir).tx, busiest_block(spark, dump_dir), 100)
+    v = served(spark, dump_dir)
+    return lists.block_transactions(v.tx, busiest_block(v), 100)
 
 
 def address_activity_job(spark, dump_dir):
-    return lists.address_activity(served(spark, dump_dir).address_tx,
-                                  busiest_recipient_hex(spark, dump_dir), 100)
+    v = served(spark, dump_dir)
+    return lists.address_activity(v.address_tx, busiest_recipient_hex(v), 100)
 
 
 def top_active_addresses_job(spark, dump_dir):
@@ -264,23 +264,23 @@ def block_detail_job(spark, dump_dir):
 
 
 def find_transaction_job(spark, dump_dir):
-    return lookups.find_transaction(served(spark, dump_dir).tx,
-                                    typed_rehashed_transaction(spark, dump_dir))
+    v = served(spark, dump_dir)
+    return lookups.find_transaction(v.tx, typed_rehashed_transaction(v))
 
 
 def transaction_detail_job(spark, dump_dir):
-    return lookups.transaction_detail(served(spark, dump_dir).tx,
-                                      typed_rehashed_transaction(spark, dump_dir))
+    v = served(spark, dump_dir)
+    return lookups.transaction_detail(v.tx, typed_rehashed_transaction(v))
 
 
 def find_address_job(spark, dump_dir):
-    return lookups.find_address(served(spark, dump_dir).address_tx,
-                                busiest_recipient_hex(spark, dump_dir))
+    v = served(spark, dump_dir)
+    return lookups.find_address(v.address_tx, busiest_recipient_hex(v))
 
 
 def address_summary_job(spark, dump_dir):
     v = served(spark, dump_dir)
-    return lookups.address_summary(v.address_tx, v.blocks, busiest_recipient_hex(spark, dump_dir))
+    return lookups.address_summary(v.address_tx, v.blocks, busiest_recipient_hex(v))
 
 
 def all_address_summaries_job(spark, dump_dir):

@@ -12,9 +12,18 @@ _LONG_MIN = -(2 ** 63)
 _LONG_MAX = 2 ** 63 - 1
 
 
-def checked_long(c: Column, name: str) -> Column:
+def checked_long(c: Column | str, name: str) -> Column:
     """Cast to bigint, failing the job on a value outside the bigint range
-    (whatever the session's ANSI setting) instead of wrapping or nulling."""
+    (whatever the session's ANSI setting) instead of wrapping or nulling.
+
+    A named source column becomes one SQL expression (parsed once), which keeps
+    wide projections cheap to build.
+    """
+    if isinstance(c, str):
+        return F.expr(
+            f"CASE WHEN `{c}` IS NULL OR `{c}` BETWEEN {_LONG_MIN} AND {_LONG_MAX} "
+            f"THEN CAST(`{c}` AS BIGINT) "
+            f"ELSE CAST(raise_error('{name} does not fit a bigint') AS BIGINT) END").alias(name)
     in_range = c.isNull() | ((c >= F.lit(_LONG_MIN)) & (c <= F.lit(_LONG_MAX)))
     return F.when(in_range, c.cast("bigint")).otherwise(
         F.raise_error(F.lit(f"{name} does not fit a bigint"))).cast("bigint").alias(name)
@@ -23,7 +32,7 @@ def checked_long(c: Column, name: str) -> Column:
 def conform_blocks(raw_blocks: DataFrame) -> DataFrame:
     """The 8 serving columns of every raw block row, numbers as bigint."""
     cols = [
-        checked_long(F.col(c), c) if c in schemas.BLOCK_INT_COLUMNS else F.col(c)
+        checked_long(c, c) if c in schemas.BLOCK_INT_COLUMNS else F.col(c)
         for c in schemas.BLOCK_COLUMNS
     ]
     return raw_blocks.select(*cols)
@@ -35,7 +44,7 @@ def conform_transactions(raw_transactions: DataFrame) -> DataFrame:
     cols = []
     for c in schemas.TX_COLUMNS:
         if c in schemas.TX_INT_COLUMNS:
-            cols.append(checked_long(F.col(c), c))
+            cols.append(checked_long(c, c))
         elif c == "to_address":
             cols.append(F.when(F.length(F.col(c)) > 0, F.col(c)).alias(c))
         else:

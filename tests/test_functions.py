@@ -165,3 +165,21 @@ def test_hex_export_of_empty_and_null(spark):
     df = spark.createDataFrame([(b"", None)], "a binary, b binary")
     row = df.select(hexid.to_hex(F.col("a")).alias("a"), hexid.to_hex(F.col("b")).alias("b")).first()
     assert (row["a"], row["b"]) == ("", None)
+
+
+def test_unsigned_value_beyond_bigint_fails_the_job(spark):
+    from decimal import Decimal as Dec
+
+    from chainlens.operators.conform import checked_long
+
+    ok = spark.createDataFrame([(Dec(2 ** 63 - 1),), (None,)], "v decimal(20,0)")
+    assert [r[0] for r in ok.select(checked_long("v", "v")).collect()] == [2 ** 63 - 1, None]
+    too_big = spark.createDataFrame([(Dec(2 ** 63),)], "v decimal(20,0)")
+    with pytest.raises(Exception, match="does not fit a bigint"):
+        too_big.select(checked_long("v", "v")).collect()
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="does not fit a bigint"):
+            too_big.select(checked_long("v", "v")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
