@@ -119,11 +119,12 @@ def dropped_source_rows(raw_blocks: DataFrame, raw_transactions: DataFrame,
     """Raw transaction positions a load does not keep, with the reason: 'orphan'
     (block absent), 'known_hash' (the hash is kept at a lower position), and
     kept positions that occur more than once ('repeat'), with their copies."""
+    # copies share their hash, so grouping by it too keeps one row per position
+    # while every aggregate buffer stays fixed-width (a hash aggregate)
     positions = (raw_transactions.where(F.col("block_number") > F.lit(checkpoint))
                  .groupBy(F.col("block_number").cast("bigint").alias("block_number"),
-                          checked_long(F.col("transaction_index"), "transaction_index"))
-                 .agg(F.first("transaction_hash").alias("transaction_hash"),
-                      F.count(F.lit(1)).alias("copies")))
+                          checked_long("transaction_index", "transaction_index"), "transaction_hash")
+                 .agg(F.count(F.lit(1)).alias("copies")))
     present = _block_numbers(raw_blocks).select(
         F.col("block_number").cast("bigint").alias("block_number"), F.lit(True).alias("_present"))
     kept = served_tx.select("block_number", "transaction_index", F.lit(True).alias("_kept"))

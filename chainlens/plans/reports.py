@@ -20,10 +20,12 @@ from chainlens.operators.serving import SERVED_TABLES_SQL
 def transaction_values(raw_transactions: DataFrame) -> DataFrame:
     """Exact ether of every distinct raw transaction position's wei text, with a
     status of 'ok', 'missing' or 'invalid'."""
+    # copies share their value text, so a hash aggregate on all three columns
+    # keeps one row per position
     rows = raw_transactions.select(
-        checked_long(F.col("block_number"), "block_number"),
-        checked_long(F.col("transaction_index"), "transaction_index"),
-        "value_string").dropDuplicates(["block_number", "transaction_index"])
+        checked_long("block_number", "block_number"),
+        checked_long("transaction_index", "transaction_index"),
+        "value_string").distinct()
     wei = wei_text_to_decimal(F.col("value_string"))
     return rows.select(
         "block_number", "transaction_index", "value_string",

@@ -54,25 +54,44 @@ def classify_searches(searches: DataFrame) -> DataFrame:
         F.when((kind == "address") & status.isNull(), F.unhex(norm)).alias("_address_key"))
 
 
+# Distinct searched keys of one kind up to which the key set is broadcast into
+# the semi-joins against the serving tables (at most 32 bytes each).
+KEY_BROADCAST_LIMIT = 1_000_000
+
+
+def _searched(classified: DataFrame, key: str) -> DataFrame:
+    """Distinct searched keys of one kind, broadcast when their counted number
+    is within ``KEY_BROADCAST_LIMIT`` (a shuffle join otherwise). The stored
+    tables are narrowed to the searched keys before any join with the searches,
+    so the serving tables are scanned but never shuffled for a small search set."""
+    keys = classified.where(F.col(key).isNotNull()).select(key).distinct()
+    return F.broadcast(keys) if keys.count() <= KEY_BROADCAST_LIMIT else keys
+
+
 def _resolve(searches: DataFrame, blocks: DataFrame, tx: DataFrame, ledger: DataFrame) -> DataFrame:
     """Resolution of every search, carrying the found block's time and the found
     transaction's time and value for the page view.
 
-    Each kind is resolved by an equi-join on its key. Addresses are resolved by
-    first semi-joining the ledger to the searched addresses and then
-    aggregating, with map-side partial aggregation for hot addresses.
+    Each kind is resolved by a semi-join of its serving table to the searched
+    keys, then a join of the (small) found rows back to the searches. Addresses
+    are aggregated after the semi-join, with map-side partial aggregation for
+    hot addresses.
     """
     c = classify_searches(searches)
-    found_blocks = blocks.select(F.col("block_number").alias("_block_key"),
-                                 F.col("block_number").alias("_found_block"),
-                                 F.col("timestamp").alias("_block_ts"))
-    found_tx = tx.select(F.col("transaction_hash").alias("_tx_key"),
-                         F.col("block_number").alias("_tx_block"),
-                         F.col("block_timestamp").alias("_tx_ts"),
-                         F.col("value_string").alias("_tx_value"))
-    wanted = c.where(F.col("_address_key").isNotNull()).select(
-        F.col("_address_key").alias("address")).distinct()
-    found_addresses = (ledger.join(wanted, "address", "left_semi").groupBy("address")
+    block_keys = _searched(c, "_block_key")
+    tx_keys = _searched(c, "_tx_key")
+    address_keys = _searched(c, "_address_key")
+    found_blocks = (blocks.join(block_keys, F.col("block_number") == F.col("_block_key"), "left_semi")
+                    .select(F.col("block_number").alias("_block_key"),
+                            F.col("block_number").alias("_found_block"),
+                            F.col("timestamp").alias("_block_ts")))
+    found_tx = (tx.join(tx_keys, F.col("transaction_hash") == F.col("_tx_key"), "left_semi")
+                .select(F.col("transaction_hash").alias("_tx_key"),
+                        F.col("block_number").alias("_tx_block"),
+                        F.col("block_timestamp").alias("_tx_ts"),
+                        F.col("value_string").alias("_tx_value")))
+    found_addresses = (ledger.join(address_keys, F.col("address") == F.col("_address_key"), "left_semi")
+                       .groupBy("address")
                        .agg(F.count(F.lit(1)).alias("tx_count"), F.max("block_number").alias("latest_block"))
                        .withColumnRenamed("address", "_address_key"))
     joined = (c.join(found_blocks, "_block_key", "left")

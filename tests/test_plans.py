@@ -72,3 +72,13 @@ def test_no_python_evaluation_in_query_plans(spark):
                  "resolve_searches", "hex_transaction_values", "transaction_values", "daily_gas_by_cet_day"]:
         p = plan(getattr(jobs, f"{name}_job")(spark, d))
         assert not any(node in p for node in python_nodes), name
+
+
+def test_search_resolution_does_not_shuffle_serving_tables(spark, store):
+    from chainlens.plans import search
+
+    h = store.read("tx").select("transaction_hash").first()["transaction_hash"].hex()
+    searches = spark.createDataFrame([(1, h), (2, "10"), (3, "0x" + "ab" * 20)], "query_id long, query string")
+    p = plan(search.resolve_searches(searches, store.read("blocks"), store.read("tx"), store.read("address_tx")))
+    assert p.count("BroadcastHashJoin LeftSemi") >= 3
+    assert "hashpartitioning(transaction_hash" not in p
