@@ -27,6 +27,10 @@ from chainlens import schemas
 TABLES = ("blocks", "tx", "address_tx")
 BUCKET = "block_bucket"
 
+# Columns written with a Parquet bloom filter, for point lookups by values
+# whose row-group min/max statistics cannot exclude anything (random hashes).
+BLOOM_COLUMNS = {"tx": ["transaction_hash"], "address_tx": ["address", "transaction_hash"]}
+
 
 def scratch_root(spark: SparkSession) -> str:
     """Shared folder for job state: the cluster's ``spark.checkpoint.dir``.
@@ -102,9 +106,15 @@ class ServingStore:
             return df.sortWithinPartitions(BUCKET, "block_number", "transaction_index")
         return df.sortWithinPartitions(BUCKET, "block_number")
 
+    def _writer(self, name: str, df: DataFrame):
+        writer = self._layout(name, df).write
+        for column in BLOOM_COLUMNS.get(name, []):
+            writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+        return writer
+
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a table; existing files are untouched."""
-        self._layout(name, df).write.mode("append").partitionBy(BUCKET).parquet(self.path(name))
+        self._writer(name, df).mode("append").partitionBy(BUCKET).parquet(self.path(name))
 
     def replace_buckets(self, name: str, df: DataFrame) -> None:
         """Rewrite exactly the buckets present in ``df`` with its rows.
@@ -115,7 +125,10 @@ class ServingStore:
         staging = self.path(f"_staging/{name}-{uuid.uuid4().hex[:12]}")
         self._layout(name, df).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
         staged = self.spark.read.parquet(staging)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = staged.write
+        for column in BLOOM_COLUMNS.get(name, []):
+            writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+        (writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path(name)))
 
     def write_small(self, name: str, df: DataFrame) -> None:
