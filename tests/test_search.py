@@ -16,6 +16,7 @@ def views(spark):
     return serving_views(blocks, txs)
 
 
+# Made-up search strings typed by a user, for the test.
 KNOWN = h32(81).hex()
 CASES = [
     ("10", "block", "found", 10), ("010", "block", "found", 10), (" 10", None, "unsupported", None),
