@@ -11,6 +11,8 @@ lower position leaves its old window and enters the new one.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ from chainlens.sources.store import ServingStore
 from chainlens.streaming.ingest import FEED_LEDGER, FEED_TX, _feed_tx_schema, feed_stream
 
 
+# Hash buckets of the per-address output table; a micro-batch rewrites only the
+# buckets of the addresses it changed.
+ADDRESS_BUCKETS = 1024
+
+
 def _upsert_by_key(store: ServingStore, name: str, key: list[str], changed: DataFrame) -> None:
     """Replace the rows of the changed keys in a small output table (via staging)."""
     if store.exists(name):
@@ -31,6 +38,29 @@ def _upsert_by_key(store: ServingStore, name: str, key: list[str], changed: Data
     store.write_small(name, merged)
 
 
+def _upsert_bucketed(store: ServingStore, name: str, key: str, changed: DataFrame,
+                     buckets: int = ADDRESS_BUCKETS) -> None:
+    """Replace the rows of the changed keys in a table hash-partitioned by key:
+    only the partitions holding a changed key are read and rewritten (staged,
+    then a dynamic partition overwrite)."""
+    spark = store.spark
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    changed = changed.withColumn("key_bucket", bucket)
+    touched = sorted(r["key_bucket"] for r in changed.select("key_bucket").distinct().collect())
+    if not touched:
+        return
+    path = store.path(name)
+    if store.exists(name):
+        current = spark.read.parquet(path).where(F.col("key_bucket").isin(touched))
+        merged = current.join(changed.select(key), key, "left_anti").unionByName(changed)
+    else:
+        merged = changed
+    staging = store.path(f"_staging/{name}-{uuid.uuid4().hex[:12]}")
+    merged.write.mode("overwrite").partitionBy("key_bucket").parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("key_bucket").parquet(path))
+
+
 def run_gas_series_stream(spark: SparkSession, store: ServingStore, start_ts: int, end_ts: int,
                           width: int = 3600, output: str = "gas_series_live") -> DataFrame:
     """Hourly (``width``) gas series over [start_ts, end_ts], updated window by
@@ -67,14 +97,14 @@ def run_address_counts_stream(spark: SparkSession, store: ServingStore,
                                                F.max("block_number").alias("latest_block"))
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        _upsert_by_key(store, output, ["address"], changed.select("address", "tx_count", "latest_block"))
+        _upsert_bucketed(store, output, "address", changed.select("address", "tx_count", "latest_block"))
 
     q = (per_address.writeStream.outputMode("update").foreachBatch(publish)
          .option("checkpointLocation", store.path(f"_streams/{output}"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return spark.read.parquet(store.path(output)).select(
-        F.lower(F.hex("address")).alias("address_hex"), "tx_count", "latest_block")
+        F.lower(F.hex("address")).alias("address_hex"), F.col("tx_count").cast("bigint"), "latest_block")
 
 
 # Expected-result statements (DuckDB over the raw dump views): once drained, the
