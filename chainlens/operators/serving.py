@@ -39,25 +39,29 @@ def distinct_positions(transactions: DataFrame) -> DataFrame:
     return transactions.dropDuplicates(["block_number", "transaction_index"])
 
 
-def rank_by_hash(transactions: DataFrame) -> DataFrame:
-    """Order each hash's rows by position: ``_first`` marks the lowest position
-    of the hash, ``_new_position`` the first row of each distinct position.
+def first_position_per_hash(transactions: DataFrame) -> DataFrame:
+    """Keep each hash at its lowest (block_number, transaction_index).
 
-    Copies share hash and position, so one window partitioned by
-    ``transaction_hash`` yields both the kept ``tx`` row and the distinct
-    positions the ledger is built from, with a single shuffle on the hash.
+    A row-number-equals-one filter, which Spark plans with a map-side
+    ``WindowGroupLimit``: each task keeps one row per hash before the shuffle,
+    so repeated rows (however many copies) never crowd one task.
     """
     w = Window.partitionBy("transaction_hash").orderBy("block_number", "transaction_index")
-    previous = F.lag(F.struct("block_number", "transaction_index")).over(w)
-    here = F.struct("block_number", "transaction_index")
-    return (transactions
-            .withColumn("_first", F.row_number().over(w) == 1)
-            .withColumn("_new_position", previous.isNull() | (previous != here)))
+    return (transactions.withColumn("_rank", F.row_number().over(w))
+            .where(F.col("_rank") == 1).drop("_rank"))
 
 
-def first_position_per_hash(transactions: DataFrame) -> DataFrame:
-    """Keep each hash at its lowest (block_number, transaction_index)."""
-    return rank_by_hash(transactions).where(F.col("_first")).drop("_first", "_new_position")
+# Columns of a transaction that its ledger rows carry.
+LEDGER_INPUT_COLUMNS = ["transaction_hash", "block_number", "transaction_index", "from_address",
+                        "to_address", "value_string", "value_f64", "success", "block_timestamp",
+                        "chain_id"]
+
+
+def ledger_positions(enriched: DataFrame) -> DataFrame:
+    """One row per distinct transaction position, with the columns the ledger
+    needs. Copies are identical, so this is a ``distinct`` over those columns: a
+    hash aggregate that collapses copies map-side before its shuffle."""
+    return enriched.select(*LEDGER_INPUT_COLUMNS).distinct()
 
 
 def serving_views(raw_blocks: DataFrame, raw_transactions: DataFrame,
@@ -66,14 +70,16 @@ def serving_views(raw_blocks: DataFrame, raw_transactions: DataFrame,
     """Serving tables for block numbers in (after, upto] of the dumps.
 
     ``after`` is the load checkpoint: block numbers at or below it are not
-    loaded (a checkpoint of 0 skips block 0).
+    loaded (a checkpoint of 0 skips block 0). ``tx`` and the ledger are planned
+    separately (they are written by separate jobs): one shuffle on the hash for
+    ``tx``, one on the distinct positions for the ledger, each after map-side
+    reduction of repeated rows.
     """
     blocks = distinct_blocks(conform_blocks(in_block_range(raw_blocks, after + 1, upto)))
     txs = conform_transactions(in_block_range(raw_transactions, after + 1, upto))
-    ranked = rank_by_hash(enrich_transactions(txs, blocks, broadcast_blocks))
-    tx = ranked.where(F.col("_first")).drop("_first", "_new_position")
-    positions = ranked.where(F.col("_new_position")).drop("_first", "_new_position")
-    return ServingViews(blocks=blocks, tx=tx, address_tx=address_ledger(positions))
+    enriched = enrich_transactions(txs, blocks, broadcast_blocks)
+    return ServingViews(blocks=blocks, tx=first_position_per_hash(enriched),
+                        address_tx=address_ledger(ledger_positions(enriched)))
 
 
 def served_from_dumps(spark, dump_dir: str, after: int = 0) -> ServingViews:
