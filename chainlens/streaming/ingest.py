@@ -131,8 +131,9 @@ class StreamingIngest:
         bound = self.max_batch_rows if self.max_batch_rows is not None else held.count() + batch.count()
         pending = distinct_positions(
             held.unionByName(conform_transactions(raw_tx.where(F.col("block_number") >= 1))))
-        stored_blocks = store.read("blocks", empty_schema("blocks")).select(
-            "block_number", F.col("timestamp").alias("block_timestamp"))
+        # only the buckets the pending rows fall in are read
+        stored_blocks = (store.read_buckets("blocks", touched_buckets(store, pending), empty_schema("blocks"))
+                         .select("block_number", F.col("timestamp").alias("block_timestamp")))
         matched = pending.join(stored_blocks, "block_number", "inner")
         unmatched = pending.join(stored_blocks.select("block_number"), "block_number", "left_anti")
 
@@ -181,7 +182,8 @@ class StreamingIngest:
             store.replace_buckets("tx", keep)
         inserts = feed.where(F.col("sign") == 1).drop("sign")
         if store.exists("tx"):
-            inserts = inserts.join(store.read("tx").select("transaction_hash"), "transaction_hash", "left_anti")
+            hits = stored_hash_hits(store, inserts, inserts.count())
+            inserts = inserts.join(hits, "transaction_hash", "left_anti")
         store.append("tx", inserts)
 
 
