@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens import schemas
-from chainlens.functions.hexid import to_hex
 from chainlens.operators import audit
 from chainlens.operators.conform import conform_blocks, conform_transactions
 from chainlens.operators.ledger import address_ledger, enrich_transactions
@@ -343,8 +342,6 @@ def set_ingest_checkpoint_job(spark, dump_dir):
     return store.read("ingestion_meta")
 
 
-__all__ = [name for name in dir() if name.endswith("_job")] + ["served", "to_hex"]
-
 
 # -- streams -------------------------------------------------------------------------
 def _stream_ingest(spark, dump_dir, label):

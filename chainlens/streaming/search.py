@@ -9,7 +9,6 @@ restart adds nothing twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chainlens.plans.search import resolve_searches
 from chainlens.sources.store import ServingStore
