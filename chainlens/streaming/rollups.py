@@ -24,8 +24,9 @@ from chainlens.streaming.ingest import FEED_LEDGER, FEED_TX, _feed_tx_schema, fe
 
 
 # Hash buckets of the per-address output table; a micro-batch rewrites only the
-# buckets of the addresses it changed.
-ADDRESS_BUCKETS = 1024
+# buckets of the addresses it changed. 128 buckets keep files near 100 MB at a
+# few hundred million addresses.
+ADDRESS_BUCKETS = 128
 
 
 def _upsert_by_key(store: ServingStore, name: str, key: list[str], changed: DataFrame) -> None:
@@ -56,7 +57,7 @@ def _upsert_bucketed(store: ServingStore, name: str, key: str, changed: DataFram
     else:
         merged = changed
     staging = store.path(f"_staging/{name}-{uuid.uuid4().hex[:12]}")
-    merged.write.mode("overwrite").partitionBy("key_bucket").parquet(staging)
+    merged.repartition("key_bucket").write.mode("overwrite").partitionBy("key_bucket").parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("key_bucket").parquet(path))
 
