@@ -117,11 +117,15 @@ def test_crash_before_checkpoint_then_rerun_equals_clean_run(spark):
     crashed.append("tx", v.tx)
     crashed.append("address_tx", v.address_tx.where(F.col("block_number") % 2 == 0))
     load.run_load(crashed, blocks, txs)
-    load.write_checkpoint(crashed, 0)
-    load.run_load(crashed, blocks, txs)
+    for _ in range(2):
+        # running the repair from checkpoint 0 again changes nothing
+        load.write_checkpoint(crashed, 0)
+        load.run_load(crashed, blocks, txs)
+    assert load.read_checkpoint(crashed) == load.read_checkpoint(clean) == 3
     for name, cols in [("blocks", ["block_number", "timestamp"]), ("tx", ["transaction_hash", "block_number"]),
                        ("address_tx", ["address", "transaction_hash", "block_number", "direction"])]:
         assert rows(crashed, name, *cols) == rows(clean, name, *cols)
+        assert crashed.read(name).count() == clean.read(name).count()
 
 
 def test_two_incremental_loads_equal_one_backfill(spark):
