@@ -66,11 +66,29 @@ class ServingStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, name: str) -> bool:
+    def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def exists(self, name: str) -> bool:
+        """True once a write of the table has committed: a ``_SUCCESS`` marker or
+        committed data (files or partition folders). A folder left by a failed
+        first write holds only ``_temporary`` and does not count."""
+        fs, hpath = self._fs_path(self.path(name))
+        if not fs.exists(hpath):
+            return False
+        for status in fs.listStatus(hpath):
+            child = status.getPath().getName()
+            if child == "_SUCCESS" or not child.startswith(("_", ".")):
+                return True
+        return False
+
+    def remove_own(self, path: str) -> None:
+        """Delete a folder this process created during the current run."""
+        fs, hpath = self._fs_path(path)
+        if fs.exists(hpath):
+            fs.delete(hpath, True)
 
     def bucket_of(self, block_number_col) -> "F.Column":
         return F.floor(block_number_col / F.lit(self.bucket_width)).cast("bigint")

@@ -86,6 +86,9 @@ class StreamingIngest:
         self.store = store
         self.spark = store.spark
         self.max_batch_rows = max_batch_rows
+        # holding-table versions written by this run; a version two batches old is
+        # no longer needed, even for a replay of the latest batch
+        self._held_versions: list[int] = []
 
     def _batch_path(self, name: str, batch_id: int) -> str:
         return self.store.path(f"{name}/b{batch_id:012d}")
@@ -148,6 +151,10 @@ class StreamingIngest:
         store.append("address_tx", new_ledger_rows(store, ledger_feed))
         (unmatched.withColumn("v", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("v").parquet(store.path(HELD)))
+        if batch_id not in self._held_versions:
+            self._held_versions.append(batch_id)
+        while len(self._held_versions) > 2:
+            store.remove_own(store.path(f"{HELD}/v={self._held_versions.pop(0)}"))
 
     def _tx_changes(self, matched: DataFrame, bound: int | None) -> DataFrame:
         """+1 rows to insert and -1 rows to remove so that each hash sits at its

@@ -180,3 +180,14 @@ def test_incremental_load_appends_without_rewriting_stored_blocks(spark):
     after = sorted(os.listdir(bucket.replace("file:", "")))
     assert set(before) <= set(after) and len(after) > len(before)
     assert rows(store, "blocks", "block_number") == [(1,), (2,), (3,)]
+
+
+def test_folder_of_a_failed_first_write_is_not_a_table(spark):
+    import os
+
+    store = fresh(spark)
+    os.makedirs(store.path("tx/_temporary/0").replace("file:", ""), exist_ok=True)
+    assert not store.exists("tx")
+    blocks, txs = base_dump(spark)
+    load.serving_tables_backfill(store, blocks, txs)
+    assert store.exists("tx") and store.read("tx").count() == 5
