@@ -327,7 +327,7 @@ def dropped_source_rows_job(spark, dump_dir):
     store = new_store(spark, "quarantine")
     raw_blocks, raw_tx = _raw(spark, dump_dir)
     load.serving_tables_backfill(store, raw_blocks, raw_tx)
-    store.write_small("quarantine", audit.dropped_source_rows(raw_blocks, raw_tx, store.read("tx")))
+    store.replace_table("quarantine", audit.dropped_source_rows(raw_blocks, raw_tx, store.read("tx")))
     return store.read("quarantine")
 
 
