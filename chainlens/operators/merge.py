@@ -109,9 +109,20 @@ def position_clashes(store: ServingStore, new_tx: DataFrame,
 
 
 def insert_new_transactions(store: ServingStore, batch_tx: DataFrame,
-                            buckets: list[int] | None = None, max_rows: int | None = None) -> None:
-    """Append transactions with unseen hashes; fail when a position would hold two hashes."""
-    new = new_transactions(store, batch_tx, max_rows)
+                            buckets: list[int] | None = None, max_rows: int | None = None,
+                            first_seen_here: DataFrame | None = None) -> None:
+    """Append transactions with unseen hashes; fail when a position would hold two hashes.
+
+    ``first_seen_here`` (hashes whose first occurrence in the load falls in this
+    batch) replaces the probe of the stored hashes when a load starts from an
+    empty ``tx`` table: a hash stored by an earlier batch is exactly one first
+    seen earlier.
+    """
+    if first_seen_here is not None:
+        new = (first_position_per_hash(batch_tx).select(*schemas.SERVED_TX_COLUMNS)
+               .join(first_seen_here, "transaction_hash", "left_semi"))
+    else:
+        new = new_transactions(store, batch_tx, max_rows)
     if not position_clashes(store, new, buckets).isEmpty():
         raise LoadConflict("a new transaction hash takes an occupied (block_number, transaction_index)")
     store.append("tx", new)

@@ -129,10 +129,18 @@ def run_load(store: ServingStore, raw_blocks: DataFrame, raw_transactions: DataF
     for lo, hi, v in views:
         upsert_blocks(store, _require(v.blocks, "blocks", _REQUIRED["blocks"]),
                       buckets_of_range(store, lo, hi))
+    first_seen = None
+    if width is not None and len(ranges) > 1 and not store.exists("tx"):
+        first_seen = first_range_of_hashes(store, raw_blocks, raw_transactions, checkpoint, head, width)
     for lo, hi, v in views:
+        here = None
+        if first_seen is not None:
+            rid = (lo - (checkpoint + 1)) // width
+            here = first_seen.where(F.col("rid") == F.lit(rid)).select("transaction_hash")
         insert_new_transactions(store, _require(v.tx, "tx", _REQUIRED["tx"]),
                                 buckets_of_range(store, lo, hi),
-                                max_rows=(hi - lo + 1) * schemas.MAX_TX_PER_BLOCK)
+                                max_rows=(hi - lo + 1) * schemas.MAX_TX_PER_BLOCK,
+                                first_seen_here=here)
     change_root = store.path(f"_changes/{uuid.uuid4().hex[:12]}") if record_ledger_changes else None
     for lo, hi, v in views:
         ledger = _require(v.address_tx, "address_tx", _REQUIRED["address_tx"])
@@ -155,6 +163,30 @@ def run_load(store: ServingStore, raw_blocks: DataFrame, raw_transactions: DataF
     return result
 
 
+def first_range_of_hashes(store: ServingStore, raw_blocks: DataFrame, raw_transactions: DataFrame,
+                          after: int, head: int, width: int) -> DataFrame:
+    """For a load from an empty ``tx`` table: the range id of each hash's first
+    occurrence among transactions of existing blocks in (after, head].
+
+    One narrow pass over the dump (hash and block number, a partially
+    aggregated ``min``), written partitioned by range id so that each range
+    reads only the hashes it stores; this replaces a probe of all stored hashes
+    per range.
+    """
+    first = after + 1
+    present = (raw_blocks.where(F.col("block_number").between(F.lit(first), F.lit(head)))
+               .select("block_number").distinct())
+    firsts = (raw_transactions.where(F.col("block_number").between(F.lit(first), F.lit(head)))
+              .select("transaction_hash", "block_number")
+              .join(present, "block_number", "left_semi")
+              .groupBy("transaction_hash").agg(F.min("block_number").alias("_first_block"))
+              .select("transaction_hash",
+                      F.floor((F.col("_first_block") - F.lit(first)) / F.lit(width)).cast("bigint").alias("rid")))
+    path = store.path(f"_loads/{uuid.uuid4().hex[:12]}/first_range")
+    firsts.write.mode("overwrite").partitionBy("rid").parquet(path)
+    return store.spark.read.parquet(path)
+
+
 def serving_tables_backfill(store: ServingStore, raw_blocks: DataFrame,
                             raw_transactions: DataFrame, width: int | None = None) -> LoadResult:
     """Load a whole dump into an empty store (checkpoint 0, so block 0 is skipped)."""

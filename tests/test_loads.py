@@ -191,3 +191,18 @@ def test_folder_of_a_failed_first_write_is_not_a_table(spark):
     blocks, txs = base_dump(spark)
     load.serving_tables_backfill(store, blocks, txs)
     assert store.exists("tx") and store.read("tx").count() == 5
+
+
+def test_batched_backfill_keeps_a_reappearing_hash_in_its_first_range(spark):
+    blocks = blocks_df(spark, [(1, 10), (2, 20), (3, 30), (4, 40)])
+    txs = tx_df(spark, [(1, 0, 1, 1, 2, "1", 10), (3, 0, 1, 1, 2, "1", 10), (3, 1, 2, 3, 4, "1", 10),
+                        (4, 0, 3, 3, None, "1", 10), (4, 1, 2, 3, 4, "1", 10)])
+    batched = fresh(spark, "batched")
+    report = sorted(tuple(r) for r in load.batched_backfill(batched, blocks, txs, width=2).collect())
+    # range 3-4: ledger rows 2 (3,0) + 2 (3,1) + 1 (4,0, a creation) + 2 (4,1) = 7
+    assert report == [(1, 2, 2, 1, 2), (3, 4, 2, 2, 7)]
+    once = fresh(spark, "once")
+    load.serving_tables_backfill(once, blocks, txs)
+    for name, cols in [("tx", ["transaction_hash", "block_number", "transaction_index"]),
+                       ("address_tx", ["address", "transaction_hash", "block_number", "direction"])]:
+        assert rows(batched, name, *cols) == rows(once, name, *cols)
