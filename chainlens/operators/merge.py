@@ -59,38 +59,32 @@ def upsert_blocks(store: ServingStore, batch_blocks: DataFrame,
                 .join(batch.select("block_number"), "block_number", "left_anti"))
         fresh = batch.where(~in_replaced)
         store.replace_buckets("blocks", kept.select(*schemas.BLOCK_COLUMNS)
-                              .unionByName(batch.where(in_replaced)))
+                              .unionByName(batch.where(in_replaced)), replaced)
     else:
         fresh = batch
     store.append("blocks", fresh)
 
 
-def stored_hash_hits(store: ServingStore, batch_hashes: DataFrame, max_rows: int | None) -> DataFrame:
+def stored_hash_hits(store: ServingStore, batch_hashes: DataFrame) -> DataFrame:
     """Stored hashes that the batch mentions.
 
-    When the batch is known to hold at most ``schemas.HASH_BROADCAST_LIMIT``
-    hashes, its hash set is broadcast and the stored hash column is probed in
-    place (no shuffle of the stored side); otherwise both sides shuffle on the
-    hash. Every stored bucket is read: a hash can reappear in any later block.
+    Every stored bucket's hash column is read: a hash can reappear in any later
+    block. Spark picks the join from the sizes it measures.
     """
     probe = batch_hashes.select("transaction_hash").distinct()
-    if max_rows is not None and max_rows <= schemas.HASH_BROADCAST_LIMIT:
-        probe = F.broadcast(probe)
     return store.read("tx").select("transaction_hash").join(probe, "transaction_hash", "left_semi")
 
 
-def new_transactions(store: ServingStore, batch_tx: DataFrame, max_rows: int | None = None) -> DataFrame:
+def new_transactions(store: ServingStore, batch_tx: DataFrame) -> DataFrame:
     """Batch transactions whose hash is not stored, one per hash at its lowest position.
 
     The stored hashes are first narrowed to those the batch mentions (a semi
-    join), then the batch anti-joins that small result. ``max_rows`` is a proven
-    bound on the batch's rows (its block span times ``schemas.MAX_TX_PER_BLOCK``)
-    and picks the broadcast probe when small.
+    join), then the batch anti-joins that small result.
     """
     batch = first_position_per_hash(batch_tx).select(*schemas.SERVED_TX_COLUMNS)
     if not store.exists("tx"):
         return batch
-    return batch.join(stored_hash_hits(store, batch, max_rows), "transaction_hash", "left_anti")
+    return batch.join(stored_hash_hits(store, batch), "transaction_hash", "left_anti")
 
 
 def position_clashes(store: ServingStore, new_tx: DataFrame,
@@ -109,7 +103,7 @@ def position_clashes(store: ServingStore, new_tx: DataFrame,
 
 
 def insert_new_transactions(store: ServingStore, batch_tx: DataFrame,
-                            buckets: list[int] | None = None, max_rows: int | None = None,
+                            buckets: list[int] | None = None,
                             first_seen_here: DataFrame | None = None) -> None:
     """Append transactions with unseen hashes; fail when a position would hold two hashes.
 
@@ -122,7 +116,7 @@ def insert_new_transactions(store: ServingStore, batch_tx: DataFrame,
         new = (first_position_per_hash(batch_tx).select(*schemas.SERVED_TX_COLUMNS)
                .join(first_seen_here, "transaction_hash", "left_semi"))
     else:
-        new = new_transactions(store, batch_tx, max_rows)
+        new = new_transactions(store, batch_tx)
     if not position_clashes(store, new, buckets).isEmpty():
         raise LoadConflict("a new transaction hash takes an occupied (block_number, transaction_index)")
     store.append("tx", new)

@@ -7,10 +7,6 @@ the transactions, then the ledger rows, and the checkpoint last. A failure at
 any point leaves the checkpoint where it was, and a rerun repairs a partial
 load because every step is idempotent (replace by block number, insert only
 unseen hashes and keys).
-
-Each batch's block side is bounded by the batch width, so the enrichment join
-broadcasts it when the width is at most ``schemas.BROADCAST_BLOCK_LIMIT``;
-wider batches use a shuffle join.
 """
 
 from __future__ import annotations
@@ -25,7 +21,8 @@ from chainlens import schemas
 from chainlens.operators.merge import (buckets_of_range, insert_new_ledger_rows,
                                        insert_new_transactions, new_ledger_rows, upsert_blocks)
 from chainlens.operators.serving import serving_views
-from chainlens.sources.store import ServingStore
+from chainlens.sources.dumps import in_block_range
+from chainlens.sources.store import ServingStore, empty_schema
 from chainlens.operators.serving import SERVED_TABLES_SQL
 
 
@@ -86,6 +83,21 @@ _REQUIRED = {
 }
 
 
+def require_complete(raw_blocks: DataFrame, raw_transactions: DataFrame, after: int, upto: int) -> None:
+    """Fail before anything is written if a row to load lacks a required value. One
+    narrow pass over each dump; transactions without a block are not loaded."""
+    blocks = in_block_range(raw_blocks, after + 1, upto)
+    transactions = in_block_range(raw_transactions, after + 1, upto)
+    required = ["transaction_hash", "transaction_index", "from_address"]
+    bad_blocks = blocks.where(F.col("block_hash").isNull()).select("block_number")
+    bad_tx = (transactions.where(" or ".join(f"{c} is null" for c in required)).select("block_number")
+              .join(blocks.select("block_number"), "block_number", "left_semi"))
+    for table, bad in (("blocks", bad_blocks), ("tx", bad_tx)):
+        first = bad.first()
+        if first:
+            raise ValueError(f"NOT NULL rule broken: a row of {table} in block {first[0]}; nothing was loaded")
+
+
 def batch_ranges(raw_blocks: DataFrame, after: int, head: int, width: int | None) -> list[tuple[int, int]]:
     """Ranges [after+1+k*w, after+(k+1)*w] (last clipped at head) that hold at
     least one raw block. Their number is bounded by (head - after) / width."""
@@ -123,9 +135,8 @@ def run_load(store: ServingStore, raw_blocks: DataFrame, raw_transactions: DataF
     result.ranges = ranges
     views = []
     for lo, hi in ranges:
-        small = (hi - lo + 1) <= schemas.BROADCAST_BLOCK_LIMIT
-        views.append((lo, hi, serving_views(raw_blocks, raw_transactions, after=lo - 1, upto=hi,
-                                            broadcast_blocks=small)))
+        views.append((lo, hi, serving_views(raw_blocks, raw_transactions, after=lo - 1, upto=hi)))
+    require_complete(raw_blocks, raw_transactions, checkpoint, head)
     for lo, hi, v in views:
         upsert_blocks(store, _require(v.blocks, "blocks", _REQUIRED["blocks"]),
                       buckets_of_range(store, lo, hi))
@@ -139,7 +150,6 @@ def run_load(store: ServingStore, raw_blocks: DataFrame, raw_transactions: DataF
             here = first_seen.where(F.col("rid") == F.lit(rid)).select("transaction_hash")
         insert_new_transactions(store, _require(v.tx, "tx", _REQUIRED["tx"]),
                                 buckets_of_range(store, lo, hi),
-                                max_rows=(hi - lo + 1) * schemas.MAX_TX_PER_BLOCK,
                                 first_seen_here=here)
     change_root = store.path(f"_changes/{uuid.uuid4().hex[:12]}") if record_ledger_changes else None
     for lo, hi, v in views:
@@ -150,13 +160,7 @@ def run_load(store: ServingStore, raw_blocks: DataFrame, raw_transactions: DataF
         else:
             new_ledger_rows(store, ledger, buckets).write.mode("append").parquet(change_root)
     if change_root is not None:
-        spark = store.spark
-        try:
-            changes = spark.read.parquet(change_root)
-        except Exception:
-            changes = None
-        if changes is not None:
-            store.append("address_tx", changes)
+        store.append("address_tx", store.spark.read.schema(empty_schema("address_tx")).parquet(change_root))
         result.ledger_changes = change_root
     write_checkpoint(store, head, pipeline)
     result.wrote = True

@@ -54,18 +54,10 @@ def classify_searches(searches: DataFrame) -> DataFrame:
         F.when((kind == "address") & status.isNull(), F.unhex(norm)).alias("_address_key"))
 
 
-# Distinct searched keys of one kind up to which the key set is broadcast into
-# the semi-joins against the serving tables (at most 32 bytes each).
-KEY_BROADCAST_LIMIT = 1_000_000
-
-
 def _searched(classified: DataFrame, key: str) -> DataFrame:
-    """Distinct searched keys of one kind, broadcast when their counted number
-    is within ``KEY_BROADCAST_LIMIT`` (a shuffle join otherwise). The stored
-    tables are narrowed to the searched keys before any join with the searches,
+    """Distinct searched keys of one kind. The stored tables are narrowed to the searched keys before any join with the searches,
     so the serving tables are scanned but never shuffled for a small search set."""
-    keys = classified.where(F.col(key).isNotNull()).select(key).distinct()
-    return F.broadcast(keys) if keys.count() <= KEY_BROADCAST_LIMIT else keys
+    return classified.where(F.col(key).isNotNull()).select(key).distinct()
 
 
 def _resolve(searches: DataFrame, blocks: DataFrame, tx: DataFrame, ledger: DataFrame) -> DataFrame:

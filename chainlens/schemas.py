@@ -11,20 +11,6 @@ LOADER_PIPELINE = "serving_tables_v1"
 DEFAULT_BATCH_WIDTH = 50_000
 DEFAULT_BUCKET_WIDTH = 50_000
 
-# Blocks per batch up to which the block side of the enrichment join is
-# broadcast: one row per block number of (block_number, timestamp), so the
-# broadcast relation is bounded by 16 bytes times this width.
-BROADCAST_BLOCK_LIMIT = 2_000_000
-
-# Upper bound on transactions per block: the block gas limit (36,000,000) over
-# the minimum gas of a transaction (21,000) is 1,714; 2,000 leaves headroom.
-MAX_TX_PER_BLOCK = 2_000
-
-# Batch hashes up to which the stored-hash probe broadcasts the batch's hash set
-# (32 bytes each, so at most 128 MB): batches spanning at most
-# HASH_BROADCAST_LIMIT / MAX_TX_PER_BLOCK = 2,000 blocks.
-HASH_BROADCAST_LIMIT = 4_000_000
-
 BLOCK_COLUMNS = [
     "block_number", "block_hash", "author", "gas_used", "extra_data",
     "timestamp", "base_fee_per_gas", "chain_id",

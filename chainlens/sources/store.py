@@ -8,8 +8,8 @@ Layout under one root directory::
     ingestion_meta/                  one row per pipeline
     quarantine/                      raw rows a load did not keep, with the reason
 
-Rows inside each bucket are written in chain order (``address_tx`` by address),
-which gives the Parquet footers tight min/max statistics for range and point
+Rows are dealt to files by range, in chain order (``address_tx`` by address). A bucket
+so has few files, each with a range of its own, which gives the Parquet footers tight min/max statistics for range and point
 lookups. Partitions that change are rewritten through a staging directory and
 then swapped in with a dynamic partition overwrite, so only touched buckets are
 rewritten and a failed write never leaves a half-written live partition.
@@ -21,8 +21,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chainlens import schemas
+from chainlens.sources.scratch import new_folder as new_store_root
+
+__all__ = ["ServingStore", "empty_schema", "new_store_root"]
 
 TABLES = ("blocks", "tx", "address_tx")
 BUCKET = "block_bucket"
@@ -32,28 +36,6 @@ BUCKET = "block_bucket"
 BLOOM_COLUMNS = {"tx": ["transaction_hash"], "address_tx": ["address", "transaction_hash"]}
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """Shared folder for job state: the cluster's ``spark.checkpoint.dir``.
-
-    When no checkpoint directory is configured (a local test session), one is
-    created under the system temp folder and registered with the session.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        import tempfile
-
-        configured = tempfile.mkdtemp(prefix="chainlens-")
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
-
-
-def new_store_root(spark: SparkSession, label: str) -> str:
-    """A fresh, unique store directory under the scratch root."""
-    return f"{scratch_root(spark)}/chainlens/{label}-{uuid.uuid4().hex[:12]}"
-
-
 class ServingStore:
     """Paths and I/O of one serving store rooted at ``root``."""
 
@@ -95,34 +77,35 @@ class ServingStore:
 
     # -- reading -----------------------------------------------------------------
     def read(self, name: str, schema=None) -> DataFrame:
-        """A stored table without its bucket column; empty (with ``schema``) if absent."""
+        """A stored table without its bucket column. The serving tables have known
+        schemas, so they can be read when they are empty or not there yet; other tables
+        are empty if absent and ``schema`` is given."""
+        if name in TABLES:
+            return self.read_with_bucket(name).drop(BUCKET)
         if not self.exists(name):
             if schema is None:
                 raise FileNotFoundError(self.path(name))
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(self.path(name))
-        return df.drop(BUCKET) if BUCKET in df.columns else df
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path(name))
 
-    def read_buckets(self, name: str, buckets: list[int], schema=None) -> DataFrame:
-        """Only the given buckets of a stored table (partition-pruned scan)."""
-        df = self.read_with_bucket(name, schema)
-        return df.where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
+    def read_buckets(self, name: str, buckets: list[int]) -> DataFrame:
+        """Only the given buckets of a serving table (partition-pruned scan)."""
+        return self.read_with_bucket(name).where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
 
-    def read_with_bucket(self, name: str, schema=None) -> DataFrame:
+    def read_with_bucket(self, name: str) -> DataFrame:
+        """A serving table with its bucket column. Rows without a block number only mark
+        buckets that were emptied."""
+        schema = T.StructType([*empty_schema(name).fields, T.StructField(BUCKET, T.LongType())])
         if not self.exists(name):
-            if schema is None:
-                raise FileNotFoundError(self.path(name))
-            return self.spark.createDataFrame([], schema).withColumn(BUCKET, F.lit(None).cast("bigint"))
-        return self.spark.read.parquet(self.path(name))
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name)).where("block_number is not null")
 
     # -- writing -----------------------------------------------------------------
     def _layout(self, name: str, df: DataFrame) -> DataFrame:
-        df = df.withColumn(BUCKET, self.bucket_of(F.col("block_number")))
-        if name == "address_tx":
-            return df.sortWithinPartitions(BUCKET, "address", "block_number", "transaction_index")
-        if name == "tx":
-            return df.sortWithinPartitions(BUCKET, "block_number", "transaction_index")
-        return df.sortWithinPartitions(BUCKET, "block_number")
+        order = [BUCKET, *(["address"] if name == "address_tx" else []), "block_number",
+                 *([] if name == "blocks" else ["transaction_index"])]
+        return (df.withColumn(BUCKET, self.bucket_of(F.col("block_number")))
+                .repartitionByRange(*order).sortWithinPartitions(*order))
 
     def _writer(self, name: str, df: DataFrame):
         writer = self._layout(name, df).write
@@ -134,15 +117,23 @@ class ServingStore:
         """Add rows to a table; existing files are untouched."""
         self._writer(name, df).mode("append").partitionBy(BUCKET).parquet(self.path(name))
 
-    def replace_buckets(self, name: str, df: DataFrame) -> None:
-        """Rewrite exactly the buckets present in ``df`` with its rows.
+    def replace_buckets(self, name: str, df: DataFrame, buckets: list[int]) -> None:
+        """Rewrite the given buckets, which hold all rows of ``df``, with these rows.
 
         ``df`` may read from the live table, so it is first written to a staging
-        directory; the staged copy then overwrites only its own partitions.
+        directory; the staged copy then overwrites only its own partitions. A bucket
+        that no row is left for gets a marker row, since an overwrite leaves partitions
+        without new rows as they are.
         """
         staging = self.path(f"_staging/{name}-{uuid.uuid4().hex[:12]}")
         self._layout(name, df).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        staged = self.spark.read.parquet(staging)
+        schema = T.StructType([*empty_schema(name).fields, T.StructField(BUCKET, T.LongType())])
+        staged = self.spark.read.schema(schema).parquet(staging)
+        filled = {r[0] for r in staged.select(BUCKET).distinct().collect()}
+        emptied = [(b,) for b in buckets if b not in filled]
+        if emptied:
+            marks = self.spark.createDataFrame(emptied, f"{BUCKET} bigint")
+            staged = staged.unionByName(marks, allowMissingColumns=True)
         writer = staged.write
         for column in BLOOM_COLUMNS.get(name, []):
             writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
@@ -174,7 +165,7 @@ class ServingStore:
                                     F.count(F.lit(1)).alias("row_count"),
                                     F.max("last_ingested_block").alias("max_block_number")))
             else:
-                df = self.read_with_bucket(name, _EMPTY[name]())
+                df = self.read(name)
                 parts.append(df.agg(F.lit(name).alias("table_name"),
                                     F.count(F.lit(1)).alias("row_count"),
                                     F.max("block_number").cast("bigint").alias("max_block_number")))
@@ -198,8 +189,9 @@ def _ledger_schema():
     return ledger_schema()
 
 
-_EMPTY = {"blocks": _blocks_schema, "tx": _tx_schema, "address_tx": _ledger_schema}
+_SCHEMAS = {"blocks": _blocks_schema, "tx": _tx_schema, "address_tx": _ledger_schema}
 
 
-def empty_schema(name: str):
-    return _EMPTY[name]()
+def empty_schema(name: str) -> T.StructType:
+    """A serving table's columns, all nullable as in Parquet files."""
+    return T.StructType([T.StructField(f.name, f.dataType) for f in _SCHEMAS[name]().fields])

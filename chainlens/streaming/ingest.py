@@ -82,10 +82,9 @@ def _feed_tx_schema() -> T.StructType:
 class StreamingIngest:
     """The ``foreachBatch`` body of the streaming load into ``store``."""
 
-    def __init__(self, store: ServingStore, max_batch_rows: int | None = None):
+    def __init__(self, store: ServingStore):
         self.store = store
         self.spark = store.spark
-        self.max_batch_rows = max_batch_rows
         # holding-table versions written by this run; a version two batches old is
         # no longer needed, even for a replay of the latest batch
         self._held_versions: list[int] = []
@@ -103,7 +102,8 @@ class StreamingIngest:
         path = self.store.path(HELD)
         if not self.store.exists(HELD):
             return self.spark.createDataFrame([], _held_schema())
-        held = self.spark.read.parquet(path)
+        schema = T.StructType([*_held_schema().fields, T.StructField("v", T.LongType())])
+        held = self.spark.read.schema(schema).parquet(path)
         last = held.where(F.col("v") < batch_id).agg(F.max("v").alias("m")).first()["m"]
         if last is None:
             return self.spark.createDataFrame([], _held_schema())
@@ -130,24 +130,22 @@ class StreamingIngest:
         feed_tx_path = self._batch_path(FEED_TX, batch_id)
         feed_ledger_path = self._batch_path(FEED_LEDGER, batch_id)
         held = self._held_before(batch_id)
-        # rows that can reach the hash probe: the held rows plus this (persisted) micro-batch
-        bound = self.max_batch_rows if self.max_batch_rows is not None else held.count() + batch.count()
         pending = distinct_positions(
             held.unionByName(conform_transactions(raw_tx.where(F.col("block_number") >= 1))))
         # only the buckets the pending rows fall in are read
-        stored_blocks = (store.read_buckets("blocks", touched_buckets(store, pending), empty_schema("blocks"))
+        stored_blocks = (store.read_buckets("blocks", touched_buckets(store, pending))
                          .select("block_number", F.col("timestamp").alias("block_timestamp")))
         matched = pending.join(stored_blocks, "block_number", "inner")
         unmatched = pending.join(stored_blocks.select("block_number"), "block_number", "left_anti")
 
         # 3. the batch's change feed, written once per batch id
         if not (self._complete(feed_tx_path) and self._complete(feed_ledger_path)):
-            self._tx_changes(matched, bound).write.mode("overwrite").parquet(feed_tx_path)
+            self._tx_changes(matched).write.mode("overwrite").parquet(feed_tx_path)
             new_ledger_rows(store, address_ledger(matched)).write.mode("overwrite").parquet(feed_ledger_path)
 
         # 4. live tables from the feed (idempotent), then the holding table
-        self._apply_tx_feed(self.spark.read.parquet(feed_tx_path))
-        ledger_feed = self.spark.read.parquet(feed_ledger_path)
+        self._apply_tx_feed(self.spark.read.schema(_feed_tx_schema()).parquet(feed_tx_path))
+        ledger_feed = self.spark.read.schema(empty_schema("address_tx")).parquet(feed_ledger_path)
         store.append("address_tx", new_ledger_rows(store, ledger_feed))
         (unmatched.withColumn("v", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("v").parquet(store.path(HELD)))
@@ -156,15 +154,12 @@ class StreamingIngest:
         while len(self._held_versions) > 2:
             store.remove_own(store.path(f"{HELD}/v={self._held_versions.pop(0)}"))
 
-    def _tx_changes(self, matched: DataFrame, bound: int | None) -> DataFrame:
+    def _tx_changes(self, matched: DataFrame) -> DataFrame:
         """+1 rows to insert and -1 rows to remove so that each hash sits at its
         lowest position seen so far."""
         candidates = first_position_per_hash(matched).select(*schemas.SERVED_TX_COLUMNS)
-        if self.store.exists("tx"):
-            hits = stored_hash_hits(self.store, candidates, bound)
-            stored = self.store.read("tx").join(hits, "transaction_hash", "left_semi")
-        else:
-            stored = self.spark.createDataFrame([], empty_schema("tx"))
+        hits = stored_hash_hits(self.store, candidates)
+        stored = self.store.read("tx").join(hits, "transaction_hash", "left_semi")
         positions = stored.select("transaction_hash", F.col("block_number").alias("_sb"),
                                   F.col("transaction_index").alias("_si"))
         c = candidates.join(positions, "transaction_hash", "left")
@@ -186,10 +181,10 @@ class StreamingIngest:
             keep = store.read_buckets("tx", buckets).join(
                 removals.select("transaction_hash", "block_number", "transaction_index"),
                 ["transaction_hash", "block_number", "transaction_index"], "left_anti")
-            store.replace_buckets("tx", keep)
+            store.replace_buckets("tx", keep, buckets)
         inserts = feed.where(F.col("sign") == 1).drop("sign")
         if store.exists("tx"):
-            hits = stored_hash_hits(store, inserts, inserts.count())
+            hits = stored_hash_hits(store, inserts)
             inserts = inserts.join(hits, "transaction_hash", "left_anti")
         store.append("tx", inserts)
 

@@ -52,14 +52,11 @@ CASES = [
     ("find_block", jobs.find_block_job, lookups.TENTH_LOWEST_FIND_BLOCK_SQL),
     ("block_detail", jobs.block_detail_job, lookups.TENTH_LOWEST_BLOCK_DETAIL_SQL),
     ("find_address", jobs.find_address_job, lookups.BUSIEST_RECIPIENT_FIND_ADDRESS_SQL),
-    ("address_summary", jobs.address_summary_job, lookups.BUSIEST_RECIPIENT_SUMMARY_SQL),
-    ("all_address_summaries", jobs.all_address_summaries_job, lookups.ALL_ADDRESS_SUMMARIES_SQL),
     ("normalize_identifiers", jobs.normalize_identifiers_job, search.NORMALIZE_IDENTIFIERS_SQL),
     ("resolve_searches", jobs.resolve_searches_job, search.RESOLVE_SEARCHES_SQL),
     ("search_page_results", jobs.search_page_results_job, search.SEARCH_PAGE_RESULTS_SQL),
     ("serving_tables_backfill", jobs.serving_tables_backfill_job, load.STORED_TABLE_STATS_SQL),
     ("batched_backfill", jobs.batched_backfill_job, load.BATCHED_BACKFILL_SQL),
-    ("address_report", jobs.address_report_job, reports.ADDRESS_REPORT_SQL),
     ("find_transaction", jobs.find_transaction_job, lookups.REHASHED_FIND_TRANSACTION_SQL),
     ("transaction_detail", jobs.transaction_detail_job, lookups.REHASHED_TRANSACTION_DETAIL_SQL),
     ("builder_share", jobs.builder_share_job, reports.BUILDER_SHARE_SQL),

@@ -206,3 +206,42 @@ def test_batched_backfill_keeps_a_reappearing_hash_in_its_first_range(spark):
     for name, cols in [("tx", ["transaction_hash", "block_number", "transaction_index"]),
                        ("address_tx", ["address", "transaction_hash", "block_number", "direction"])]:
         assert rows(batched, name, *cols) == rows(once, name, *cols)
+
+
+def test_blocks_without_transactions_load_and_later_loads_go_on(spark):
+    store = fresh(spark)
+    blocks, txs = base_dump(spark)
+    load.serving_tables_backfill(store, blocks, txs.where("block_number > 100"))
+    assert rows(store, "blocks", "block_number") == [(1,), (2,), (3,)]
+    assert rows(store, "tx", "block_number") == [] and rows(store, "address_tx", "block_number") == []
+    assert {r["table_name"]: r["row_count"] for r in store.table_stats().collect()} == {
+        "blocks": 3, "tx": 0, "address_tx": 0, "ingestion_meta": 1}
+    more = blocks.unionByName(blocks_df(spark, [(4, 140)]))
+    load.serving_tables_incremental(store, more, tx_df(spark, [(4, 0, 20, 1, 2, "5", 10)]), record_ledger_changes=True)
+    assert rows(store, "tx", "block_number") == [(4,)] and len(rows(store, "address_tx", "block_number")) == 2
+
+
+def test_first_range_of_a_batched_backfill_may_lack_transactions(spark):
+    blocks, txs = base_dump(spark)
+    report = load.batched_backfill(fresh(spark), blocks, txs.where("block_number = 3"), width=1)
+    assert [tuple(r) for r in report.orderBy("range_start").collect()] == [
+        (1, 1, 1, 0, 0), (2, 2, 1, 0, 0), (3, 3, 1, 1, 2)]
+
+
+def test_a_missing_sender_stops_the_load_before_it_writes(spark):
+    store = fresh(spark)
+    blocks, txs = base_dump(spark)
+    broken = txs.withColumn("from_address", F.when(F.col("block_number") != 2, F.col("from_address")))
+    with pytest.raises(ValueError, match="block 2"):
+        load.serving_tables_backfill(store, blocks, broken)
+    assert not store.exists("blocks") and load.read_checkpoint(store) == 0
+
+
+def test_a_bucket_can_lose_its_last_row(spark):
+    store = fresh(spark)
+    blocks, txs = base_dump(spark)
+    load.serving_tables_backfill(store, blocks, txs)
+    gone = store.bucket_width and 3 // store.bucket_width
+    left = store.read_buckets("tx", [gone]).where("block_number < 0")
+    store.replace_buckets("tx", left, [gone])
+    assert {r[0] // store.bucket_width for r in rows(store, "tx", "block_number")} == {0}
