@@ -37,7 +37,9 @@ SHINGLE = 5
 #: threshold go unseen.
 ROWS = 4
 MISSED = 1e-5
-HUBS = 8
+#: Members of a bucket that the others are compared with in a round. A first round over a
+#: crowded bucket takes few, picked by hash: it finds out which members are central.
+HUBS, FIRST_HUBS = 8, 3
 
 
 def bands_for(similarity: float) -> int:
@@ -143,6 +145,10 @@ def _beside(pairs: DataFrame, values: DataFrame, key: str, value: str) -> DataFr
     return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "left", "right")
 
 
+def _equal_slots(x: np.ndarray, y: np.ndarray) -> int:
+    return int((x == y).sum())
+
+
 def _overlap_percent_met(percent: int):
     """1 if 100 * |intersection| >= percent * |union|."""
     def met(x: np.ndarray, y: np.ndarray) -> int:
@@ -175,7 +181,8 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
-    """(node, component): the smallest node that links (a, b) reach from each node.
+    """(node, component): the smallest node that links (a, b) reach from each node. The
+    smallest nodes themselves have no row.
 
     Every partition first joins its own links by union-find. Then stars are merged
     until nothing changes, which takes a number of rounds that grows with the
@@ -215,19 +222,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     spread = slots * percent / 100 * (1 - percent / 100)
     likely = math.floor(slots * percent / 100 - 5 * math.sqrt(spread))
-    same = lambda x, y: int((x == y).sum())
-    links = groups = sets = scored = None
+    links = groups = sets = None
     ranks, crowded = F.xxhash64("rep"), members
     for turn in range(1_000_000):
         by_rank = W.partitionBy("band").orderBy(ranks, "rep")
         lowest = HUBS * max(0, turn - 1)
+        due = F.col("nth") > lowest if turn else (F.col("nth") <= FIRST_HUBS) | (F.col("size") <= HUBS + 1)
         hubs = (crowded.withColumn("nth", F.row_number().over(by_rank)).where(F.col("nth") <= lowest + HUBS)
-                .where(F.col("nth") > lowest).select("band", F.col("rep").alias("hub"), *["group"][:turn > 0]))
+                .where(due).select("band", F.col("rep").alias("hub"), *["group"][:turn > 0]))
         pairs = crowded.join(hubs.withColumnRenamed("group", "hub_group"), "band").where("rep != hub")
         if turn:
             pairs = pairs.where("group != hub_group")
         pairs = pairs.select(F.least("rep", "hub").alias("a"), F.greatest("rep", "hub").alias("b")).distinct()
-        scores = stored(_compared(_beside(pairs, classes, "rep", "signature"), "score", "<u2", same), "scores")
+        scores = stored(_compared(_beside(pairs, classes, "rep", "signature"), "score", "<u2", _equal_slots), "scores")
         close = scores.where(F.col("score") >= likely)
         if not turn:
             wanted = close.select(F.col("a").alias("doc_id")).union(close.select("b")).union(
