@@ -22,6 +22,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -190,8 +191,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, length: in
         for batch in batches:
             for first, last in text_slices(batch.column(1)):
                 part = batch.slice(first, last - first)
-                for doc_id, words in zip(part.column(0).to_pylist(), blank_separated(part.column(1))):
-                    ids = b"".join(encoder(words)) + end
+                texts = blank_separated(part.column(1))
+                encoded = encoder([w for text in texts for w in text])
+                for doc_id, words in zip(part.column(0).to_pylist(), texts):
+                    ids = b"".join(islice(encoded, len(words))) + end
                     block.append(((doc_id, ids), len(ids) // 4))
                     held += len(ids) // 4
                     if held >= BLOCK_TOKENS:

@@ -14,6 +14,7 @@ empty texts have no tokens. Only ``doc_id`` and ``text`` are read.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,14 +24,15 @@ from pyspark.sql import functions as F
 
 from chainlens.llm.words import blank_separated, text_slices
 
-#: Words that a worker remembers; about 150 bytes each.
+#: Words in each of a worker's two memories; about 150 bytes each.
 REMEMBERED_WORDS = 400_000
 
 _encoders: dict[tuple[str, bool], WordEncoder] = {}
 
 
 class WordEncoder:
-    """Something about each word's tokens, remembered by word."""
+    """Something about each word's tokens, remembered by word. When the memory is full a
+    new one starts, and words still in use move over from the old one."""
 
     def __init__(self, tokenizer_file: str, of_ids: Callable):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker for each core
@@ -39,14 +41,17 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.of_ids = of_ids
         self.known: dict[bytes, object] = {}
+        self.older: dict[bytes, object] = {}
 
     def __call__(self, words: list[bytes]) -> Iterator:
-        new = list({w for w in words if w not in self.known})
+        distinct = set(words)
+        new = distinct.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = list(set(words))
-        for first in range(0, len(new), 10_000):
-            part = new[first:first + 10_000]
+            self.older, self.known, new = self.known, {}, distinct
+        self.known.update((w, self.older[w]) for w in new if w in self.older)
+        unknown = [w for w in new if w not in self.known]
+        for first in range(0, len(unknown), 10_000):
+            part = unknown[first:first + 10_000]
             encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
             for word, tokens in zip(part, encoded):
                 self.known[word] = self.of_ids(tokens.ids)
@@ -54,7 +59,7 @@ class WordEncoder:
 
 
 def _id_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, dtype="<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def word_encoder(tokenizer_file: str, ids: bool = False) -> WordEncoder:
@@ -66,8 +71,6 @@ def word_encoder(tokenizer_file: str, ids: bool = False) -> WordEncoder:
     return _encoders[key]
 
 
-
-
 def token_prefixes(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """doc_id, n_bytes, n_tokens and ``word_tokens``: for each word the number of
     tokens from the start of the text to the word's end."""
