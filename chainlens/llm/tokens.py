@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from chainlens.llm.words import blank_separated, text_slices
 
 #: Words in each of a worker's two memories; about 150 bytes each.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
+#: A control character, a token of its own, put between words that are encoded together.
+BOUNDARY = b"\x01"
 
 _encoders: dict[tuple[str, bool], WordEncoder] = {}
 
@@ -40,6 +42,8 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.of_ids = of_ids
+        boundary = self._ids(BOUNDARY)
+        self.boundary = boundary[0] if len(boundary) == 1 else None
         self.known: dict[bytes, object] = {}
         self.older: dict[bytes, object] = {}
 
@@ -50,13 +54,26 @@ class WordEncoder:
             self.older, self.known, new = self.known, {}, distinct
         self.known.update((w, self.older[w]) for w in new if w in self.older)
         unknown = [w for w in new if w not in self.known]
-        for first in range(0, len(unknown), 10_000):
-            part = unknown[first:first + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            for word, tokens in zip(part, encoded):
-                self.known[word] = self.of_ids(tokens.ids)
+        # Words that hold the boundary themselves are encoded one by one.
+        together = [w for w in unknown if BOUNDARY not in w] if self.boundary is not None else []
+        for first in range(0, len(together), 100):
+            self._encode_together(together[first:first + 100])
+        for word in unknown:
+            if word not in self.known:
+                self.known[word] = self.of_ids(self._ids(word))
         return map(self.known.__getitem__, words)
 
+    def _ids(self, text: bytes) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+
+    def _encode_together(self, words: list[bytes]) -> None:
+        """Encode words as one text, which costs less, and part their tokens again."""
+        ids, start = self._ids((b" " + BOUNDARY + b" ").join([*words, b""])), 0
+        for word in words:
+            end = ids.index(self.boundary, start)
+            self.known[word] = self.of_ids(ids[start:end])
+            start = end + 1
+
 
 def _id_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
