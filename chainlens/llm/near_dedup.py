@@ -11,7 +11,9 @@ Work stays in proportion to the corpus when copies abound. Texts with equal sets
 one class from the start. In a band bucket, members are compared with a few hubs, not
 with each other. Buckets with more members than hubs get further rounds: the next hubs
 are the members most alike to those compared so far, pairs already in one group are
-left out, and rounds go on until one finds no further link.
+left out, and rounds go on until one finds no further link. Where a bucket then still
+holds several groups, an exact join on their rarest common shingles finds the links
+between them that no hub showed.
 
 A text with fewer than five words is a single shingle; one without words is linked
 with nothing, as are null texts. Repeated rows are copies of each other. Only
@@ -161,6 +163,12 @@ def _overlap_percent_met(percent: int):
     return met
 
 
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets overlap enough."""
+    met = _compared(_beside(pairs, sets, "doc_id", "shingles"), "met", "<u8", _overlap_percent_met(percent))
+    return stored(met.where("met = 1").select("a", "b"), "links")
+
+
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Union-find over a partition's links: each text with the smallest of its group."""
     parent: dict[int, int] = {}
@@ -206,6 +214,51 @@ def linked_groups(links: DataFrame) -> DataFrame:
         before = now
 
 
+def _shingle_rows(texts: DataFrame) -> DataFrame:
+    """texts (rep, group, shingles) with a row for each shingle."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in text_slices(batch.column(2)):
+                part = batch.slice(first, last - first)
+                sets = [np.frombuffer(s.as_buffer(), "<i8") for s in part.column(2)]
+                sizes = np.array([len(s) for s in sets])
+                owner = pa.array(np.repeat(np.arange(len(sets)), sizes))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(owner), part.column(1).take(owner), pa.array(np.repeat(sizes, sizes)),
+                     pa.array(np.concatenate(sets))], ["rep", "group", "n", "shingle"])
+
+    return texts.select("rep", "group", "shingles").mapInArrow(rows, "rep bigint, group bigint, n bigint, shingle bigint")
+
+
+def _unsettled(crowded: DataFrame, sets: DataFrame) -> DataFrame:
+    """(rep, group, shingles) of the texts in buckets that hold several groups."""
+    mixed = crowded.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h")
+    texts = crowded.join(mixed, "band", "left_semi").select("rep", "group").distinct()
+    return texts.join(sets.withColumnRenamed("doc_id", "rep"), "rep")
+
+
+def pairs_across_groups(texts: DataFrame, percent: int) -> DataFrame:
+    """Every pair (a, b) of ``texts`` (rep, group, shingles) from different groups whose
+    sets can overlap by ``percent`` per cent, and few others.
+
+    Only shingles that several groups have can be in such an overlap. All texts list
+    theirs in one order, rare ones first. From the first shingle that two texts share,
+    each must have enough of its list left to make up the overlap, so a text is looked
+    for under the head of its list only, and not at all if most shingles are its own.
+    """
+    shingles = _shingle_rows(texts)
+    seen = (shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("group").alias("g"),
+                                            F.max("group").alias("h")).where("g < h").select("shingle", "texts"))
+    from_the_end = W.partitionBy("rep").orderBy(F.desc("texts"), "shingle")
+    heads = stored(shingles.join(seen, "shingle").withColumn("left", F.row_number().over(from_the_end))
+                   .where(F.col("left") * 100 >= F.col("n") * percent).drop("texts"), "heads")
+    a, b = heads.alias("a"), heads.alias("b")
+    enough = F.least("a.left", "b.left") * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.rep") < F.col("b.rep"))
+                   & (F.col("a.group") != F.col("b.group")) & enough)
+            .select(F.col("a.rep").alias("a"), F.col("b.rep").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every document: the smallest doc_id that
     links of at least ``percent`` per cent overlap reach from it."""
@@ -240,8 +293,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
             wanted = close.select(F.col("a").alias("doc_id")).union(close.select("b")).union(
                 members.where(F.col("size") > HUBS + 1).select("rep")).distinct()
             sets = stored(_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingles")
-        found = stored(_compared(_beside(close, sets, "doc_id", "shingles"), "met", "<u8",
-                                 _overlap_percent_met(percent)).where("met = 1").select("a", "b"), "links")
+        found = _confirmed(close, sets, percent)
         if turn and found.isEmpty():
             break
         links = found if links is None else links.union(found)
@@ -256,6 +308,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         crowded = (crowded.select("rep", "band", "size", "apart")
                    .join(groups.select(F.col("node").alias("rep"), "component"), "rep", "left")
                    .select("rep", "band", "size", "apart", F.coalesce("component", "rep").alias("group")))
+    if turn:
+        found = _confirmed(pairs_across_groups(_unsettled(crowded, sets), percent), sets, percent)
+        if not found.isEmpty():
+            groups = linked_groups(links.union(found))
     named = (classes.select("low", "high", "n_shingles", "rep")
              .join(groups.select(F.col("node").alias("rep"), "component"), "rep", "left")
              .select("low", "high", "n_shingles", F.coalesce("component", "rep").alias("component")))

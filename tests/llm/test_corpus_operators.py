@@ -75,6 +75,46 @@ def test_near_duplicates_form_groups(spark, docs, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def overlap_met(x: set, y: set, percent: int) -> bool:
+    return 100 * len(x & y) >= percent * len(x | y)
+
+
+def edited_copies(n: int, most_edits: int) -> list[list[str]]:
+    """Copies of one text, each with up to ``most_edits`` words changed."""
+    random = np.random.default_rng(5)
+    copies = []
+    for i in range(n):
+        words = list(BASE)
+        for k in random.choice(200, random.integers(0, most_edits + 1), replace=False):
+            words[k] = f"edit{random.integers(0, 2)}at{k}" if k % 2 else f"own{i}at{k}"
+        copies.append(words)
+    return copies
+
+
+def test_no_pair_across_groups_is_missed(spark):
+    sets = near_dedup.shingle_sets(pa.array([" ".join(c) for c in edited_copies(80, 12)]))
+    rows = [(i, i % 7, s.tobytes()) for i, s in enumerate(sets)]
+    texts = spark.createDataFrame(rows, "rep bigint, group bigint, shingles binary").repartition(4)
+    found = {tuple(r) for r in near_dedup.pairs_across_groups(texts, 85).collect()}
+    wanted = {(i, j) for j in range(80) for i in range(j)
+              if i % 7 != j % 7 and overlap_met(set(sets[i].tolist()), set(sets[j].tolist()), 85)}
+    assert wanted and wanted <= found and len(found) < 80 * 79 / 4
+
+
+def test_crowded_buckets_lose_no_link(spark):
+    copies = edited_copies(90, 14)
+    sets = [{tuple(c[k:k + 5]) for k in range(len(c) - 4)} for c in copies]
+    group = list(range(len(copies)))
+    for j in range(len(copies)):
+        for i in range(j):
+            if overlap_met(sets[i], sets[j], 85) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(c)) for i, c in enumerate(copies)], "doc_id bigint, text string")
+    found = by_id(near_dedup.near_duplicates(docs, 85))
+    assert len(set(group)) > 1 and [found[i].component_id for i in range(len(copies))] == group
+
+
 def test_signatures_estimate_the_overlap():
     random = np.random.default_rng(0)
     sets = []
