@@ -9,11 +9,10 @@ overlap enough. Linked texts form groups.
 
 Work stays in proportion to the corpus when copies abound. Texts with equal sets are
 one class from the start. In a band bucket, members are compared with a few hubs, not
-with each other. Buckets with more members than hubs get further rounds: the next hubs
-are the members most alike to those compared so far, pairs already in one group are
-left out, and rounds go on until one finds no further link. Where a bucket then still
-holds several groups, an exact join on their rarest common shingles finds the links
-between them that no hub showed.
+with each other. Buckets with more members than hubs get a second round, whose hubs are the
+members most alike to those compared before; pairs already in one group are left out.
+Where a bucket then still holds several groups, an exact join on their rarest common
+shingles finds the links between them that no hub showed.
 
 A text with fewer than five words is a single shingle; one without words is linked
 with nothing, as are null texts. Repeated rows are copies of each other. Only
@@ -27,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -230,6 +229,24 @@ def _shingle_rows(texts: DataFrame) -> DataFrame:
     return texts.select("rep", "group", "shingles").mapInArrow(rows, "rep bigint, group bigint, n bigint, shingle bigint")
 
 
+def _pairs_with_hubs(members: DataFrame, rank: Column, chosen: Column, across_groups: bool = False) -> DataFrame:
+    """Pairs (a, b) of each bucket's members with its hubs: the ``chosen`` ones among the
+    first HUBS members by ``rank``."""
+    by_rank = W.partitionBy("band").orderBy(rank, "rep")
+    hubs = members.withColumn("nth", F.row_number().over(by_rank)).where(F.col("nth") <= HUBS).where(chosen)
+    hubs = hubs.select("band", F.col("rep").alias("hub"), *[F.col("group").alias("hub_group")][:across_groups])
+    pairs = members.join(hubs, "band").where("rep != hub")
+    if across_groups:
+        pairs = pairs.where("group != hub_group")
+    return pairs.select(F.least("rep", "hub").alias("a"), F.greatest("rep", "hub").alias("b")).distinct()
+
+
+def _grouped(crowded: DataFrame, groups: DataFrame) -> DataFrame:
+    """``crowded`` with each text's group, at first the text itself."""
+    return (crowded.join(groups.select(F.col("node").alias("rep"), "component"), "rep", "left")
+            .select("rep", "band", "size", "apart", F.coalesce("component", "rep").alias("group")))
+
+
 def _unsettled(crowded: DataFrame, sets: DataFrame) -> DataFrame:
     """(rep, group, shingles) of the texts in buckets that hold several groups."""
     mixed = crowded.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h")
@@ -275,41 +292,23 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     spread = slots * percent / 100 * (1 - percent / 100)
     likely = math.floor(slots * percent / 100 - 5 * math.sqrt(spread))
-    links = groups = sets = None
-    ranks, crowded = F.xxhash64("rep"), members
-    for turn in range(1_000_000):
-        by_rank = W.partitionBy("band").orderBy(ranks, "rep")
-        lowest = HUBS * max(0, turn - 1)
-        due = F.col("nth") > lowest if turn else (F.col("nth") <= FIRST_HUBS) | (F.col("size") <= HUBS + 1)
-        hubs = (crowded.withColumn("nth", F.row_number().over(by_rank)).where(F.col("nth") <= lowest + HUBS)
-                .where(due).select("band", F.col("rep").alias("hub"), *["group"][:turn > 0]))
-        pairs = crowded.join(hubs.withColumnRenamed("group", "hub_group"), "band").where("rep != hub")
-        if turn:
-            pairs = pairs.where("group != hub_group")
-        pairs = pairs.select(F.least("rep", "hub").alias("a"), F.greatest("rep", "hub").alias("b")).distinct()
-        scores = stored(_compared(_beside(pairs, classes, "rep", "signature"), "score", "<u2", _equal_slots), "scores")
-        close = scores.where(F.col("score") >= likely)
-        if not turn:
-            wanted = close.select(F.col("a").alias("doc_id")).union(close.select("b")).union(
-                members.where(F.col("size") > HUBS + 1).select("rep")).distinct()
-            sets = stored(_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingles")
-        found = _confirmed(close, sets, percent)
-        if turn and found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
+    def scored(pairs: DataFrame) -> DataFrame:
+        return stored(_compared(_beside(pairs, classes, "rep", "signature"), "score", "<u2", _equal_slots), "scores")
+
+    scores = scored(_pairs_with_hubs(members, F.xxhash64("rep"), (F.col("nth") <= FIRST_HUBS) | (F.col("size") <= HUBS + 1)))
+    close = scores.where(F.col("score") >= likely)
+    ends = scores.select(F.col("a").alias("rep"), "score").union(scores.select("b", "score"))
+    apart = ends.groupBy("rep").agg((-F.avg("score")).alias("apart"))
+    crowded = stored(members.where(F.col("size") > HUBS + 1).join(apart, "rep"), "crowded")
+    wanted = close.select(F.col("a").alias("doc_id")).union(close.select("b")).union(crowded.select("rep")).distinct()
+    sets = stored(_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingles")
+    links = _confirmed(close, sets, percent)
+    groups = linked_groups(links)
+    if not crowded.isEmpty():
+        across = _pairs_with_hubs(_grouped(crowded, groups), F.col("apart"), F.lit(True), across_groups=True)
+        links = links.union(_confirmed(scored(across).where(F.col("score") >= likely), sets, percent))
         groups = linked_groups(links)
-        if not turn:
-            ends = scores.select(F.col("a").alias("rep"), "score").union(scores.select("b", "score"))
-            scored = ends.groupBy("rep").agg((-F.avg("score")).alias("apart"))
-            crowded = stored(members.where(F.col("size") > HUBS + 1).join(scored, "rep"), "crowded")
-            ranks = F.col("apart")
-            if crowded.isEmpty():
-                break
-        crowded = (crowded.select("rep", "band", "size", "apart")
-                   .join(groups.select(F.col("node").alias("rep"), "component"), "rep", "left")
-                   .select("rep", "band", "size", "apart", F.coalesce("component", "rep").alias("group")))
-    if turn:
-        found = _confirmed(pairs_across_groups(_unsettled(crowded, sets), percent), sets, percent)
+        found = _confirmed(pairs_across_groups(_unsettled(_grouped(crowded, groups), sets), percent), sets, percent)
         if not found.isEmpty():
             groups = linked_groups(links.union(found))
     named = (classes.select("low", "high", "n_shingles", "rep")
