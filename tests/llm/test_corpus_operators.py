@@ -242,3 +242,19 @@ def test_files_inherit_the_nearest_licence(spark):
         spark.createDataFrame(files, "doc_id bigint, path string, text string").withColumn("licence", F.lit(1))).collect()}
     assert found == {1: ("MIT", None), 2: ("GPL-3.0", "a/b"), 3: ("GPL-3.0", None), 4: ("CC-BY-NC-4.0", None),
                      5: (None, None), 6: (None, None), 7: ("MIT", "a")}
+
+
+def test_whole_texts_headers_and_tags_state_a_licence(spark):
+    full = dict(licenses.full_texts())
+    holder = "Copyright (c) 2020 Some Person\n"  # made up for the test
+    commented = "".join(f"# {line}\n" for line in (holder + full["BSD-2-Clause"]).split("\n"))
+    wrapped = ("// Copyright 2009 The Authors. All rights reserved.\n// Use of this source code is governed by a BSD-style\n"
+               "// license that can be found in the LICENSE file.\n\npackage main\n")
+    files = [(1, "a/LICENSE", holder + full["MIT"].removeprefix("MIT License")), (2, "a/x.py", "code"),
+             (3, "b/COPYING", full["GPL-3.0"]), (4, "c.py", commented + "code"), (5, "d.go", wrapped),
+             (6, "e.c", "/* SPDX-License-Identifier: MIT OR Apache-2.0 */"), (7, "f", "MIT License"), (8, "g", "Apache License"),
+             (9, "h", "GNU GENERAL PUBLIC LICENSE"), (10, "i", "The licence plate of the car was blue.")]
+    found = {r.doc_id: r.licence for r in licenses.scan_licences(
+        spark.createDataFrame(files, "doc_id bigint, path string, text string")).collect()}
+    assert found == {1: "MIT", 2: "MIT", 3: "GPL-3.0", 4: "BSD-2-Clause", 5: "BSD-3-Clause", 6: "MIT OR Apache-2.0",
+                     7: "MIT", 8: "Apache-2.0", 9: "GPL-1.0-or-later", 10: None}
