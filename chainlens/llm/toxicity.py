@@ -173,19 +173,22 @@ def toxicity_scores(docs: DataFrame, net: Network) -> DataFrame:
     return _scored(docs.select("doc_id", "text"), net, "score").select("doc_id", "score")
 
 
-def language_thresholds(net: Network, docs: DataFrame, labels: DataFrame, sample: int = 4000,
-                        share_kept: float = 0.998, least: float = 0.5, most: float = 0.8) -> dict[str, float]:
+def language_thresholds(net: Network, docs: DataFrame, labels: DataFrame, share_kept: float = 0.998,
+                        least: float = 0.5, most: float = 0.8) -> dict[str, float]:
     """For each language the score below which ``share_kept`` of its clean documents
-    lie, within ``least`` and ``most``. labels: of documents not trained on, of which at
-    most ``sample`` are scored; a language needs 100 of them to get a threshold."""
-    table = labelled_sample(docs.select("doc_id", "text", "lang"), labels.where("toxic = 0"), sample)
-    if not len(table):
-        return {}
-    texts = pa.concat_arrays(table["text"].chunks)
-    scores = np.concatenate([net.score(texts.slice(a, b - a)) for a, b in text_slices(texts)])
-    langs = np.array(table["lang"].to_pylist(), dtype=object)
-    return {lang: float(np.clip(np.quantile(scores[langs == lang], share_kept), least, most))
-            for lang in set(langs) - {None} if (langs == lang).sum() >= 100}
+    lie, within ``least`` and ``most``. labels: of documents not trained on, all of which
+    are scored; a language needs 100 clean ones to get a threshold."""
+    clean = labels.where("toxic = 0").select("doc_id").distinct()
+    scored = _scored(docs.where("lang is not null").select("doc_id", "lang", "text").join(clean, "doc_id", "left_semi"),
+                     net, "score")
+    # Counts by score add up before they are dealt out, so a common language fills no task.
+    # Only scores from least to most tell thresholds apart; the others count as these two.
+    step = 1e-4
+    counts = (scored.groupBy("lang", F.round(F.least(F.greatest("score", F.lit(least)), F.lit(most)) / step).alias("level"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    found = (counts.groupBy("lang").agg(F.sum("n").alias("n"), F.expr(f"percentile(level, {share_kept}D, n)").alias("level"))
+             .where("n >= 100").collect())
+    return {r["lang"]: float(np.clip(r["level"] * step, least, most)) for r in found}
 
 
 def drop_toxic(docs: DataFrame, net: Network, thresholds: dict[str, float], default: float = 0.5) -> DataFrame:

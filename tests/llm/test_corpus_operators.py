@@ -258,3 +258,13 @@ def test_whole_texts_headers_and_tags_state_a_licence(spark):
         spark.createDataFrame(files, "doc_id bigint, path string, text string")).collect()}
     assert found == {1: "MIT", 2: "MIT", 3: "GPL-3.0", 4: "BSD-2-Clause", 5: "BSD-3-Clause", 6: "MIT OR Apache-2.0",
                      7: "MIT", 8: "Apache-2.0", 9: "GPL-1.0-or-later", 10: None}
+
+
+def test_every_language_with_enough_labels_has_a_threshold(spark):
+    """A rare language among many documents of a common one."""
+    rows = spark.range(12_000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"),
+                                      F.when(F.col("id") % 100 == 0, "xx").otherwise("en").alias("lang"))
+    net = toxicity.train(pa.array(["a", "b", "c"]), np.array([1, 1, 1]))
+    net.bias = float(np.log(0.7 / 0.3))
+    found = toxicity.language_thresholds(net, rows, rows.select("doc_id", F.lit(0).alias("toxic")))
+    assert set(found) == {"en", "xx"} and all(abs(t - 0.7) < 1e-3 for t in found.values())
