@@ -2,9 +2,10 @@
 
 A rule is a host with a path prefix. It holds for the host and its subdomains; of
 several that fit, the longest decides. Urls that a rule decides are labelled examples.
-Gradient-boosted trees learn from a bounded sample of them what blocked urls look like:
-length, depth, shares of digits and entropy of the url, its parameters, and how often
-urls under the same host suffixes are blocked. They decide all other urls.
+Gradient-boosted trees learn from a bounded sample of them, each url once, what blocked
+urls look like: length, depth, shares of digits and entropy of the url, its parameters,
+and how often urls under the same host suffixes are blocked, which is counted over all
+labelled urls. They decide all other urls.
 
 Null urls and those without ``://`` have an empty host and path. If the rules decide
 no url, or all alike, the rest gets that one verdict, else ``allow``. Repeated rows are
@@ -20,6 +21,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chainlens.sources.scratch import stored
+
 ALLOW, BLOCK = "allow", "block"
 #: Labelled urls that the trees are fit on.
 SAMPLE = 20_000
@@ -86,19 +89,21 @@ def train(judged: DataFrame, rules: dict[str, str], sample: int = SAMPLE) -> Url
     verdict = F.lit(0.0)
     for rule, decision in rules.items():
         verdict = F.when(F.col("rule") == rule, F.lit(float(decision == BLOCK))).otherwise(verdict)
-    picked = (judged.where("rule is not null").select("url", "host", "path", verdict.alias("label"))
-              .orderBy(F.xxhash64("url"), "url").limit(sample).toArrow())
-    spark = judged.sparkSession
-    blocked, n = (sum(picked["label"].to_pylist()), len(picked))
+    labelled = stored(judged.where("rule is not null").select("url", "host", "path", verdict.alias("label")).distinct(),
+                      "labelled-urls")
+    blocked, n = labelled.agg(F.coalesce(F.sum("label"), F.lit(0.0)), F.count(F.lit(1))).first()
     share = blocked / n if n else 0.0
     if not 0 < share < 1:
         return UrlModel(None, {}, share, BLOCK if n and share else ALLOW)
+    spark = judged.sparkSession
+    picked = labelled.orderBy(F.xxhash64("url"), "url").limit(sample).toArrow()
     rows = lexical_features(spark.createDataFrame(picked)).coalesce(1).cache()
     suffixes = {}
     for k in (1, 2):
-        counts = rows.groupBy(f"top_{k}").agg(F.sum("label").alias("bad"), F.count(F.lit(1)).alias("n"))
+        counts = stored(labelled.groupBy(F.substring_index("host", ".", -k).alias(f"top_{k}")).agg(
+            F.sum("label").alias("bad"), F.count(F.lit(1)).alias("n")), f"suffixes-{k}")
         # A url's own label must not show in its suffix's statistic.
-        rows = rows.join(F.broadcast(counts), f"top_{k}").withColumn(
+        rows = rows.join(counts, f"top_{k}").withColumn(
             f"suffix_{k}", (F.col("bad") - F.col("label") + share) / F.col("n")).drop("bad", "n")
         suffixes[k] = counts.select(f"top_{k}", ((F.col("bad") + share) / (F.col("n") + 1)).alias(f"suffix_{k}"))
     ready = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows).select("features", "label")
@@ -118,8 +123,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], sample: int = SAMPLE) ->
         return judged.select("page_id", "host", "path", "rule", F.coalesce(decided, F.lit(model.verdict)).alias("verdict"),
                              F.lit(None).cast("double").alias("blocked_odds"))
     rows = lexical_features(judged)
-    for k, table in model.suffixes.items():  # no more rows than the sample
-        rows = rows.join(F.broadcast(table), f"top_{k}", "left").fillna(model.share, [f"suffix_{k}"])
+    for k, table in model.suffixes.items():
+        rows = rows.join(table, f"top_{k}", "left").fillna(model.share, [f"suffix_{k}"])
     scored = model.trees.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows))
     learned = F.when(F.col("prediction") == 1.0, F.lit(BLOCK)).otherwise(F.lit(ALLOW))
     from pyspark.ml.functions import vector_to_array

@@ -268,3 +268,12 @@ def test_every_language_with_enough_labels_has_a_threshold(spark):
     net.bias = float(np.log(0.7 / 0.3))
     found = toxicity.language_thresholds(net, rows, rows.select("doc_id", F.lit(0).alias("toxic")))
     assert set(found) == {"en", "xx"} and all(abs(t - 0.7) < 1e-3 for t in found.values())
+
+
+def test_suffixes_are_counted_over_all_labelled_urls(spark):
+    urls = [f"https://a{k % 40}.org/{'bad' if k % 2 else 'good'}/{k}" for k in range(400)] + ["https://a1.org/bad/1"] * 500
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    rules = {"org/bad": "block", "org/good": "allow"}
+    judged = url_filter.with_host_and_path(pages).withColumn("rule", url_filter.matching_rule(rules))
+    model = url_filter.train(judged, rules, sample=50)
+    assert model.share == 0.5 and model.suffixes[2].count() == 40
