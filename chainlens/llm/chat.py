@@ -10,18 +10,22 @@ give every segment's place, and numpy copies all contents of a batch at once int
 preallocated Arrow buffer.
 
 Turns are ordered by ``turn``, then role, then text, nulls first; repeated rows stay.
-Null roles and texts are empty. A conversation is one row of the result, whatever its
-length; rows without a conv_id form one conversation. Further columns are ignored.
+Null roles and texts are empty. A conversation is one row of the result; one of more than
+PIECE_BYTES is cut between turns into several rows, which follow each other, so that no
+conversation is ever held whole. Each row without a conv_id is a conversation of its own.
+Further columns are ignored.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +34,8 @@ TURN, TEXT, END = b"<|turn|>", b"<|text|>", b"<|end|>"
 _MARKS = r"([<\[])(\\*)(\||/?s>|/?INST\])"
 _ESCAPED = re.compile(r"([<\[])\\(\\*)(\||/?s>|/?INST\])")
 LEARNED = "assistant"
+#: Formatted bytes of a piece, unless a single turn has more.
+PIECE_BYTES = 1 << 20
 
 
 def _escaped(column) -> F.Column:
@@ -71,32 +77,63 @@ def assemble(roles: pa.Array, texts: pa.Array, turns: np.ndarray) -> tuple[pa.Ar
     return formatted, starts[:, 3] - np.repeat(bounds[:-1], turns), text_sizes
 
 
-def format_conversations(turns: DataFrame) -> DataFrame:
-    """One row per conversation: conv_id, ``formatted``, and ``learned``, the byte
-    ranges of the assistant's texts in it."""
-    grouped = (turns.select("conv_id", F.struct("turn", _escaped(F.col("role")).alias("role"),
-                                                _escaped(F.col("text")).alias("text")).alias("t"))
-               .groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("t"))
-               .select("conv_id", F.transform("t", lambda t: t["role"]).alias("roles"),
-                       F.transform("t", lambda t: t["text"]).alias("texts")))
+def _pieces(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[tuple[pa.Table, list[int], list[int]]]:
+    """Turns (conv_id, role, text), with the numbers of turns of the pieces that they
+    make up and each piece's place in its conversation. The last piece of a batch waits
+    for the next batch, as it may go on there."""
+    waiting, at = None, 0
+    for batch in itertools.chain(batches, [None]):
+        parts = [x for x in (waiting, None if batch is None else pa.Table.from_batches([batch])) if x is not None]
+        if not parts or not sum(map(len, parts)):
+            continue
+        rows = pa.concat_tables(parts).combine_chunks()
+        sizes = sum(pc.binary_length(rows[name]).to_numpy() for name in ("role", "text")) + len(TURN + TEXT + END)
+        ids = rows["conv_id"].to_pylist()
+        first, size, start, counts, places, total = 0, 0, 0, [], [], 0
+        for i, more in enumerate(sizes.tolist()):
+            same = i > 0 and ids[i] is not None and ids[i] == ids[i - 1]
+            if i and (not same or size + more > piece_bytes):
+                counts.append(i - first)
+                places.append(at)
+                at, total = (at + size if same else 0), total + size
+                first, size = i, 0
+                if total > piece_bytes or len(counts) == 1000:
+                    yield rows.slice(start, first - start), counts, places
+                    start, counts, places, total = first, [], [], 0
+            size += more
+        if batch is None:
+            counts.append(len(rows) - first)
+            places.append(at)
+            first = len(rows)
+        if counts:
+            yield rows.slice(start, first - start), counts, places
+        waiting = rows.slice(first)
+
+
+def format_conversations(turns: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """conv_id, ``formatted``, ``learned``, the byte ranges of the assistant's texts in
+    it, and ``place``, the bytes of the conversation in the rows before."""
+    turns = turns.select("conv_id", "turn", _escaped(F.col("role")).alias("role"), _escaped(F.col("text")).alias("text"))
+    grouped = (turns.where("conv_id is not null").repartition("conv_id")
+               .sortWithinPartitions("conv_id", "turn", "role", "text"))
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for first in range(0, len(whole), 1000):
-                batch = whole.slice(first, 1000)
-                counts = np.diff(np.asarray(batch.column(1).offsets))
-                roles = batch.column(1).flatten()
-                text, places, sizes = assemble(roles, batch.column(2).flatten(), counts)
-                mine = np.asarray(roles.to_numpy(zero_copy_only=False) == LEARNED, dtype=bool)
-                owner = np.repeat(np.arange(len(batch)), counts)[mine]
-                spans = pa.StructArray.from_arrays([pa.array(places[mine]), pa.array(sizes[mine])], ["start", "size"])
-                bounds = np.searchsorted(owner, np.arange(len(batch) + 1))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), text.cast(pa.string()), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), spans)],
-                    ["conv_id", "formatted", "learned"])
-
-    return grouped.mapInArrow(formatted, "conv_id bigint, formatted string, "
-                                         "learned array<struct<start: bigint, size: bigint>>")
+        for rows, counts, places in _pieces(batches, piece_bytes):
+            ids, roles, texts = (rows[name].combine_chunks() for name in ("conv_id", "role", "text"))
+            text, starts, sizes = assemble(roles, texts, np.array(counts))
+            mine = np.asarray(roles.to_numpy(zero_copy_only=False) == LEARNED, dtype=bool)
+            owner = np.repeat(np.arange(len(counts)), counts)[mine]
+            spans = pa.StructArray.from_arrays([pa.array(starts[mine]), pa.array(sizes[mine])], ["start", "size"])
+            bounds = np.searchsorted(owner, np.arange(len(counts) + 1))
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(np.cumsum(counts) - counts)), text.cast(pa.string()),
+                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), spans), pa.array(places, pa.int64())],
+                ["conv_id", "formatted", "learned", "place"])
+
+    kind = "conv_id bigint, formatted string, learned array<struct<start: bigint, size: bigint>>, place bigint"
+    alone = turns.where("conv_id is null")
+    return (grouped.select("conv_id", "role", "text").mapInArrow(formatted, kind)
+            .union(alone.select("conv_id", "role", "text").mapInArrow(formatted, kind)))
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
@@ -107,19 +144,37 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """What formatted conversations hold, read back from them: digests of all turns and
-    of the text under the mask."""
+    of the text under the mask. conversations: as ``format_conversations`` gives them,
+    the rows of each in order."""
     def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> pa.RecordBatch:
+            kinds = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64())
+            batch = pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*done), kinds)], names)
+            done.clear()
+            return batch
+
+        def close() -> None:
+            done.append((conv_id, n_turns, all_turns.hexdigest(), n_learned, all_learned.hexdigest(), n_chars))
+
+        done: list[tuple] = []
+        all_turns = None
         for batch in batches:
-            columns: list[list] = [[] for _ in range(6)]
-            for conv_id, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
+            for next_id, text, spans, place in zip(*(c.to_pylist() for c in batch.columns)):
+                if not place:
+                    if all_turns:
+                        close()
+                    conv_id, n_turns, n_learned, n_chars = next_id, 0, 0, 0
+                    all_turns, all_learned = hashlib.sha256(), hashlib.sha256()
                 turns, data = read_turns(text), text.encode()
                 learned = "".join(unescape(data[s["start"]:s["start"] + s["size"]].decode()) for s in spans)
-                row = (conv_id, len(turns), hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest(),
-                       len(learned), hashlib.sha256(learned.encode()).hexdigest(), len(text))
-                for column, value in zip(columns, row):
-                    column.append(value)
-            kinds = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+                all_turns.update("".join(f"{r}\n{t}\n" for r, t in turns).encode())
+                all_learned.update(learned.encode())
+                n_turns, n_learned, n_chars = n_turns + len(turns), n_learned + len(learned), n_chars + len(text)
+            if done:
+                yield rows()
+        if all_turns:
+            close()
+            yield rows()
 
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
     return conversations.mapInArrow(digested, "conv_id bigint, n_turns bigint, turns_sha256 string, "

@@ -277,3 +277,16 @@ def test_suffixes_are_counted_over_all_labelled_urls(spark):
     judged = url_filter.with_host_and_path(pages).withColumn("rule", url_filter.matching_rule(rules))
     model = url_filter.train(judged, rules, sample=50)
     assert model.share == 0.5 and model.suffixes[2].count() == 40
+
+
+def test_long_conversations_come_in_pieces_and_turns_without_one_stay_apart(spark):
+    turns = [(c, k, ("user", "assistant")[k % 2], f"made up {c} {k}") for c in (1, 2) for k in range(50)]
+    rows = spark.createDataFrame([*turns, (None, 0, "user", "x"), (None, 0, "user", "x"), (None, 1, "assistant", "y")],
+                                 "conv_id bigint, turn bigint, role string, text string")
+    whole, cut = chat.format_conversations(rows), chat.format_conversations(rows, piece_bytes=200)
+    assert whole.count() == 5 and max(len(r.formatted) for r in cut.collect()) <= 200
+    for c in (1, 2):
+        pieces = sorted((r for r in cut.collect() if r.conv_id == c), key=lambda r: r.place)
+        assert "".join(r.formatted for r in pieces) == whole.where(F.col("conv_id") == c).first().formatted
+    digests = sorted(map(tuple, chat.conversation_digests(cut).collect()), key=str)
+    assert digests == sorted(map(tuple, chat.conversation_digests(whole).collect()), key=str) and len(digests) == 5
