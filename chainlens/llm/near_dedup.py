@@ -320,6 +320,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One document of each group, the one with the smallest doc_id, all columns as
-    they are."""
-    kept = near_duplicates(docs, percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    they are. Of rows with the same doc_id one stays; rows without a doc_id all stay."""
+    named = docs.where("doc_id is not null")
+    kept = near_duplicates(named, percent).where("doc_id = component_id").select("doc_id")
+    return named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))

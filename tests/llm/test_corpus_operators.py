@@ -290,3 +290,9 @@ def test_long_conversations_come_in_pieces_and_turns_without_one_stay_apart(spar
         assert "".join(r.formatted for r in pieces) == whole.where(F.col("conv_id") == c).first().formatted
     digests = sorted(map(tuple, chat.conversation_digests(cut).collect()), key=str)
     assert digests == sorted(map(tuple, chat.conversation_digests(whole).collect()), key=str) and len(digests) == 5
+
+
+def test_dropping_near_duplicates_keeps_one_row_per_id_and_all_without(spark):
+    rows = [(1, " ".join(BASE)), (1, " ".join(BASE)), (2, " ".join(BASE)), (None, "alone"), (None, "other")]
+    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "alone"), (0, "other"), (1, " ".join(BASE))]
