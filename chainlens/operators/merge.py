@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from chainlens import schemas
 from chainlens.operators.serving import first_position_per_hash
+from chainlens.sources.sizes import broadcast_if_small
 from chainlens.sources.store import ServingStore
 
 
@@ -69,9 +70,9 @@ def stored_hash_hits(store: ServingStore, batch_hashes: DataFrame) -> DataFrame:
     """Stored hashes that the batch mentions.
 
     Every stored bucket's hash column is read: a hash can reappear in any later
-    block. Spark picks the join from the sizes it measures.
+    block. It is not shuffled for a batch of a few million hashes.
     """
-    probe = batch_hashes.select("transaction_hash").distinct()
+    probe = broadcast_if_small(batch_hashes.select("transaction_hash").distinct())
     return store.read("tx").select("transaction_hash").join(probe, "transaction_hash", "left_semi")
 
 

@@ -13,6 +13,7 @@ from chainlens.functions.hexid import (ADDRESS_HEX_DIGITS, HASH_HEX_DIGITS, is_h
                                        normalize_hex, to_hex)
 from chainlens.functions import duckdb_sql as D
 from chainlens.operators.serving import SERVED_TABLES_SQL
+from chainlens.sources.sizes import broadcast_if_small
 
 
 def normalize_identifiers(searches: DataFrame) -> DataFrame:
@@ -55,9 +56,10 @@ def classify_searches(searches: DataFrame) -> DataFrame:
 
 
 def _searched(classified: DataFrame, key: str) -> DataFrame:
-    """Distinct searched keys of one kind. The stored tables are narrowed to the searched keys before any join with the searches,
-    so the serving tables are scanned but never shuffled for a small search set."""
-    return classified.where(F.col(key).isNotNull()).select(key).distinct()
+    """Distinct searched keys of one kind. The stored tables are narrowed to them before
+    any join with the searches, so the serving tables are scanned, but not shuffled for a
+    search set of a few million keys."""
+    return broadcast_if_small(classified.where(F.col(key).isNotNull()).select(key).distinct())
 
 
 def _resolve(searches: DataFrame, blocks: DataFrame, tx: DataFrame, ledger: DataFrame) -> DataFrame:
