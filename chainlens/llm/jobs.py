@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm import decontaminate, lm_score, near_dedup, packing, quality, tokens, toxicity, url_filter
+from chainlens.llm import (decontaminate, filter_audit, lm_score, near_dedup, packing, quality, tokens, toxicity,
+                           url_filter, vector_codes, vector_dedup)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,3 +75,19 @@ URL_RULES = {"org/": url_filter.ALLOW, "example.org/es/": url_filter.BLOCK, "exa
 def url_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every page's url."""
     return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def filter_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each filter removes from the documents of every language, in every order."""
+    return filter_audit.filter_audit(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def near_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicates of every embedding, at a cosine of 0.95."""
+    groups = vector_dedup.near_vectors(_table(spark, data_dir, "embeddings"), least=0.95)
+    return groups.select("*", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def vector_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with their errors."""
+    return vector_codes.vector_codes(_table(spark, data_dir, "embeddings")).drop("label")
