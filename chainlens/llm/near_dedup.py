@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from chainlens.llm.words import NOT_SPACE, Texts, mix, text_slices, windows
 from chainlens.sources.scratch import stored
+from chainlens.sources.sizes import broadcast_if_small
 
 SHINGLE = 5
 #: Signature slots in a band. Bands are as many as let one in 100,000 pairs at the
@@ -301,6 +302,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     apart = ends.groupBy("rep").agg((-F.avg("score")).alias("apart"))
     crowded = stored(members.where(F.col("size") > HUBS + 1).join(apart, "rep"), "crowded")
     wanted = close.select(F.col("a").alias("doc_id")).union(close.select("b")).union(crowded.select("rep")).distinct()
+    wanted = broadcast_if_small(stored(wanted, "compared"))
     sets = stored(_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingles")
     links = _confirmed(close, sets, percent)
     groups = linked_groups(links)
@@ -322,5 +324,12 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One document of each group, the one with the smallest doc_id, all columns as
     they are. Of rows with the same doc_id one stays; rows without a doc_id all stay."""
     named = docs.where("doc_id is not null")
-    kept = near_duplicates(named, percent).where("doc_id = component_id").select("doc_id")
-    return named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    groups = near_duplicates(named, percent)
+    dropped = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "dropped")
+    kept = docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
+    repeated = stored(named.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    repeated = broadcast_if_small(repeated)
+    return (kept.join(repeated, "doc_id", "left_anti")
+            .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns))
