@@ -6,12 +6,13 @@ of every benchmark item is looked up there by binary search, which finds all pla
 where it continues for a whole window of words. Neighbouring windows are joined into
 the longest verbatim matches.
 
-A benchmark of any size is searched in blocks of bounded size; a block, not the
-benchmark, is what a task holds. Documents are never shuffled.
+A large benchmark is searched in blocks of bounded size. Documents are read once and
+pass from the search for one block to the search for the next; they are never shuffled,
+and every row keeps its own result whatever its id.
 
 Null and empty texts have no words and match nothing; an item with fewer words than a
 window is looked up whole. Items without an id count as hits but are not listed, and
-repeated items are listed once. Only the named columns are read.
+repeated items are listed once.
 """
 
 from __future__ import annotations
@@ -146,48 +147,55 @@ def _matches(shard: SuffixArray, wanted: Windows) -> tuple[np.ndarray, ...]:
             place[last] - place[runs] + size[runs])
 
 
-def _search(docs: DataFrame, wanted: Windows) -> DataFrame:
+def _searched(docs: DataFrame, wanted: Windows, name: str) -> DataFrame:
+    """``docs`` with one more column: a text's number of words and its longest matches."""
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
-    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = shared.value
         names = np.array(wanted.item_ids, dtype=object)
         for batch in batches:
-            for first, last in text_slices(batch.column(1)):
+            texts = batch.column(batch.schema.get_field_index("text"))
+            for first, last in text_slices(texts):
                 part = batch.slice(first, last - first)
-                shard = SuffixArray(part.column(1))
+                shard = SuffixArray(texts.slice(first, last - first))
                 text, item, place, start, size = _matches(shard, wanted)
                 bounds = np.searchsorted(text, np.arange(len(part) + 1))
                 rows = pa.StructArray.from_arrays(
                     [pa.array(names[item].tolist(), pa.string()), *(pa.array(x, pa.int64()) for x in (place, start, size))],
                     ["item_id", "doc_word", "item_word", "n_words"])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(shard.counts, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), rows)], ["doc_id", "n_words", "matches"])
+                found = pa.StructArray.from_arrays(
+                    [pa.array(shard.counts, pa.int64()), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), rows)],
+                    ["n_words", "matches"])
+                yield pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, name])
 
-    return docs.select("doc_id", "text").mapInArrow(searched, f"doc_id bigint, n_words bigint, matches array<{MATCH}>")
+    found = F.lit(None).cast(f"struct<n_words: bigint, matches: array<{MATCH}>>")
+    return docs.mapInArrow(search, docs.withColumn(name, found).schema)
 
 
-def find_matches(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW,
-                 block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """For each document its number of words and all longest verbatim matches of at
-    least ``size`` words (or of a whole shorter item), with their places."""
+def _blocks(benchmark: DataFrame, size: int, block_bytes: int) -> Iterator[Windows]:
+    """The benchmark's windows, a bounded number of items at a time; one block at least."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
+    items = items.distinct()
     total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = 1 + total // block_bytes
-    found = None
     for k in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).collect()
-        wanted = item_windows([r[0] for r in rows], pa.array([r[1] for r in rows], pa.string()), size)
-        part = _search(docs, wanted)
-        found = part if found is None else found.unionByName(part)
-    if blocks > 1:
-        found = (found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"),
-                                             F.flatten(F.collect_list("matches")).alias("matches")))
-    return found
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
+        yield item_windows([r[0] for r in rows], pa.array([r[1] for r in rows], pa.string()), size)
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
+def find_matches(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW,
+                 block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """For each document its number of words and all longest verbatim matches of at
+    least ``size`` words (or of a whole shorter item), with their places."""
+    found, names = docs.select("doc_id", "text"), []
+    for k, wanted in enumerate(_blocks(benchmark, size, block_bytes)):
+        names.append(f"block_{k}")
+        found = _searched(found, wanted, names[-1])
+    return found.select("doc_id", "block_0.n_words", F.concat(*(f"{n}.matches" for n in names)).alias("matches"))
+
+
+def summarized(found: DataFrame) -> DataFrame:
     """For each document: words, words inside a match, items matched (their number and
     a digest of their sorted ids), the longest match in words, and whether it has any."""
     spans = F.array_sort(F.transform("matches", lambda m: F.struct(
@@ -197,7 +205,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) ->
         F.greatest(done["end"], s["last"]).alias("end"),
         (done["n"] + F.greatest(zero, s["last"] - F.greatest(done["end"], s["first"]))).alias("n")), lambda x: x["n"])
     ids = F.array_sort(F.array_distinct(F.filter(F.transform("matches", lambda m: m["item_id"]), lambda i: i.isNotNull())))
-    return (find_matches(docs, benchmark, size)
+    return (found
             .select("doc_id", "n_words", covered.alias("n_hit"), ids.alias("item_ids"),
                     F.coalesce(F.array_max(F.transform("matches", lambda m: m["n_words"])), zero).alias("longest_match"))
             .select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
@@ -205,7 +213,17 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) ->
                     (F.col("n_hit") > 0).alias("contaminated"), "longest_match"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
+    """The matches of every document, summarized."""
+    return summarized(find_matches(docs, benchmark, size))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW,
+                      block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The documents without any match, all columns as they are."""
-    hit = contamination(docs, benchmark, size).where("contaminated").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti")
+    name = "found"
+    while name in docs.columns:
+        name += "_"
+    for wanted in _blocks(benchmark, size, block_bytes):
+        docs = _searched(docs, wanted, name).where(F.size(f"{name}.matches") == 0).drop(name)
+    return docs

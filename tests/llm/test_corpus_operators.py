@@ -4,6 +4,7 @@ texts are made up for these tests."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 
@@ -141,11 +142,39 @@ def test_matches_are_the_longest_and_in_place(spark, docs, block_bytes):
     assert spans[8] == spans[9] == [("4", 0, 0, 2)] and not spans[4] and not spans[5]
     row = by_id(decontaminate.contamination(docs, bench))[1]
     assert (row.n_words, row.n_hit, row.n_items, row.longest_match) == (200, 24, 1, 15)
-    kept = decontaminate.drop_contaminated(docs, bench)
-    assert set(kept.columns) == set(docs.columns) and kept.count() == len(ROWS) - 5
+    kept = decontaminate.drop_contaminated(docs, bench, block_bytes=block_bytes)
+    assert kept.columns == docs.columns and kept.count() == len(ROWS) - 5
     assert decontaminate.drop_contaminated(docs, bench.limit(0)).count() == len(ROWS)
 
 
+@pytest.mark.parametrize("block_bytes", [decontaminate.BLOCK_BYTES, 60])
+def test_contamination_equals_a_search_for_every_window(spark, block_bytes):
+    """Random texts of few words, so that passages repeat and overlap; ids repeat too."""
+    random = np.random.default_rng(8)
+
+    def texts(n, longest):
+        return [" ".join(random.choice(list("abc"), int(random.integers(0, longest)))) for _ in range(n)]
+
+    rows = [(None if i % 9 == 0 else i // 2, t) for i, t in enumerate([*texts(60, 80), None])]
+    items = [*enumerate(texts(25, 14)), (3, "a b"), (None, "c c c c"), (99, None)]
+    expected = []
+    for doc_id, text in rows:
+        words, hit, matched = (text or "").split(), set(), set()
+        for item_id, item in items:
+            item = (item or "").split()
+            size = min(6, len(item))
+            wanted = {tuple(item[k:k + size]) for k in range(len(item) - size + 1)} if item else set()
+            places = [k for k in range(len(words) - size + 1) if tuple(words[k:k + size]) in wanted]
+            hit.update(k + j for k in places for j in range(size))
+            matched.update([str(item_id)] if places and item_id is not None else [])
+        digest = hashlib.sha256(",".join(sorted(matched)).encode()).hexdigest()
+        expected.append((doc_id or -1, len(words), len(hit), len(matched), digest, bool(hit)))
+    found = decontaminate.find_matches(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3),
+                                       spark.createDataFrame(items, "item_id bigint, text string"), 6, block_bytes)
+    found = decontaminate.summarized(found).drop("longest_match")
+    assert sorted((r[0] or -1, *r[1:]) for r in found.collect()) == sorted(expected)
+
+
 @needs_tokenizer
 def test_counts_and_packing_agree_with_the_tokenizer(spark, docs, nothing):
     from tokenizers import Tokenizer
