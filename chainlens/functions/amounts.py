@@ -103,3 +103,26 @@ def hex_wei_status(value: Column) -> Column:
         .when(hex_wei_to_decimal(value).isNotNull(), F.lit("ok"))
         .otherwise(F.lit("invalid"))
     )
+
+
+# 10^20, the weight of the upper of the two parts in which sums are kept.
+_UPPER = "cast('100000000000000000000' as decimal(21,0))"
+
+
+def wei_parts(wei: Column) -> tuple[Column, Column]:
+    """Upper and lower part of a decimal(38,0) amount. Sums of either part stay exact over
+    10^10 rows at least, also while the sum of the amounts is beyond 38 digits."""
+    upper = F.call_function("div", wei, F.expr(_UPPER))
+    return upper.cast("decimal(18,0)"), (wei % F.expr(_UPPER)).cast("decimal(20,0)")
+
+
+def wei_of_parts(upper: Column, lower: Column) -> Column:
+    """The amount of two summed parts as decimal(38,0), NULL from 10^38 on."""
+    whole = F.expr(_UPPER)
+    high = upper.cast("decimal(38,0)") + F.call_function("div", lower, whole)
+    low = (lower % whole).cast("decimal(38,0)")
+    # Both parts get the same sign, so that the upper one alone shows the size.
+    shift = F.when((high > 0) & (low < 0), -1).when((high < 0) & (low > 0), 1).otherwise(0)
+    high, low = high + shift, low - shift * whole
+    small = F.when(F.abs(high) < 10 ** 18, high.cast("decimal(18,0)"))
+    return (small * whole).cast("decimal(38,0)") + low.cast("decimal(21,0)")

@@ -21,7 +21,7 @@ from chainlens.operators import audit
 from chainlens.operators.conform import conform_blocks, conform_transactions
 from chainlens.operators.ledger import address_ledger, enrich_transactions
 from chainlens.operators.serving import ServingViews, serving_views
-from chainlens.plans import fees, gas, lists, load, lookups, reports, search
+from chainlens.plans import accounts, block_checks, fees, gas, lists, load, lookups, reports, search
 from chainlens.sources import dumps
 from chainlens.sources.store import ServingStore, new_store_root
 
@@ -391,6 +391,43 @@ def approx_top_recipients_job(spark, dump_dir):
     return approx_top_recipients(served(spark, dump_dir).address_tx)
 
 
+# -- accounts and whole-chain checks -----------------------------------------------------
+def trace_funds_job(spark, dump_dir):
+    """Where ether of the busiest sender can have gone."""
+    tx = served(spark, dump_dir).tx
+    return accounts.trace_funds(tx, accounts.busiest_sender(tx))
+
+
+def address_statement_job(spark, dump_dir):
+    return accounts.address_statement(served(spark, dump_dir).tx)
+
+
+def address_counterparties_job(spark, dump_dir):
+    return accounts.address_counterparties(served(spark, dump_dir).address_tx)
+
+
+def block_time_gaps_job(spark, dump_dir):
+    return block_checks.block_time_gaps(served(spark, dump_dir).blocks)
+
+
+def block_gas_reconciliation_job(spark, dump_dir):
+    v = served(spark, dump_dir)
+    return block_checks.block_gas_reconciliation(v.blocks, v.tx)
+
+
+def gas_price_by_type_job(spark, dump_dir):
+    return block_checks.gas_price_by_type(served(spark, dump_dir).tx)
+
+
+def contract_method_usage_job(spark, dump_dir):
+    return block_checks.contract_method_usage(served(spark, dump_dir).tx)
+
+
+def priority_fee_history_job(spark, dump_dir):
+    v = served(spark, dump_dir)
+    return block_checks.priority_fee_history(v.blocks, v.tx)
+
+
 # -- added dashboards --------------------------------------------------------------
 def builder_share_job(spark, dump_dir):
     return reports.builder_share(served(spark, dump_dir).blocks)

@@ -7,7 +7,7 @@ import pytest
 
 from chainlens import jobs
 from chainlens.operators import audit, conform, ledger, serving
-from chainlens.plans import fees, gas, lists, load, lookups, reports, search
+from chainlens.plans import accounts, block_checks, fees, gas, lists, load, lookups, reports, search
 from chainlens.sources import dumps
 
 from tests.conftest import assert_matches_sql, dump_dir
@@ -61,6 +61,12 @@ CASES = [
     ("transaction_detail", jobs.transaction_detail_job, lookups.REHASHED_TRANSACTION_DETAIL_SQL),
     ("builder_share", jobs.builder_share_job, reports.BUILDER_SHARE_SQL),
     ("daily_burned_fees", jobs.daily_burned_fees_job, fees.DAILY_BURNED_FEES_SQL),
+    ("address_counterparties", jobs.address_counterparties_job, accounts.ADDRESS_COUNTERPARTIES_SQL),
+    ("block_time_gaps", jobs.block_time_gaps_job, block_checks.BLOCK_TIME_GAPS_SQL),
+    ("block_gas_reconciliation", jobs.block_gas_reconciliation_job, block_checks.BLOCK_GAS_RECONCILIATION_SQL),
+    ("gas_price_by_type", jobs.gas_price_by_type_job, block_checks.GAS_PRICE_BY_TYPE_SQL),
+    ("contract_method_usage", jobs.contract_method_usage_job, block_checks.CONTRACT_METHOD_USAGE_SQL),
+    ("priority_fee_history", jobs.priority_fee_history_job, block_checks.PRIORITY_FEE_HISTORY_SQL),
 ]
 
 ORDERED = {"recent_blocks", "recent_transactions", "block_transactions", "address_activity",
