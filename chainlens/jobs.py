@@ -100,7 +100,8 @@ def enrich_transactions_job(spark, dump_dir):
 
 
 def address_ledger_job(spark, dump_dir):
-    return served(spark, dump_dir).address_tx
+    """The ledger of every transaction whose block is in the dump, a block 0 included."""
+    return serving_views(*_raw(spark, dump_dir), after=-1).address_tx
 
 
 def constraint_violations_job(spark, dump_dir):
@@ -161,7 +162,8 @@ def address_value_totals_job(spark, dump_dir):
 
 
 def localize_timestamps_job(spark, dump_dir):
-    return reports.localize_timestamps(served(spark, dump_dir).blocks)
+    """The times of every block in the dump, a block 0 included."""
+    return reports.localize_timestamps(serving_views(*_raw(spark, dump_dir), after=-1).blocks)
 
 
 def export_hex_identifiers_job(spark, dump_dir):

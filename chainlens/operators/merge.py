@@ -16,7 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens import schemas
+from chainlens.functions.hexid import to_hex
+from chainlens.operators.hash_lookup import LOOKUP, known_hashes
 from chainlens.operators.serving import first_position_per_hash
+from chainlens.sources.dumps import in_block_range
+from chainlens.sources.scratch import stored
 from chainlens.sources.sizes import broadcast_if_small
 from chainlens.sources.store import ServingStore
 
@@ -76,16 +80,56 @@ def stored_hash_hits(store: ServingStore, batch_hashes: DataFrame) -> DataFrame:
     return store.read("tx").select("transaction_hash").join(probe, "transaction_hash", "left_semi")
 
 
-def new_transactions(store: ServingStore, batch_tx: DataFrame) -> DataFrame:
+def new_transactions(store: ServingStore, batch_tx: DataFrame, checkpoint: int | None = None) -> DataFrame:
     """Batch transactions whose hash is not stored, one per hash at its lowest position.
 
     The stored hashes are first narrowed to those the batch mentions (a semi
-    join), then the batch anti-joins that small result.
+    join), then the batch anti-joins that small result. With the load ``checkpoint``
+    they are taken from the hash lookup, if the store has one.
     """
     batch = first_position_per_hash(batch_tx).select(*schemas.SERVED_TX_COLUMNS)
     if not store.exists("tx"):
         return batch
-    return batch.join(stored_hash_hits(store, batch), "transaction_hash", "left_anti")
+    if checkpoint is not None and store.exists(LOOKUP):
+        hits = known_hashes(store, batch_tx.select("transaction_hash"), checkpoint)
+    else:
+        hits = stored_hash_hits(store, batch)
+    return batch.join(hits, "transaction_hash", "left_anti")
+
+
+def load_conflicts(store: ServingStore, raw_blocks: DataFrame, raw_transactions: DataFrame, after: int,
+                   upto: int | None = None) -> DataFrame:
+    """New transaction hashes that a load of blocks after+1 to upto would put where another
+    one stands: in ``tx``, or at the same position of the dump (then the lowest hash counts
+    as standing there). Empty if the load can go through.
+
+    Positions with two hashes are looked for first, in one pass over narrow columns. Only
+    for them, usually none, it is found out which hashes are new and where they belong.
+    """
+    columns = ["transaction_hash", "block_number", "transaction_index"]
+    present = in_block_range(raw_blocks, after + 1, upto).select("block_number").distinct()
+    offered = (in_block_range(raw_transactions, after + 1, upto)
+               .select("transaction_hash", *(F.col(c).cast("bigint").alias(c) for c in columns[1:]))
+               .join(present, "block_number", "left_semi").select(*columns))
+    held = in_block_range(store.read_above("tx", after), after + 1, upto).select(*columns)
+    ends = offered.union(held).groupBy(*columns[1:]).agg(
+        F.min("transaction_hash").alias("least"), F.max("transaction_hash").alias("most"))
+    crowded = stored(ends.where("least < most").select(*columns[1:]), "crowded-positions")
+    if crowded.isEmpty():
+        return store.spark.createDataFrame([], "block_number bigint, transaction_index bigint, stored_hash_hex string, "
+                                               "offered_hash_hex string")
+    crowded = broadcast_if_small(crowded)
+    claims = stored(offered.join(crowded, columns[1:], "left_semi").select(*columns).distinct(), "claims")
+    hashes = broadcast_if_small(claims.select("transaction_hash").distinct())
+    first = first_position_per_hash(offered.join(hashes, "transaction_hash", "left_semi"))
+    new = (claims.join(first, columns, "left_semi")
+           .join(stored_hash_hits(store, claims), "transaction_hash", "left_anti"))
+    standing = held.join(crowded, columns[1:], "left_semi").select(*columns)
+    standing = (standing.union(new.join(standing, columns[1:], "left_anti").select(*columns))
+                .groupBy(*columns[1:]).agg(F.min("transaction_hash").alias("stored_hash")))
+    return (new.join(standing, columns[1:]).where("transaction_hash != stored_hash")
+            .select(*columns[1:], to_hex(F.col("stored_hash")).alias("stored_hash_hex"),
+                    to_hex(F.col("transaction_hash")).alias("offered_hash_hex")))
 
 
 def position_clashes(store: ServingStore, new_tx: DataFrame,
@@ -105,7 +149,7 @@ def position_clashes(store: ServingStore, new_tx: DataFrame,
 
 def insert_new_transactions(store: ServingStore, batch_tx: DataFrame,
                             buckets: list[int] | None = None,
-                            first_seen_here: DataFrame | None = None) -> None:
+                            first_seen_here: DataFrame | None = None, checkpoint: int | None = None) -> None:
     """Append transactions with unseen hashes; fail when a position would hold two hashes.
 
     ``first_seen_here`` (hashes whose first occurrence in the load falls in this
@@ -117,7 +161,7 @@ def insert_new_transactions(store: ServingStore, batch_tx: DataFrame,
         new = (first_position_per_hash(batch_tx).select(*schemas.SERVED_TX_COLUMNS)
                .join(first_seen_here, "transaction_hash", "left_semi"))
     else:
-        new = new_transactions(store, batch_tx)
+        new = new_transactions(store, batch_tx, checkpoint)
     if not position_clashes(store, new, buckets).isEmpty():
         raise LoadConflict("a new transaction hash takes an occupied (block_number, transaction_index)")
     store.append("tx", new)

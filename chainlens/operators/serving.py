@@ -137,4 +137,7 @@ address_tx AS (
 )
 """
 
-ADDRESS_LEDGER_SQL = SERVED_TABLES_SQL + "SELECT * FROM address_tx"
+# A load starts above checkpoint 0. Where a whole dump is described, a block 0 counts too.
+FROM_BLOCK_0_SQL = SERVED_TABLES_SQL.replace("WHERE block_number >= 1", "WHERE block_number >= 0")
+
+ADDRESS_LEDGER_SQL = FROM_BLOCK_0_SQL + "SELECT * FROM address_tx"

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens import schemas
-from chainlens.operators.merge import (buckets_of_range, insert_new_ledger_rows,
-                                       insert_new_transactions, new_ledger_rows, upsert_blocks)
+from chainlens.operators.hash_lookup import LOOKUP, update_hash_lookup
+from chainlens.operators.merge import (LoadConflict, buckets_of_range, insert_new_ledger_rows, insert_new_transactions,
+                                       load_conflicts, new_ledger_rows, upsert_blocks)
 from chainlens.operators.serving import serving_views
 from chainlens.sources.dumps import in_block_range
 from chainlens.sources.store import ServingStore, empty_schema
@@ -137,6 +138,10 @@ def run_load(store: ServingStore, raw_blocks: DataFrame, raw_transactions: DataF
     for lo, hi in ranges:
         views.append((lo, hi, serving_views(raw_blocks, raw_transactions, after=lo - 1, upto=hi)))
     require_complete(raw_blocks, raw_transactions, checkpoint, head)
+    conflict = load_conflicts(store, raw_blocks, raw_transactions, checkpoint, head).first()
+    if conflict:
+        raise LoadConflict(f"transaction {conflict.offered_hash_hex} takes position {conflict.transaction_index} of block "
+                           f"{conflict.block_number} from {conflict.stored_hash_hex}; nothing was loaded")
     for lo, hi, v in views:
         upsert_blocks(store, _require(v.blocks, "blocks", _REQUIRED["blocks"]),
                       buckets_of_range(store, lo, hi))
@@ -150,7 +155,7 @@ def run_load(store: ServingStore, raw_blocks: DataFrame, raw_transactions: DataF
             here = first_seen.where(F.col("rid") == F.lit(rid)).select("transaction_hash")
         insert_new_transactions(store, _require(v.tx, "tx", _REQUIRED["tx"]),
                                 buckets_of_range(store, lo, hi),
-                                first_seen_here=here)
+                                first_seen_here=here, checkpoint=checkpoint)
     change_root = store.path(f"_changes/{uuid.uuid4().hex[:12]}") if record_ledger_changes else None
     for lo, hi, v in views:
         ledger = _require(v.address_tx, "address_tx", _REQUIRED["address_tx"])
@@ -162,6 +167,8 @@ def run_load(store: ServingStore, raw_blocks: DataFrame, raw_transactions: DataF
     if change_root is not None:
         store.append("address_tx", store.spark.read.schema(empty_schema("address_tx")).parquet(change_root))
         result.ledger_changes = change_root
+    if store.exists(LOOKUP):
+        update_hash_lookup(store, checkpoint)
     write_checkpoint(store, head, pipeline)
     result.wrote = True
     return result

@@ -14,7 +14,7 @@ from chainlens.functions.hexid import to_hex, to_hex_0x
 from chainlens.operators.conform import checked_long
 from chainlens.plans.gas import block_gas_price
 from chainlens.functions import duckdb_sql as D
-from chainlens.operators.serving import SERVED_TABLES_SQL
+from chainlens.operators.serving import FROM_BLOCK_0_SQL, SERVED_TABLES_SQL
 
 
 def transaction_values(raw_transactions: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ FROM (SELECT DISTINCT ON (block_number, transaction_index) CAST(block_number AS
              CAST(transaction_index AS BIGINT) AS transaction_index, value_string FROM raw_transactions)
 """
 
-LOCALIZE_TIMESTAMPS_SQL = SERVED_TABLES_SQL + f"""
+LOCALIZE_TIMESTAMPS_SQL = FROM_BLOCK_0_SQL + f"""
 SELECT block_number, "timestamp", {D.cet_text('"timestamp"')} AS time_cet FROM blocks
 """
 

@@ -60,6 +60,8 @@ class ServingStore:
         fs, hpath = self._fs_path(self.path(name))
         if not fs.exists(hpath):
             return False
+        if fs.getFileStatus(hpath).isFile():
+            return True
         for status in fs.listStatus(hpath):
             child = status.getPath().getName()
             if child == "_SUCCESS" or not child.startswith(("_", ".")):
@@ -92,6 +94,11 @@ class ServingStore:
         """Only the given buckets of a serving table (partition-pruned scan)."""
         return self.read_with_bucket(name).where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
 
+    def read_above(self, name: str, block: int) -> DataFrame:
+        """Rows of a serving table above a block; buckets below it are not read."""
+        rows = self.read_with_bucket(name)
+        return rows.where((F.col(BUCKET) >= (block + 1) // self.bucket_width) & (F.col("block_number") > block)).drop(BUCKET)
+
     def read_with_bucket(self, name: str) -> DataFrame:
         """A serving table with its bucket column. Rows without a block number only mark
         buckets that were emptied."""
