@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens import schemas
-from chainlens.operators import audit
+from chainlens.operators import audit, pages
 from chainlens.operators.conform import conform_blocks, conform_transactions
 from chainlens.operators.ledger import address_ledger, enrich_transactions
 from chainlens.operators.serving import ServingViews, serving_views
 from chainlens.plans import accounts, block_checks, fees, gas, lists, load, lookups, reports, search
 from chainlens.sources import dumps
+from chainlens.sources.scratch import stored
 from chainlens.sources.store import ServingStore, new_store_root
 
 # Default parameters of the gas and block-range views.
@@ -210,14 +211,18 @@ def block_gas_price_job(spark, dump_dir):
     return gas.block_gas_price(served(spark, dump_dir).tx)
 
 
+def _blocks_between(spark, dump_dir, start, end, limit=1000):
+    raw = _raw(spark, dump_dir)
+    blocks = stored(gas.newest_blocks(served(spark, dump_dir).blocks, start, end, limit), "newest-blocks")
+    return gas.blocks_in_range(blocks, pages.served_in_blocks(blocks, *raw), start, end, limit)
+
+
 def blocks_in_range_job(spark, dump_dir):
-    v = served(spark, dump_dir)
-    return gas.blocks_in_range(v.blocks, v.tx, RANGE_START, RANGE_END, 1000)
+    return _blocks_between(spark, dump_dir, RANGE_START, RANGE_END)
 
 
 def blocks_by_date_job(spark, dump_dir):
-    v = served(spark, dump_dir)
-    return gas.blocks_by_date(v.blocks, v.tx, DATE_RANGE[0], DATE_RANGE[1], 1000)
+    return _blocks_between(spark, dump_dir, gas.cet_day_bounds(DATE_RANGE[0])[0], gas.cet_day_bounds(DATE_RANGE[1])[1])
 
 
 # -- lists and lookups ---------------------------------------------------------------
@@ -226,17 +231,23 @@ def recent_blocks_job(spark, dump_dir):
 
 
 def recent_transactions_job(spark, dump_dir):
-    return lists.recent_transactions(served(spark, dump_dir).tx, 20)
+    return lists.recent_transactions(pages.latest_served(*_raw(spark, dump_dir), 20), 20)
 
 
 def block_transactions_job(spark, dump_dir):
-    v = served(spark, dump_dir)
-    return lists.block_transactions(v.tx, busiest_block(v), 100)
+    block = busiest_block(served(spark, dump_dir))
+    number = spark.range(block, block + 1).select(F.col("id").alias("block_number"))
+    return lists.block_transactions(pages.served_in_blocks(number, *_raw(spark, dump_dir)), block, 100)
+
+
+def _own_ledger(spark, dump_dir, address_hex):
+    address = None if address_hex is None else bytes.fromhex(address_hex)
+    return pages.ledger_of_address(address, *_raw(spark, dump_dir))
 
 
 def address_activity_job(spark, dump_dir):
-    v = served(spark, dump_dir)
-    return lists.address_activity(v.address_tx, busiest_recipient_hex(v), 100)
+    address = busiest_recipient_hex(served(spark, dump_dir))
+    return lists.address_activity(_own_ledger(spark, dump_dir, address), address, 100)
 
 
 def top_active_addresses_job(spark, dump_dir):
@@ -275,13 +286,14 @@ def transaction_detail_job(spark, dump_dir):
 
 
 def find_address_job(spark, dump_dir):
-    v = served(spark, dump_dir)
-    return lookups.find_address(v.address_tx, busiest_recipient_hex(v))
+    address = busiest_recipient_hex(served(spark, dump_dir))
+    return lookups.find_address(_own_ledger(spark, dump_dir, address), address)
 
 
 def address_summary_job(spark, dump_dir):
     v = served(spark, dump_dir)
-    return lookups.address_summary(v.address_tx, v.blocks, busiest_recipient_hex(v))
+    address = busiest_recipient_hex(v)
+    return lookups.address_summary(_own_ledger(spark, dump_dir, address), v.blocks, address)
 
 
 def all_address_summaries_job(spark, dump_dir):

@@ -113,6 +113,11 @@ def gas_summary(trend: DataFrame) -> DataFrame:
         .where(F.col("points") > 0))
 
 
+def newest_blocks(blocks: DataFrame, start_ts: int | Column, end_ts: int | Column, limit: int) -> DataFrame:
+    return (blocks.where(F.col("timestamp").between(F.lit(start_ts), F.lit(end_ts)))
+            .orderBy(F.col("block_number").desc()).limit(limit))
+
+
 def blocks_in_range(blocks: DataFrame, tx: DataFrame, start_ts: int | Column, end_ts: int | Column,
                     limit: int = 1000) -> DataFrame:
     """Newest ``limit`` blocks with start_ts <= timestamp <= end_ts, each with
@@ -121,8 +126,7 @@ def blocks_in_range(blocks: DataFrame, tx: DataFrame, start_ts: int | Column, en
     The top-k blocks are chosen first; only their transactions are aggregated
     (a semi-join on the chosen block numbers) instead of all of ``tx``.
     """
-    chosen = (blocks.where(F.col("timestamp").between(F.lit(start_ts), F.lit(end_ts)))
-              .orderBy(F.col("block_number").desc()).limit(limit))
+    chosen = newest_blocks(blocks, start_ts, end_ts, limit)
     chosen_numbers = chosen.select("block_number")
     gas = block_gas_price(tx.join(F.broadcast(chosen_numbers), "block_number", "left_semi"))
     return (chosen.join(gas.select("block_number", "avg_gas_price_gwei"), "block_number", "left")

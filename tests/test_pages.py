@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from chainlens.operators import pages
 from chainlens.operators.serving import serving_views
 from chainlens.plans import lists, lookups
 from chainlens.sources import dumps
@@ -35,3 +36,18 @@ def test_scan_of_a_single_block(spark):
     assert got["raw_blocks"]["min_block"] == got["raw_blocks"]["max_block"] == b
     empty = {r["table_name"]: r for r in dumps.scan_block_range(raw_blocks, raw_tx, 1, 1).collect()}
     assert empty["raw_blocks"]["row_count"] == 0 and empty["raw_blocks"]["min_block"] is None
+
+
+def test_latest_rows_beyond_copies_orphans_and_repeated_hashes(spark):
+    """The last 30 rows of the dump are all served elsewhere or not at all."""
+    blocks = blocks_df(spark, [(n, 10 * n) for n in range(1, 8)])
+    txs = tx_df(spark, [(n, i, 10 * n + i, 1, 2, "1", 1) for n in range(1, 6) for i in range(3)]
+                + [(6, i, 10 + i % 3, 1, 2, "1", 1) for i in range(10)] + [(7, 0, 30, 1, 2, "1", 1)] * 10
+                + [(9, i, 900 + i, 1, 2, "1", 1) for i in range(10)])
+    served = serving_views(blocks, txs).tx
+    for k in (1, 4, 100):
+        found = lists.recent_transactions(pages.latest_served(blocks, txs, k), k).collect()
+        assert found == lists.recent_transactions(served, k).collect() and len(found) == min(k, 15)
+    wanted = spark.createDataFrame([(1,), (6,), (9,)], "block_number bigint")
+    assert sorted(pages.served_in_blocks(wanted, blocks, txs).select(*served.columns).collect()) == sorted(
+        served.where("block_number in (1, 6, 9)").collect())

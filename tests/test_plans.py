@@ -82,3 +82,16 @@ def test_search_resolution_does_not_shuffle_serving_tables(spark, store):
     p = plan(search.resolve_searches(searches, store.read("blocks"), store.read("tx"), store.read("address_tx")))
     assert p.count("BroadcastHashJoin LeftSemi") >= 3
     assert "hashpartitioning(transaction_hash" not in p
+
+
+@pytest.mark.parametrize("name", ["recent_transactions", "block_transactions", "blocks_in_range"])
+def test_pages_do_not_rank_all_transactions(spark, name):
+    """Their rows are picked first, so the ranking by hash over the whole dump is gone."""
+    p = plan(getattr(jobs, f"{name}_job")(spark, dump_dir("sf0.001")))
+    assert ") Window" not in p and "WindowGroupLimit" not in p
+
+
+@pytest.mark.parametrize("name", ["address_activity", "find_address"])
+def test_address_pages_read_the_rows_of_their_address(spark, name):
+    p = plan(getattr(jobs, f"{name}_job")(spark, dump_dir("sf0.001")))
+    assert "Or(EqualTo(from_address" in p
