@@ -18,12 +18,19 @@ from chainlens.llm import decontaminate, near_dedup, packing, quality, toxicity
 from chainlens.sources.scratch import stored
 
 
+#: Rows that go to a Python worker at once. Spark's default of 10,000 whole texts takes
+#: tens of megabytes in every buffer between the two, and they are handled 2 MB at a time.
+ROWS_AT_ONCE = 1000
+
+
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules of policy v1."""
+    """Documents that pass the quality rules of policy v1. As the first stage it also sets
+    the session's batch size for all of them."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
     return quality.drop_low_quality(docs, "v1")
 
 
