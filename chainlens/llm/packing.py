@@ -28,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chainlens.llm.tokens import word_encoder
+from chainlens.llm.tokens import REMEMBERED_WORDS, word_encoder
 from chainlens.llm.words import blank_separated, text_slices
 
 #: Tokens packed at once; a worker holds 4 bytes for each.
@@ -146,9 +146,10 @@ _FIELDS = [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64())
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = 4096,
-                   with_ids: bool = False) -> DataFrame:
+                   with_ids: bool = False, remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """One row per piece: where it lies in its document and in its sequence, and a
-    checksum of its token ids; the ids themselves too if asked for."""
+    checksum of its token ids; the ids themselves too if asked for. More remembered words
+    save time and take memory in every Python worker, also after the job."""
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def rows(sequences: Iterator[list[tuple]], number: list[int]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +186,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, length: in
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, packer = word_encoder(tokenizer_file, ids=True), Packer(length)
+        encoder, packer = word_encoder(tokenizer_file, True, remembered_words), Packer(length)
         number = [TaskContext.get().partitionId() << 32]
         block, held = [], 0
         for batch in batches:

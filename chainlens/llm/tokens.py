@@ -29,19 +29,19 @@ REMEMBERED_WORDS = 700_000
 #: A control character, a token of its own, put between words that are encoded together.
 BOUNDARY = b"\x01"
 
-_encoders: dict[tuple[str, bool], WordEncoder] = {}
+_encoders: dict[tuple, WordEncoder] = {}
 
 
 class WordEncoder:
     """Something about each word's tokens, remembered by word. When the memory is full a
     new one starts, and words still in use move over from the old one."""
 
-    def __init__(self, tokenizer_file: str, of_ids: Callable):
+    def __init__(self, tokenizer_file: str, of_ids: Callable, remembered: int = REMEMBERED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker for each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.of_ids = of_ids
+        self.of_ids, self.remembered = of_ids, remembered
         boundary = self._ids(BOUNDARY)
         self.boundary = boundary[0] if len(boundary) == 1 else None
         self.known: dict[bytes, object] = {}
@@ -50,7 +50,7 @@ class WordEncoder:
     def __call__(self, words: list[bytes]) -> Iterator:
         distinct = set(words)
         new = distinct.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
+        if len(self.known) + len(new) > self.remembered:
             self.older, self.known, new = self.known, {}, distinct
         self.known.update((w, self.older[w]) for w in new if w in self.older)
         unknown = [w for w in new if w not in self.known]
@@ -79,12 +79,12 @@ def _id_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def word_encoder(tokenizer_file: str, ids: bool = False) -> WordEncoder:
+def word_encoder(tokenizer_file: str, ids: bool = False, remembered: int = REMEMBERED_WORDS) -> WordEncoder:
     """This worker's encoder: from words to token counts, or to their ids as
     little-endian 32-bit numbers."""
-    key = (tokenizer_file, ids)
+    key = (tokenizer_file, ids, remembered)
     if key not in _encoders:
-        _encoders[key] = WordEncoder(tokenizer_file, _id_bytes if ids else len)
+        _encoders[key] = WordEncoder(tokenizer_file, _id_bytes if ids else len, remembered)
     return _encoders[key]
 
 
