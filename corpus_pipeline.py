@@ -21,6 +21,8 @@ from chainlens.sources.scratch import stored
 #: Rows that go to a Python worker at once. Spark's default of 10,000 whole texts takes
 #: tens of megabytes in every buffer between the two, and they are handled 2 MB at a time.
 ROWS_AT_ONCE = 1000
+#: Workers keep their words while later stages run, so they get fewer than packing alone.
+REMEMBERED_WORDS = 250_000
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,7 +58,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of documents with their token ids and places in the sequences."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(docs, tokenizer, end_id=2, with_ids=True)
+    return packing.pack_documents(docs, tokenizer, end_id=2, with_ids=True, remembered_words=REMEMBERED_WORDS)
 
 
 STAGES = [
