@@ -1,7 +1,7 @@
 """Log probabilities of texts under a word model learned from the corpus itself.
 
 Texts come in a few classes, such as languages, which a classifier tells apart by
-their commonest words. Given its class, a word's probability has two parts. Words seen
+their commonest words. A text pays for its class by how common it is. Given its class, a word's probability has two parts. Words seen
 in the class have their discounted frequency. What the discount frees goes to words
 new to it, most of it to spelling: a context-mixing model that predicts a word bit by
 bit. Several predictors, each with counts under hashes of a longer piece of the word so
@@ -263,6 +263,9 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
         F.coalesce(F.sum("n_train"), F.lit(0)), *(F.coalesce(F.sum(n), F.lit(0)) for n in by_class),
         *(F.count_if(n > 0) for n in by_class)).first()
     once, twice, distinct, total = totals[:4]
+    # A class is part of what is predicted, and costs its share of the training texts.
+    ends = words.where(F.octet_length("word") == 0).select(*by_class).first() or [0] * CLASSES
+    share = np.log10((np.array(ends) + 1) / (sum(ends) + CLASSES))
     discount = once / (once + 2 * twice) if once and twice else 0.5
     speller = spark.sparkContext.broadcast(train_speller(
         words.where("n_train > 0").select("word").coalesce(max(1, spark.sparkContext.defaultParallelism))))
@@ -311,7 +314,7 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
                         for v in (known[at], base[at], by_word[at, kinds[owned]])]
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.nulls(len(ids), pa.binary()), pa.array(kinds, pa.int32()), pa.array(sizes),
-                     pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])], columns)
+                     pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2] + share[kinds])], columns)
                 none = pa.nulls(len(rare), pa.float64())
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(owner[rare])), pa.array([flat[i] for i in rare.tolist()], pa.binary()),
