@@ -21,7 +21,7 @@ from chainlens.operators import audit, pages
 from chainlens.operators.conform import conform_blocks, conform_transactions
 from chainlens.operators.ledger import address_ledger, enrich_transactions
 from chainlens.operators.serving import ServingViews, serving_views
-from chainlens.plans import accounts, block_checks, fees, gas, lists, load, lookups, reports, search
+from chainlens.plans import accounts, block_checks, fees, gas, lists, load, lookups, network, reports, search
 from chainlens.sources import dumps
 from chainlens.sources.scratch import stored
 from chainlens.sources.store import ServingStore, new_store_root
@@ -420,6 +420,10 @@ def address_counterparties_job(spark, dump_dir):
     return accounts.address_counterparties(served(spark, dump_dir).address_tx)
 
 
+def address_rank_job(spark, dump_dir):
+    return network.address_rank(served(spark, dump_dir).tx)
+
+
 def block_time_gaps_job(spark, dump_dir):
     return block_checks.block_time_gaps(served(spark, dump_dir).blocks)
 

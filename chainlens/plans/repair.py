@@ -1,6 +1,7 @@
-"""Repairs below the load checkpoint: reorganised blocks and transactions that came late.
+"""Repairs below the load checkpoint: reorganised blocks, transactions that came late, and
+rows that were lost or damaged.
 
-Both find out by comparison with a new dump what has to change, so a run that was stopped
+All find out by comparison with a new dump what has to change, so a run that was stopped
 is repeated from the start and finds what is left to do.
 """
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chainlens import schemas
 from chainlens.operators.conform import conform_blocks, conform_transactions
-from chainlens.operators.hash_lookup import LOOKUP, replace_positions, update_hash_lookup
+from chainlens.operators.hash_lookup import LOOKUP, build_hash_lookup, replace_positions, update_hash_lookup
 from chainlens.operators.ledger import address_ledger, enrich_transactions
 from chainlens.operators.merge import (insert_new_ledger_rows, insert_new_transactions, touched_buckets, upsert_blocks)
 from chainlens.operators.serving import distinct_blocks, first_position_per_hash, ledger_positions, serving_views
@@ -19,9 +20,10 @@ from chainlens.plans.load import read_checkpoint
 from chainlens.sources.dumps import in_block_range
 from chainlens.sources.scratch import stored
 from chainlens.sources.sizes import broadcast_if_small
-from chainlens.sources.store import ServingStore
+from chainlens.sources.store import ServingStore, empty_schema
 
 POSITION = ["block_number", "transaction_index"]
+KEYS = {"blocks": ["block_number"], "tx": ["transaction_hash"], "address_tx": schemas.LEDGER_KEY}
 
 
 def _in_blocks(df: DataFrame, numbers: DataFrame) -> DataFrame:
@@ -124,3 +126,54 @@ def load_late_transactions(store: ServingStore, raw_blocks: DataFrame, raw_trans
     if store.exists(LOOKUP):
         update_hash_lookup(store, lo - 1)
     return buckets
+
+
+def table_faults(name: str, expected: DataFrame, held: DataFrame) -> DataFrame:
+    """Keys of a serving table whose stored rows are not the expected ones: the key, its
+    ``problems``, the block it is reported for and the one it belongs to, if any.
+
+    Rows are compared by a hash of all their columns, in one shuffle of narrow rows."""
+    columns = empty_schema(name).names
+    digest = F.xxhash64(*columns, *(F.col(c).isNull() for c in columns))
+
+    def side(rows: DataFrame, due: bool) -> DataFrame:
+        return rows.select(F.struct(*KEYS[name]).alias("key"), F.col("block_number").alias("block"),
+                           digest.alias("digest"), F.lit(due).alias("due"))
+
+    due, there = F.count_if("due"), F.count_if(~F.col("due"))
+    keys = side(expected, True).union(side(held, False)).groupBy("key").agg(
+        F.max(F.when(F.col("due"), F.col("block"))).alias("due_block"), F.min("block").alias("any_block"),
+        F.array_compact(F.array(
+            F.when(there == 0, "missing"), F.when(due == 0, "surplus"), F.when(there > 1, "repeated"),
+            F.when((due > 0) & (there > 0) & (F.min("digest") != F.max("digest")), "changed"))).alias("problems"))
+    return keys.where(F.size("problems") > 0).select(
+        "key", "problems", "due_block", F.coalesce("due_block", "any_block").alias("block_number"))
+
+
+def repair_serving_tables(store: ServingStore, raw_blocks: DataFrame, raw_transactions: DataFrame) -> DataFrame:
+    """Make the stored tables, up to the checkpoint, what a backfill of the dump stores; the
+    number of keys that were missing, surplus, repeated or changed, by table and block.
+
+    Only buckets with a fault are rewritten. A run that was stopped is repeated, and reports
+    what was left to repair.
+    """
+    upto = read_checkpoint(store)
+    views = serving_views(raw_blocks, raw_transactions, after=0, upto=upto)
+    reports = []
+    for name in KEYS:
+        expected, held = getattr(views, name), store.read(name)
+        faults = stored(table_faults(name, expected, held.where(F.col("block_number") <= upto)), f"faults-{name}")
+        reports.append(faults.select(F.lit(name).alias("table_name"), "block_number", F.explode("problems").alias("problem")))
+        if faults.isEmpty():
+            continue
+        faulty = broadcast_if_small(faults.select("key.*"))
+        buckets = sorted({*touched_buckets(store, held.join(faulty, KEYS[name], "left_semi")),
+                          *touched_buckets(store, faults.select(F.col("due_block").alias("block_number")))})
+        columns = empty_schema(name).names
+        right = expected.where(store.bucket_of(F.col("block_number")).isin(buckets)).select(*columns)
+        begun = store.read_buckets(name, buckets).where(F.col("block_number") > upto).select(*columns)
+        store.replace_buckets(name, right.unionByName(begun), buckets)
+        if name == "address_tx" and store.exists(LOOKUP):
+            build_hash_lookup(store)
+    found = reports[0].union(reports[1]).union(reports[2])
+    return found.groupBy("table_name", "block_number", "problem").agg(F.count(F.lit(1)).alias("row_count"))

@@ -130,6 +130,12 @@ class ServingStore:
         """Add rows to a table; existing files are untouched."""
         self._writer(name, df).mode("append").partitionBy(BUCKET).parquet(self.path(name))
 
+    def fill_buckets(self, name: str, df: DataFrame) -> None:
+        """Write rows that do not come from the table itself. They take the place of all
+        that their buckets held, so writing them again changes nothing."""
+        (self._writer(name, df).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(self.path(name)))
+
     def replace_buckets(self, name: str, df: DataFrame, buckets: list[int]) -> None:
         """Rewrite the given buckets, which hold all rows of ``df``, with these rows.
 

@@ -170,3 +170,32 @@ def test_reports_of_a_whole_dump_include_block_0(spark, tmp_path):
     assert sorted(r.block_number for r in jobs.address_ledger_job(spark, str(tmp_path)).collect()) == [0, 0, 1, 1]
     found = {r.address_hex: tuple(r[1:]) for r in jobs.address_report_job(spark, str(tmp_path)).collect()}
     assert set(found) == {a20(1).hex(), a20(3).hex()} and found[a20(1).hex()][0] == 1
+
+
+@pytest.mark.parametrize("writes", [0, 1, 2, None])
+def test_damaged_rows_are_reported_and_repaired(spark, monkeypatch, old_dump, writes):
+    """Rows lost, added, changed (one to null) and repeated, also in another bucket."""
+    whole = fresh(spark, *old_dump)
+    store = fresh(spark)
+    blocks, tx, ledger = (whole.read(name) for name in TABLES)
+    is_hash = {n: F.col("transaction_hash") == F.lit(h32(n)) for n in range(1, 8)}
+    store.append("blocks", blocks.where("block_number != 2").withColumn(
+        "author", F.when(F.col("block_number") != 3, F.col("author"))))
+    store.append("tx", tx.where(~is_hash[3]).unionByName(tx.where(is_hash[1]).withColumn("block_number", F.lit(8).cast("bigint")))
+                 .unionByName(tx.where(is_hash[2]).withColumn("transaction_hash", F.lit(h32(77)))))
+    store.append("address_tx", ledger.where("block_number != 8").unionByName(ledger.where("block_number = 1")))
+    load.write_checkpoint(store, 8)
+    untouched = {f for f in store.read("tx").where("block_number = 5").inputFiles() if "block_bucket=2" in f}
+    if writes is not None:
+        with monkeypatch.context() as patch:
+            stop_at_write(patch, store, writes)
+            with pytest.raises(Stopped):
+                repair.repair_serving_tables(store, *old_dump)
+    found = {tuple(r) for r in repair.repair_serving_tables(store, *old_dump).collect()}
+    faults = [{("blocks", 2, "missing", 1), ("blocks", 3, "changed", 1)},
+              {("tx", 3, "missing", 1), ("tx", 1, "changed", 1), ("tx", 1, "repeated", 1), ("tx", 2, "surplus", 1)},
+              {("address_tx", 8, "missing", 4), ("address_tx", 1, "repeated", 2)}]
+    assert found == set().union(*faults[writes or 0:])
+    assert contents(store) == contents(whole) and store.read("blocks").where("author is null").isEmpty()
+    assert untouched and untouched <= set(store.read("tx").inputFiles())
+    assert repair.repair_serving_tables(store, *old_dump).isEmpty()
