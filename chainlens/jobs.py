@@ -21,7 +21,7 @@ from chainlens.operators import audit, pages
 from chainlens.operators.conform import conform_blocks, conform_transactions
 from chainlens.operators.ledger import address_ledger, enrich_transactions
 from chainlens.operators.serving import ServingViews, serving_views
-from chainlens.plans import accounts, block_checks, fees, gas, lists, load, lookups, network, reports, search
+from chainlens.plans import accounts, block_checks, fees, gas, gas_forecast, lists, load, lookups, network, reports, search
 from chainlens.sources import dumps
 from chainlens.sources.scratch import stored
 from chainlens.sources.store import ServingStore, new_store_root
@@ -405,6 +405,15 @@ def approx_top_recipients_job(spark, dump_dir):
     return approx_top_recipients(served(spark, dump_dir).address_tx)
 
 
+def hourly_gas_prices(spark, dump_dir):
+    """The gas series of the whole dump by hour, stored."""
+    return stored(gas.gas_series(served(spark, dump_dir).tx, None, None, gas_forecast.HOUR), "hourly-gas")
+
+
+def gas_price_forecast_job(spark, dump_dir):
+    return gas_forecast.gas_price_forecast(hourly_gas_prices(spark, dump_dir))
+
+
 # -- accounts and whole-chain checks -----------------------------------------------------
 def trace_funds_job(spark, dump_dir):
     """Where ether of the busiest sender can have gone."""
