@@ -64,7 +64,7 @@ def text_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     scores = lm_score.text_scores(_table(spark, data_dir, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
-                         "base_score", "score")
+                         "base_score", "score", "bits_per_byte")
 
 
 #: Verdicts by host and path prefix.

@@ -30,6 +30,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -247,7 +248,8 @@ def vocabulary(docs: DataFrame, training: Column, classes: Classes) -> DataFrame
 
 
 def text_scores(docs: DataFrame, training: Column) -> DataFrame:
-    """doc_id, n_tokens, n_known, train_tokens, base_score and score of every document.
+    """doc_id, n_tokens, n_known, train_tokens, base_score, score and bits_per_byte of
+    every document; the last is the score by length, NULL for texts without a byte.
     ``training``: a condition on doc_id; only documents that meet it are learned from.
     Both scores are log10 probabilities; base_score is that of smoothed word frequencies
     alone."""
@@ -314,22 +316,25 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
                         for v in (known[at], base[at], by_word[at, kinds[owned]])]
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.nulls(len(ids), pa.binary()), pa.array(kinds, pa.int32()), pa.array(sizes),
-                     pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2] + share[kinds])], columns)
+                     pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2] + share[kinds]),
+                     pc.binary_length(batch.column(1).slice(first, last - first)).cast(pa.int64())], columns)
                 none = pa.nulls(len(rare), pa.float64())
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(owner[rare])), pa.array([flat[i] for i in rare.tolist()], pa.binary()),
-                     pa.array(kinds[owner[rare]], pa.int32()), none.cast(pa.int64()), none.cast(pa.int64()), none, none],
+                     pa.array(kinds[owner[rare]], pa.int32()), none.cast(pa.int64()), none.cast(pa.int64()), none, none,
+                     none.cast(pa.int64())],
                     columns)
 
-    columns = ["doc_id", "word", "kind", "n_tokens", "known", "base", "score"]
+    columns = ["doc_id", "word", "kind", "n_tokens", "known", "base", "score", "n_bytes"]
     rows = stored(docs.mapInArrow(looked_up, "doc_id bigint, word binary, kind int, n_tokens bigint, known bigint, "
-                                             "base double, score double")
+                                             "base double, score double, n_bytes bigint")
                   .withColumn("key", F.when(F.col("word").isNotNull(), F.xxhash64("word"))).drop("word"), "looked-up")
     rare = (rows.where("key is not null").select("doc_id", "kind", "key").join(scored, "key")
             .select("doc_id", F.lit(None).cast("bigint").alias("n_tokens"), "known", "base",
-                    F.get("scores", F.col("kind")).alias("score")))
+                    F.get("scores", F.col("kind")).alias("score"), F.lit(None).cast("bigint").alias("n_bytes")))
     sums = (rows.where("key is null").select(rare.columns).union(rare).groupBy("doc_id")
             .agg(F.sum("n_tokens").alias("n_tokens"), F.sum("known").alias("n_known"),
-                 F.sum("base").alias("base_score"), F.sum("score").alias("score")))
+                 F.sum("base").alias("base_score"), F.sum("score").alias("score"), F.sum("n_bytes").alias("n_bytes")))
     return sums.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
-                       "base_score", "score")
+                       "base_score", "score",
+                       F.when(F.col("n_bytes") > 0, -F.col("score") * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"))

@@ -217,6 +217,8 @@ def test_scores_are_probabilities_and_base_is_exact(spark, docs, nothing):
                    for _ in range(words.count(w))) if len(words) < 1000 else found[k].base_score
         assert found[k].n_tokens == len(words) and found[k].score < 0
         assert found[k].n_known == sum(w in known for w in words)
+        size = len((dict(ROWS)[k] or "").encode())
+        assert found[k].bits_per_byte == (pytest.approx(-found[k].score / np.log10(2) / size) if size else None)
         assert abs(found[k].base_score - base) < 1e-6 * abs(base)
     untrained = by_id(lm_score.text_scores(docs, F.lit(False)))
     assert len(untrained) == len(ROWS)
