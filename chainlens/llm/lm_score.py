@@ -1,24 +1,22 @@
-"""Log probabilities of texts under a word model learned from the corpus itself.
-
-Texts come in a few classes, such as languages, which a classifier tells apart by
-their commonest words. A text pays for its class by how common it is. Given its class, a word's probability has two parts. Words seen
-in the class have their discounted frequency. What the discount frees goes to words
-new to it, most of it to spelling: a context-mixing model that predicts a word bit by
-bit. Several predictors, each with counts under hashes of a longer piece of the word so
-far, give log odds; weights chosen by the place in the word combine them, learned
-online; a last table corrects the mixed prediction by how often it held. The spelling
-model counts every distinct word once and learns to predict each without that word's
-own counts, so that it is fit for words never seen.
-
-All counts cover the whole training part. Only the classifier and the few mixing
-weights are fitted on samples of bounded size. The vocabulary, which grows with the
-corpus, is scored once for each distinct word, in parallel. Documents look up frequent
-words, at most HEAD of them, in a broadcast table and the rest by a join, so a word
-that fills a third of the corpus is never shuffled. Hashed counts have a fixed size.
+"""Log probabilities of texts under a context-mixing model learned from the corpus itself.
+
+A text is predicted bit by bit. The CODED commonest words and the end of a text have
+binary codes; their bits are predicted by counts under hashes of the words before, and by
+what the same text said earlier, mixed by weights that are learned online. A word without
+a code of its own costs the code of its first two bytes and then its share of the words
+that start so: its discounted frequency, and for what the discount frees its spelling,
+which a second model mixes in the same way from the letters before. All probabilities of texts add up to
+1 at most.
+
+Everything is learned from all training texts. The vocabulary is an exact table that
+grows with the corpus. The tables of hashed counts grow with the number of words too, up
+to ``slot_bits``, as each task holds them; from then on rare contexts share their counts.
+The number of learning tasks depends on the corpus alone, not on the cluster. The HEAD
+commonest words are broadcast, so only rare ones are shuffled, once for each text.
 
 Null and empty texts consist of their end alone. With no training documents all
-probability comes from an untrained spelling model. Repeated rows are scored one by
-one if their ids differ. Only ``doc_id`` and ``text`` are read.
+probability comes from an untrained spelling model. Every row has a result of its own,
+repeated rows and rows without an id included. Only ``doc_id`` and ``text`` are read.
 """
 
 from __future__ import annotations
@@ -26,313 +24,186 @@ from __future__ import annotations
 import itertools
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainlens.llm.words import blank_separated, mix, text_slices
+from chainlens.llm.bit_mixing import Bits, Mixer, train
+from chainlens.llm.word_code import (LETTER_ORDERS, LETTER_PLACES, WORD_ORDERS, WORD_PLACES, Leaves, WordCode,
+                                     letter_bits, text_bits)
+from chainlens.llm.words import blank_separated, text_slices
 from chainlens.sources.scratch import stored
 
-#: Frequent words that are broadcast; longer ones than HEAD_BYTES never are.
-HEAD, HEAD_BYTES = 1 << 18, 48
+#: Words that have a code; words that are broadcast, none longer than HEAD_BYTES.
+CODED, HEAD, HEAD_BYTES = 1 << 13, 1 << 17, 256
 #: Distinct words that a task counts before it hands them on.
 COUNTED_AT_ONCE = 400_000
-#: Bytes of the word so far that each predictor sees; the last sees all of it.
-ORDERS = (1, 2, 3, 5, None)
-SLOTS = 1 << 18
-PLACES, LEVELS = 4, 33
-#: Training documents and words that the classifier and the mixing weights are fit on.
-CLASSES, CLASS_SAMPLE, CLASS_WORDS = 6, 2000, 400
-MIXING_SAMPLE = 40_000
-#: Of the probability of words new to a class, the part for words known elsewhere.
-ELSEWHERE = 0.1
-_START = 0x0A
-
-
-class Classes:
-    """Classes of texts, found by hard expectation maximisation over word counts."""
-
-    def __init__(self, texts: list[list[bytes]]):
-        common = [w for w, _ in Counter(itertools.chain.from_iterable(texts)).most_common(CLASS_WORDS)]
-        self.row = dict(zip(common, range(1, len(common) + 1)))
-        self.odds = np.zeros((len(common) + 1, CLASSES))
-        counts = np.array([np.bincount(self._rows(t), minlength=len(common) + 1) for t in texts], float)
-        if not len(counts):
-            return
-        counts[:, 0] = 0
-        shares = counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-9)
-        centres = [int(counts.sum(axis=1).argmax())]
-        while len(centres) < CLASSES:
-            likeness = (shares @ shares[centres].T).max(axis=1)
-            centres.append(int(np.where(counts.sum(axis=1) > 20, likeness, 2).argmin()))
-        mine = (shares @ shares[centres].T).argmax(axis=1)
-        for _ in range(15):
-            sums = np.stack([counts[mine == k].sum(axis=0) for k in range(CLASSES)], axis=1) + 0.5
-            self.odds = np.log(sums / sums.sum(axis=0))
-            self.odds[0] = 0
-            mine = (counts @ self.odds).argmax(axis=1)
-
-    def _rows(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.row.get, words, itertools.repeat(0)), np.int64, len(words))
-
-    def of(self, texts: list[list[bytes]]) -> np.ndarray:
-        flat = self._rows(list(itertools.chain.from_iterable(texts)))
-        owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-        common = np.flatnonzero(flat)
-        counts = np.stack([np.bincount(owner[common], o[flat[common]], minlength=len(texts)) for o in self.odds.T])
-        return counts.argmax(axis=0)
-
-
-@dataclass
-class Speller:
-    counts: np.ndarray   # (orders, 2 * SLOTS): words whose bit was 0 or 1 in a context
-    odds: np.ndarray     # (orders, SLOTS): the log odds of these counts
-    weights: np.ndarray  # (orders + 1, PLACES, 8)
-    held: np.ndarray     # (PLACES * 8, LEVELS, 2): bits that followed a mixed prediction
-
-
-def _bits(words: list[bytes]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-    """For the letters of each word and its end, eight bits each: slots by order, the
-    bits, and for each letter its place in the word and the word's number."""
-    data = np.frombuffer(b" ".join([*words, b""]), np.uint8)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    owner = np.repeat(np.arange(len(words)), sizes)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    contexts, seen, depth = [], np.zeros(len(data), np.uint64), 0
-    for order in ORDERS[:-1]:
-        for depth in range(depth + 1, order + 1):
-            before = np.full(len(data), _START, np.uint64)
-            before[depth:] = data[:-depth]
-            before[place < depth] = _START
-            seen = mix(seen * np.uint64(31) + before)
-        contexts.append(seen)
-    contexts.append(_prefix_hashes(data, np.arange(len(data)) - place))
-    shift = np.arange(8)
-    node = ((1 << shift) | (data[:, None].astype(np.int64) >> (8 - shift))).astype(np.uint64)
-    node *= np.uint64(0x9E3779B97F4A7C15)
-    slots = [((c[:, None] + node) >> np.uint64(46)).astype(np.int64) for c in contexts]
-    return slots, (data[:, None] >> (7 - shift)) & 1, np.minimum(place, PLACES - 1), owner
-
-
-def _prefix_hashes(data: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """A hash of data[first[i]:i] for each i."""
-    base = 0xD1342543DE82EF95
-    up = np.multiply.accumulate(np.full(len(data) + 1, base, np.uint64))
-    down = np.multiply.accumulate(np.full(len(data) + 1, pow(base, -1, 1 << 64), np.uint64))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(data + np.uint64(1)) * up[:-1])))
-    return mix((sums[:-1] - sums[first]) * down[first] + np.uint64(7))
-
-
-def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    return np.log((ones + np.float32(0.1)) / (zeros + np.float32(0.1)))
-
-
-def _mixed(speller: Speller, inputs: list[np.ndarray], place: np.ndarray) -> np.ndarray:
-    total = speller.weights[-1][place]
-    for weights, odds in zip(speller.weights, inputs):
-        total += weights[place] * odds
-    return np.clip(total, -12, 12)
-
+#: Running words, and distinct words to spell, that one task learns from.
+WORDS_A_TASK, SPELLED_A_TASK = 4_000_000, 500_000
 
-def _level(odds: np.ndarray) -> np.ndarray:
-    return np.rint((np.clip(odds, -8, 8) + 8) * (LEVELS - 1) / 16).astype(np.int64)
 
-
-def spelling(speller: Speller, words: list[bytes]) -> np.ndarray:
-    """log10 of each word's probability, letters and end."""
-    slots, bits, place, owner = _bits(words)
-    odds = _mixed(speller, [o[s] for o, s in zip(speller.odds, slots)], place)
-    p = 1 / (1 + np.exp(-odds))
-    held = speller.held.reshape(PLACES, 8, LEVELS, 2)[place[:, None], np.arange(8), _level(odds)]
-    p = (p + (held[..., 1] + 20 * p) / (held.sum(axis=-1) + 20)) / 2
-    return np.bincount(owner, np.log10(np.abs(1 - bits - p)).sum(axis=1), minlength=len(words))
-
-
-def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
+    """Parts of batches whose last column is a text, with the words and end of each."""
     for batch in batches:
-        for first, last in text_slices(batch.column(0), 16 << 10):
+        for first, last in text_slices(batch.column(batch.num_columns - 1)):
             part = batch.slice(first, last - first)
-            yield part, part.column(0).to_pylist()
+            texts = blank_separated(part.column(part.num_columns - 1), lower=True)
+            for text in texts:
+                text.append(b"")
+            yield part, texts
 
 
-def train_speller(words: DataFrame) -> Speller:
-    """Learn from a table of distinct words (one binary column). Each task sums up its
-    part of the words; only these sums, of fixed size, meet."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(ORDERS), 2 * SLOTS))
-        for _, part in _word_batches(batches):
-            slots, bits, _, _ = _bits(part)
-            for k, own in enumerate(slots):
-                np.add.at(counts[k], (2 * own + bits).reshape(-1), 1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(ORDERS)), pa.int32()), pa.array(
-            [c.astype(np.float32).tobytes() for c in counts], pa.binary())], ["part", "data"])
-
-    def add(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, total = None, np.zeros(2 * SLOTS)
-        for batch in group:
-            part = batch.column(0)[0].as_py()
-            for row in batch.column(1):
-                total += np.frombuffer(row.as_buffer(), np.float32)
-        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array(
-            [total.astype(np.float32).tobytes()], pa.binary())], ["part", "data"])
+def vocabulary(docs: DataFrame, training: Column) -> DataFrame:
+    """word (binary, lower case; empty for the end of a text) of all documents and n, its
+    occurrences in those where ``training`` holds."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[pa.RecordBatch]:
+            others = [w for w in unlearned if w not in learned]
+            words = [*learned, *others]
+            n = np.array([*learned.values(), *[0] * len(others)], np.int64)
+            for first in range(0, len(words), 50_000):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(words[first:first + 50_000], pa.binary()), pa.array(n[first:first + 50_000])], ["word", "n"])
+            learned.clear()
+            unlearned.clear()
+
+        learned, unlearned = Counter(), set()
+        for part, texts in _texts(batches):
+            for text, learn in zip(texts, part.column(0).to_pylist()):
+                (learned if learn else unlearned).update(text)
+            if len(learned) + len(unlearned) > COUNTED_AT_ONCE:
+                yield from rows()
+        yield from rows()
 
-    counts = np.zeros((len(ORDERS), 2 * SLOTS), np.float32)
-    kind = "part int, data binary"
-    for row in words.mapInArrow(count, kind).groupBy("part").applyInArrow(add, kind).collect():
-        counts[row["part"]] = np.frombuffer(row["data"], np.float32)
-    speller = Speller(counts, _log_odds(counts[:, ::2], counts[:, 1::2]),
-                      np.full((len(ORDERS) + 1, PLACES, 8), 0.25, np.float32),
-                      np.zeros((PLACES * 8, LEVELS, 2), np.float32))
-    sample = words.orderBy(F.xxhash64("word"), "word").limit(MIXING_SAMPLE).toArrow()
-    for batch in sample.to_batches():
-        for _, part in _word_batches(iter([batch])):
-            _learn_mixing(speller, part)
-    return speller
+    return (docs.select(training.alias("training"), "text").mapInArrow(counted, "word binary, n bigint")
+            .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def _learn_mixing(speller: Speller, words: list[bytes], rate: float = 0.1) -> None:
-    """One online step, each word predicted from the counts of all others."""
-    slots, bits, place, _ = _bits(words)
-    inputs = []
-    for counts, own in zip(speller.counts, slots):
-        n = [counts[2 * own + b] - (bits == b) for b in (0, 1)]
-        inputs.append(_log_odds(*(np.maximum(x, 0) for x in n)))
-    odds = _mixed(speller, inputs, place)
-    gate = place[:, None] * 8 + np.arange(8)
-    np.add.at(speller.held, (gate, _level(odds), bits), 1)
-    error = bits - 1 / (1 + np.exp(-odds))
-    seen = np.bincount(place, minlength=PLACES)[:, None] + 1
-    for weights, x in zip(speller.weights, [*inputs, np.float32(1)]):
-        weights += (rate * np.bincount(gate.reshape(-1), (error * x).reshape(-1), minlength=PLACES * 8)
-                    .reshape(PLACES, 8) / seen).astype(np.float32)
+def _slot_bits(contexts: int, most: int) -> int:
+    return min(max(contexts.bit_length(), 12), most)
 
 
-def vocabulary(docs: DataFrame, training: Column, classes: Classes) -> DataFrame:
-    """word (binary, lower case; empty for the end of a text), its occurrences in all
-    documents (n_all) and in each class of those where ``training`` holds (n_0, ...)."""
-    shared = docs.sparkSession.sparkContext.broadcast(classes)
+def spelling_model(words: DataFrame, distinct: int, slot_bits: int) -> Mixer:
+    """Learn to spell from a table of ``distinct`` different words."""
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[Bits]:
+        for batch in batches:
+            for block, _ in letter_bits(batch.column(0).to_pylist()):
+                yield block
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> Iterator[pa.RecordBatch]:
-            for kind, counter in enumerate(counters):
-                words = list(counter)
-                for first in range(0, len(words), 50_000):
-                    part = words[first:first + 50_000]
-                    n = np.fromiter(map(counter.__getitem__, part), np.int64, len(part))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(part, pa.binary()), pa.array(np.full(len(part), kind), pa.int32()), pa.array(n)],
-                        ["word", "kind", "n"])
-                counter.clear()
+    size = _slot_bits(4 * distinct, slot_bits - 1)
+    return train(words.select("word").coalesce(distinct // SPELLED_A_TASK + 1), bits,
+                 lambda: Mixer(len(LETTER_ORDERS), 0, LETTER_PLACES, size))
 
-        counters = [Counter() for _ in range(CLASSES + 1)]  # the last: not for training
-        for batch in batches:
-            for first, last in text_slices(batch.column(0)):
-                part = batch.slice(first, last - first)
-                texts = blank_separated(part.column(0), lower=True)
-                kinds = np.where(np.array(part.column(1).to_pylist(), dtype=bool), shared.value.of(texts), CLASSES)
-                for words, kind in zip(texts, kinds.tolist()):
-                    counters[kind].update(words)
-                    counters[kind][b""] += 1
-                if sum(map(len, counters)) > COUNTED_AT_ONCE:
-                    yield from rows()
-        yield from rows()
 
-    return (docs.select("text", training.alias("training")).mapInArrow(counted, "word binary, kind int, n bigint")
-            .groupBy("word").agg(F.sum("n").alias("n_all"), *(
-                F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).alias(f"n_{k}")
-                for k in range(CLASSES))))
+def spelling(model: Mixer, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """log10 of the probabilities of each word's first two bytes, and of what follows."""
+    total = np.zeros(2 * len(words))
+    for bits, owner in letter_bits(words):
+        total += np.bincount(2 * owner + (bits.place >= 16), model.log10(bits), minlength=len(total))
+    return total[::2], total[1::2]
 
 
-def text_scores(docs: DataFrame, training: Column) -> DataFrame:
+def text_scores(docs: DataFrame, training: Column, slot_bits: int = 20) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score, score and bits_per_byte of
     every document; the last is the score by length, NULL for texts without a byte.
     ``training``: a condition on doc_id; only documents that meet it are learned from.
     Both scores are log10 probabilities; base_score is that of smoothed word frequencies
-    alone."""
+    alone. A predictor has at most 2^``slot_bits`` counts, of 8 bytes."""
     docs = docs.select("doc_id", "text")
-    spark = docs.sparkSession
-    sample = docs.where(training).orderBy(F.xxhash64("doc_id"), "doc_id").limit(CLASS_SAMPLE).select("text").toArrow()
-    classes = Classes([t for c in sample["text"].chunks for t in blank_separated(c, lower=True)])
-    by_class = [F.col(f"n_{k}") for k in range(CLASSES)]
-    n_train = sum(by_class[1:], by_class[0])
-    words = stored(vocabulary(docs, training, classes).withColumn("n_train", n_train), "vocabulary")
-    totals = words.where("n_train > 0").agg(
-        F.count_if(F.col("n_train") == 1), F.count_if(F.col("n_train") == 2), F.count(F.lit(1)),
-        F.coalesce(F.sum("n_train"), F.lit(0)), *(F.coalesce(F.sum(n), F.lit(0)) for n in by_class),
-        *(F.count_if(n > 0) for n in by_class)).first()
-    once, twice, distinct, total = totals[:4]
-    # A class is part of what is predicted, and costs its share of the training texts.
-    ends = words.where(F.octet_length("word") == 0).select(*by_class).first() or [0] * CLASSES
-    share = np.log10((np.array(ends) + 1) / (sum(ends) + CLASSES))
-    discount = once / (once + 2 * twice) if once and twice else 0.5
-    speller = spark.sparkContext.broadcast(train_speller(
-        words.where("n_train > 0").select("word").coalesce(max(1, spark.sparkContext.defaultParallelism))))
+    context = docs.sparkSession.sparkContext
+    words = stored(vocabulary(docs, training), "vocabulary")
+    once, twice, distinct, total = words.where("n > 0").agg(
+        F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2), F.count(F.lit(1)),
+        F.coalesce(F.sum("n"), F.lit(0))).first()
+    by_frequency = [F.desc("n"), F.col("word")]
+    short = F.octet_length("word") <= HEAD_BYTES
+    coded = words.where(short & (F.col("n") > 0)).orderBy(*by_frequency).limit(CODED).toArrow()
+    least = coded.slice(max(len(coded) - 1, 0)).to_pylist() or [{"word": b"", "n": total + 1}]
+    after = (F.col("n") < least[0]["n"]) | (F.col("n") == least[0]["n"]) & (F.col("word") > F.lit(least[0]["word"]))
+    begin = F.substring(F.concat("word", F.lit(b" ")), 1, 2)
+    # At most one row for every two bytes.
+    starts = (words.where((F.col("n") > 0) & (~short | after)).groupBy(begin.alias("start"))
+              .agg(F.sum("n").alias("size"), F.count(F.lit(1)).alias("kinds")).orderBy("start").toArrow())
+    code = context.broadcast((WordCode.of([1, *coded["n"].to_pylist(), *starts["size"].to_pylist()]),
+                              Leaves(coded["word"].to_pylist(), starts["start"].to_pylist())))
+
+    def learned_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[Bits]:
+        tree, leaves = code.value
+        for _, texts in _texts(batches):
+            for bits, _ in text_bits(tree, leaves.of(texts), np.array([len(t) for t in texts])):
+                yield bits
+
+    size = _slot_bits(total, slot_bits)
+    model = context.broadcast(train(docs.where(training).select("text").coalesce(total // WORDS_A_TASK + 1),
+                                    learned_bits, lambda: Mixer(WORD_ORDERS, 1, WORD_PLACES, size)))
+    speller = context.broadcast(spelling_model(words.where("n > 0"), distinct, slot_bits))
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, names in _word_batches(batches):
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(spelling(speller.value, names))],
-                                             [*part.schema.names, "spelled"])
+        for batch in batches:
+            begun, rest = spelling(speller.value, batch.column(0).to_pylist())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(begun), pa.array(rest)], ["word", "n", "begun", "rest"])
 
-    # For rare spellings 10^x is 0; the sum is then taken in logarithms.
-    anew = (F.when(F.col("n_train") > 0, F.log10(ELSEWHERE * F.col("n_train") / max(total, 1)
-                                                 + (1 - ELSEWHERE) * F.pow(F.lit(10.0), "spelled")))
-            .otherwise(float(np.log10(1 - ELSEWHERE)) + F.col("spelled")))
-    scores = []
-    for n, size, kinds in zip(by_class, totals[4:4 + CLASSES], totals[4 + CLASSES:]):
-        free = discount * kinds / size if size else 1.0
-        scores.append(F.when(n > 0, F.log10((n - discount) / max(size, 1) + free * F.pow(F.lit(10.0), anew)))
-                      .otherwise(float(np.log10(free)) + anew))
-    scored = stored(words.mapInArrow(spelled, words.withColumn("spelled", F.lit(0.0)).schema).select(
-        "word", "n_all", F.xxhash64("word").alias("key"), (F.col("n_train") > 0).cast("bigint").alias("known"),
-        F.log10((F.col("n_train") + 0.1) / (total + 0.1 * (distinct + 1))).alias("base"),
-        F.array(scores).alias("scores")), "scored-words")
-    head = (scored.where(F.octet_length("word") <= HEAD_BYTES).orderBy(F.desc("n_all"), "word").limit(HEAD)
-            .select("word", "known", "base", "scores").toArrow().combine_chunks())
-    by_word = np.array(head["scores"].combine_chunks().flatten()).reshape(-1, CLASSES) if len(head) else np.zeros((0, CLASSES))
-    table = spark.sparkContext.broadcast((head["word"].to_pylist(), head["known"].to_numpy(),
-                                          head["base"].to_numpy(), by_word, classes))
+    # For rare spellings 10^x is 0; words never seen are therefore summed in logarithms.
+    discount = once / (once + 2 * twice) if once and twice else 0.5
+    free = discount * F.col("kinds") / F.col("size")
+    scored = stored(
+        words.mapInArrow(spelled, "word binary, n bigint, begun double, rest double").withColumn("start", begin)
+        .join(F.broadcast(docs.sparkSession.createDataFrame(starts)), "start", "left").select(
+            "word", "n", F.xxhash64("word").alias("key"), (F.col("n") > 0).cast("bigint").alias("known"),
+            F.log10((F.col("n") + 0.1) / (total + 0.1 * (distinct + 1))).alias("base"),
+            F.when(F.col("size").isNull(), F.col("begun") + F.col("rest"))
+            .when(F.col("n") > 0, F.log10((F.col("n") - discount) / F.col("size") + free * F.pow(F.lit(10.0), "rest")))
+            .otherwise(F.log10(free) + F.col("rest")).alias("score")), "scored-words")
+    head = scored.where(short).orderBy(*by_frequency).limit(HEAD).select("word", "known", "base", "score").toArrow()
+    # The coded words come first here as well, and cost nothing beyond their code.
+    own = np.where(np.arange(len(head)) < len(coded), 0, head["score"].to_numpy())
+    table = context.broadcast((head["word"].to_pylist(), head["known"].to_numpy(), head["base"].to_numpy(), own))
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, known, base, by_word, classes = table.value
+        (tree, leaves), (names, known, base, own) = code.value, table.value
         row = dict(zip(names, range(len(names))))
-        for batch in batches:
-            for first, last in text_slices(batch.column(1)):
-                ids = batch.column(0).slice(first, last - first)
-                texts = blank_separated(batch.column(1).slice(first, last - first), lower=True)
-                kinds = classes.of(texts)
-                for text in texts:
-                    text.append(b"")
-                flat = list(itertools.chain.from_iterable(texts))
-                sizes = np.array([len(t) for t in texts])
-                owner = np.repeat(np.arange(len(texts)), sizes)
-                at = np.fromiter(map(row.get, flat, itertools.repeat(-1)), np.int64, len(flat))
-                rare, found = np.flatnonzero(at < 0), at >= 0
-                at, owned = at[found], owner[found]
-                sums = [np.bincount(owned, v, minlength=len(texts))
-                        for v in (known[at], base[at], by_word[at, kinds[owned]])]
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.nulls(len(ids), pa.binary()), pa.array(kinds, pa.int32()), pa.array(sizes),
-                     pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2] + share[kinds]),
-                     pc.binary_length(batch.column(1).slice(first, last - first)).cast(pa.int64())], columns)
+        number = TaskContext.get().partitionId() << 40
+        for part, texts in _texts(batches):
+            sizes = np.array([len(t) for t in texts])
+            owner = np.repeat(np.arange(len(texts)), sizes)
+            at = np.fromiter(map(row.get, itertools.chain.from_iterable(texts), itertools.repeat(-1)), np.int64, len(owner))
+            score = np.zeros(len(texts))
+            for bits, text in text_bits(tree, leaves.of(texts), sizes):
+                score += np.bincount(text, model.value.log10(bits), minlength=len(texts))
+            found = at >= 0
+            sums = [np.bincount(owner[found], v[at[found]], minlength=len(texts)) for v in (known, base, own)]
+            rows = np.arange(number, number + len(texts))
+            number += len(texts)
+            n_bytes = pc.binary_length(part.column(1)).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows), part.column(0), pa.nulls(len(rows), pa.binary()), pa.array(sizes),
+                 pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(score + sums[2]), n_bytes], columns)
+            opening = np.cumsum(sizes) - sizes
+            rare = Counter((t, texts[t][i]) for t, i in zip(
+                owner[~found].tolist(), (np.flatnonzero(~found) - opening[owner[~found]]).tolist()))
+            if rare:
                 none = pa.nulls(len(rare), pa.float64())
+                text = np.array([t for t, _ in rare])
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(owner[rare])), pa.array([flat[i] for i in rare.tolist()], pa.binary()),
-                     pa.array(kinds[owner[rare]], pa.int32()), none.cast(pa.int64()), none.cast(pa.int64()), none, none,
-                     none.cast(pa.int64())],
+                    [pa.array(rows[text]), part.column(0).take(pa.array(text)), pa.array([w for _, w in rare], pa.binary()),
+                     pa.array(list(rare.values()), pa.int64()), none.cast(pa.int64()), none, none, none.cast(pa.int64())],
                     columns)
 
-    columns = ["doc_id", "word", "kind", "n_tokens", "known", "base", "score", "n_bytes"]
-    rows = stored(docs.mapInArrow(looked_up, "doc_id bigint, word binary, kind int, n_tokens bigint, known bigint, "
+    columns = ["row", "doc_id", "word", "n_tokens", "known", "base", "score", "n_bytes"]
+    rows = stored(docs.mapInArrow(looked_up, "row bigint, doc_id bigint, word binary, n_tokens bigint, known bigint, "
                                              "base double, score double, n_bytes bigint")
                   .withColumn("key", F.when(F.col("word").isNotNull(), F.xxhash64("word"))).drop("word"), "looked-up")
-    rare = (rows.where("key is not null").select("doc_id", "kind", "key").join(scored, "key")
-            .select("doc_id", F.lit(None).cast("bigint").alias("n_tokens"), "known", "base",
-                    F.get("scores", F.col("kind")).alias("score"), F.lit(None).cast("bigint").alias("n_bytes")))
-    sums = (rows.where("key is null").select(rare.columns).union(rare).groupBy("doc_id")
+    times = F.col("times")
+    rare = (rows.where("key is not null").select("row", "doc_id", "key", F.col("n_tokens").alias("times"))
+            .join(scored, "key").select(
+                "row", "doc_id", F.lit(None).cast("bigint").alias("n_tokens"), (times * F.col("known")).alias("known"),
+                (times * F.col("base")).alias("base"), (times * F.col("score")).alias("score"),
+                F.lit(None).cast("bigint").alias("n_bytes")))
+    sums = (rows.where("key is null").select(rare.columns).union(rare).groupBy("row", "doc_id")
             .agg(F.sum("n_tokens").alias("n_tokens"), F.sum("known").alias("n_known"),
                  F.sum("base").alias("base_score"), F.sum("score").alias("score"), F.sum("n_bytes").alias("n_bytes")))
     return sums.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),

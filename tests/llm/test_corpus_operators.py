@@ -222,7 +222,6 @@ def test_scores_are_probabilities_and_base_is_exact(spark, docs, nothing):
         assert abs(found[k].base_score - base) < 1e-6 * abs(base)
     untrained = by_id(lm_score.text_scores(docs, F.lit(False)))
     assert len(untrained) == len(ROWS)
-    assert 10 ** untrained[6].score * lm_score.CLASSES <= 1  # the same text in every class adds up to 1 at most
     assert lm_score.text_scores(nothing, F.lit(True)).count() == 0
 
 
