@@ -39,7 +39,7 @@ from chainlens.llm.words import blank_separated, text_slices
 from chainlens.sources.scratch import stored
 
 #: Words that have a code; words that are broadcast, none longer than HEAD_BYTES.
-CODED, HEAD, HEAD_BYTES = 1 << 13, 1 << 17, 256
+CODED, HEAD, HEAD_BYTES = 1 << 13, 1 << 18, 256
 #: Distinct words that a task counts before it hands them on.
 COUNTED_AT_ONCE = 400_000
 #: Running words, and distinct words to spell, that one task learns from.

@@ -2,8 +2,9 @@
 
 A text is a row of words and an end. Each frequent word has a binary code, short if the
 word is common; further codes stand for the first two bytes of all other words. A bit of
-a code is predicted from the bits before it, alone or with the last word or the last two,
-and from what the same text said there before. The rest of other words is spelled: eight
+a code is predicted from the bits before it with the last word or the last two, and from
+what the same text said there before. How common words are is in the code itself: without
+a context, its bits are about as often 0 as 1. The rest of other words is spelled: eight
 bits a letter, predicted from the letters before it.
 """
 
@@ -19,9 +20,9 @@ import numpy as np
 from chainlens.llm.bit_mixing import Bits
 from chainlens.llm.words import mix
 
-WORD_ORDERS, WORD_PLACES = 3, 4
+WORD_ORDERS, WORD_PLACES = 2, 4
 #: Words predicted at once. A text's own earlier words are remembered for so many.
-PIECE = 1 << 13
+PIECE = 1 << 12
 
 #: Letters of the word so far that each predictor sees; the last sees all of it.
 LETTER_ORDERS = (1, 2, 3, 5, None)
@@ -30,6 +31,8 @@ LONGEST = 1 << 12
 _LETTERS = 1 << 14  # in one block
 _START = 0x0A
 _NODE = np.uint64(0x9E3779B97F4A7C15)
+#: Logarithms of counts within a piece, where no bit is at a node more than once a word.
+_LOGS = np.log(np.arange(2 * PIECE + 1, dtype=np.float32) + np.float32(0.4))
 
 
 @dataclass
@@ -39,6 +42,7 @@ class WordCode:
     first: np.ndarray
     nodes: np.ndarray
     bits: np.ndarray
+    hashes: np.ndarray
 
     @classmethod
     def of(cls, counts: list[int]) -> WordCode:
@@ -62,8 +66,9 @@ class WordCode:
             at = parent[at]
         leaf, nodes, bits = (np.concatenate(x) for x in zip(*steps)) if steps else (np.zeros(0, np.int64),) * 3
         order = np.argsort(leaf, kind="stable")
-        return cls(np.concatenate(([0], np.cumsum(np.bincount(leaf, minlength=n)))),
-                   nodes[order].astype(np.int32), bits[order].astype(np.int8))
+        nodes = nodes[order].astype(np.int64)
+        return cls(np.concatenate(([0], np.cumsum(np.bincount(leaf, minlength=n)))), nodes,
+                   bits[order].astype(np.int64), (nodes + 1).astype(np.uint64) * _NODE)
 
 
 def start(word: bytes) -> bytes:
@@ -105,31 +110,33 @@ def text_bits(code: WordCode, leaves: np.ndarray, sizes: np.ndarray) -> Iterator
         at = end
         first = code.first[leaves[part]]
         depth = code.first[leaves[part] + 1] - first
-        at_bit = np.repeat(first - np.cumsum(depth) + depth, depth)
+        word = np.repeat(np.arange(len(first)), depth)
+        at_bit = (first - np.cumsum(depth) + depth).take(word)
         at_bit += np.arange(len(at_bit))
-        nodes, values = code.nodes[at_bit], code.bits[at_bit].astype(np.int64)
-        hashed = (nodes.astype(np.uint64) + np.uint64(1)) * _NODE
-        owner = np.repeat(text[part], depth)
+        nodes, values = code.nodes.take(at_bit), code.bits.take(at_bit)
+        hashed = code.hashes.take(at_bit)
         place = np.minimum(position[part] >> 3, WORD_PLACES - 1)
-        yield Bits(values, [np.repeat(two[part], depth) + hashed, np.repeat(one[part], depth) + hashed, hashed],
-                   np.repeat(place, depth), [_said_before(owner - owner[:1], nodes, values)]), owner
+        owner = text[part].take(word)
+        yield Bits(values, [two[part].take(word) + hashed, one[part].take(word) + hashed],
+                   place.take(word), [_said_before(owner - owner[:1], nodes, values)]), owner
 
 
 def _said_before(text: np.ndarray, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The log odds of the bits at the same node earlier in the same text."""
     n = len(values)
-    place_bits = np.uint64(max(n, 1).bit_length())
-    key = np.sort((((text.astype(np.uint64) << np.uint64(20)) | nodes.astype(np.uint64)) << place_bits)
-                  | np.arange(n, dtype=np.uint64))
-    place = (key & ((np.uint64(1) << place_bits) - np.uint64(1))).view(np.int64)
+    place_bits = max(n, 1).bit_length()
+    key = (text << 20 | nodes) << place_bits | np.arange(n)
+    key.sort()
+    place = key & ((1 << place_bits) - 1)
     key >>= place_bits
-    i = np.arange(n)
-    start = np.maximum.accumulate(np.where(np.concatenate(([True], key[1:] != key[:-1]))[:n], i, 0))
-    ones = values[place]
+    fresh = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))[:n])
+    ones = values.take(place)
     earlier = np.cumsum(ones) - ones
-    earlier -= earlier[start]
-    odds = np.zeros(n, np.float32)
-    odds[place] = np.log((earlier + np.float32(0.4)) / (i - start - earlier + np.float32(0.4)))
+    runs = np.diff(fresh, append=n)
+    earlier -= np.repeat(earlier[fresh], runs)
+    zeros = np.arange(n) - np.repeat(fresh, runs) - earlier
+    odds = np.empty(n, np.float32)
+    odds[place] = _LOGS.take(earlier, mode="clip") - _LOGS.take(zeros, mode="clip")
     return odds
 
 
