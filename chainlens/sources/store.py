@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +37,14 @@ BUCKET_SECTIONS = 16
 # Columns written with a Parquet bloom filter, for point lookups by values
 # whose row-group min/max statistics cannot exclude anything (random hashes).
 BLOOM_COLUMNS = {"tx": ["transaction_hash"], "address_tx": ["address", "transaction_hash"]}
+# A filter takes as much of a file as its values need. Otherwise each takes 1 MB, which is
+# more than all rows of a small file.
+BLOOM_SIZES = {"parquet.bloom.filter.adaptive.enabled": "true", "parquet.bloom.filter.candidates.number": "12"}
+
+
+def _with_blooms(writer: DataFrameWriter, name: str) -> DataFrameWriter:
+    columns = BLOOM_COLUMNS.get(name, [])
+    return writer.options(**{f"parquet.bloom.filter.enabled#{c}": "true" for c in columns}, **(BLOOM_SIZES if columns else {}))
 
 
 class ServingStore:
@@ -121,10 +129,7 @@ class ServingStore:
                 .repartition(F.col(BUCKET), section).sortWithinPartitions(*order))
 
     def _writer(self, name: str, df: DataFrame):
-        writer = self._layout(name, df).write
-        for column in BLOOM_COLUMNS.get(name, []):
-            writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
-        return writer
+        return _with_blooms(self._layout(name, df).write, name)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a table; existing files are untouched."""
@@ -153,10 +158,7 @@ class ServingStore:
         if emptied:
             marks = self.spark.createDataFrame(emptied, f"{BUCKET} bigint")
             staged = staged.unionByName(marks, allowMissingColumns=True)
-        writer = staged.write
-        for column in BLOOM_COLUMNS.get(name, []):
-            writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
-        (writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (_with_blooms(staged.write, name).mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path(name)))
 
     def write_small(self, name: str, df: DataFrame) -> None:
