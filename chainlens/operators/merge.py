@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chainlens import schemas
 from chainlens.functions.hexid import to_hex
 from chainlens.operators.hash_lookup import LOOKUP, known_hashes
-from chainlens.operators.serving import first_position_per_hash
+from chainlens.operators.serving import first_position_per_hash, reduce_repeated
 from chainlens.sources.dumps import in_block_range
 from chainlens.sources.scratch import stored
 from chainlens.sources.sizes import broadcast_if_small
@@ -80,21 +80,38 @@ def stored_hash_hits(store: ServingStore, batch_hashes: DataFrame) -> DataFrame:
     return store.read("tx").select("transaction_hash").join(probe, "transaction_hash", "left_semi")
 
 
+def stored_among(store: ServingStore, hashes: DataFrame, checkpoint: int | None = None) -> DataFrame:
+    """Those of ``hashes`` that ``tx`` holds. With the load ``checkpoint`` they are taken from
+    the hash lookup, if the store has one."""
+    if checkpoint is not None and store.exists(LOOKUP):
+        return known_hashes(store, hashes.select("transaction_hash"), checkpoint)
+    return stored_hash_hits(store, hashes)
+
+
 def new_transactions(store: ServingStore, batch_tx: DataFrame, checkpoint: int | None = None) -> DataFrame:
     """Batch transactions whose hash is not stored, one per hash at its lowest position.
 
     The stored hashes are first narrowed to those the batch mentions (a semi
-    join), then the batch anti-joins that small result. With the load ``checkpoint``
-    they are taken from the hash lookup, if the store has one.
+    join), then the batch anti-joins that small result.
     """
     batch = first_position_per_hash(batch_tx).select(*schemas.SERVED_TX_COLUMNS)
     if not store.exists("tx"):
         return batch
-    if checkpoint is not None and store.exists(LOOKUP):
-        hits = known_hashes(store, batch_tx.select("transaction_hash"), checkpoint)
-    else:
-        hits = stored_hash_hits(store, batch)
-    return batch.join(hits, "transaction_hash", "left_anti")
+    return batch.join(stored_among(store, batch, checkpoint), "transaction_hash", "left_anti")
+
+
+def without_hashes(batch: DataFrame, gone: DataFrame) -> DataFrame:
+    """The batch without the transactions of some hashes, all of which it has. Only hashes
+    are shuffled if few are gone or few are left."""
+    gone = stored(gone.select("transaction_hash"), "gone-hashes")
+    few = broadcast_if_small(gone)
+    if few is not gone:
+        return batch.join(few, "transaction_hash", "left_anti")
+    left = stored(batch.select("transaction_hash").join(gone, "transaction_hash", "left_anti"), "left-hashes")
+    few = broadcast_if_small(left)
+    if few is not left:
+        return batch.join(few, batch["transaction_hash"].eqNullSafe(few["transaction_hash"]), "left_semi")
+    return batch.join(gone, "transaction_hash", "left_anti")
 
 
 def load_conflicts(store: ServingStore, raw_blocks: DataFrame, raw_transactions: DataFrame, after: int,
@@ -147,31 +164,28 @@ def position_clashes(store: ServingStore, new_tx: DataFrame,
             .where(F.col("count") > 1))
 
 
-def insert_new_transactions(store: ServingStore, batch_tx: DataFrame,
-                            buckets: list[int] | None = None,
-                            first_seen_here: DataFrame | None = None, checkpoint: int | None = None) -> None:
+def insert_new_transactions(store: ServingStore, batch_tx: DataFrame, buckets: list[int] | None = None,
+                            checkpoint: int | None = None) -> None:
     """Append transactions with unseen hashes; fail when a position would hold two hashes.
 
-    ``first_seen_here`` (hashes whose first occurrence in the load falls in this
-    batch) replaces the probe of the stored hashes when a load starts from an
-    empty ``tx`` table: a hash stored by an earlier batch is exactly one first
-    seen earlier.
+    The rows are those of ``new_transactions``, found by their hashes alone, so that whole
+    rows are shuffled once, to their files.
     """
-    if first_seen_here is not None:
-        new = (first_position_per_hash(batch_tx).select(*schemas.SERVED_TX_COLUMNS)
-               .join(first_seen_here, "transaction_hash", "left_semi"))
-    else:
-        new = new_transactions(store, batch_tx, checkpoint)
+    new = reduce_repeated(batch_tx.select(*schemas.SERVED_TX_COLUMNS), ["transaction_hash"], first_position_per_hash)
+    if store.exists("tx"):
+        new = without_hashes(new, stored_among(store, new, checkpoint))
     if not position_clashes(store, new, buckets).isEmpty():
         raise LoadConflict("a new transaction hash takes an occupied (block_number, transaction_index)")
-    store.append("tx", new)
+    store.append("tx", new.select(*schemas.SERVED_TX_COLUMNS))
 
 
 def new_ledger_rows(store: ServingStore, batch_ledger: DataFrame,
-                    buckets: list[int] | None = None) -> DataFrame:
+                    buckets: list[int] | None = None, unique: bool = False) -> DataFrame:
     """Batch ledger rows whose key is not stored (anti-join against the batch's
-    buckets only, since the key includes block_number)."""
-    batch = batch_ledger.dropDuplicates(schemas.LEDGER_KEY).select(*schemas.LEDGER_COLUMNS)
+    buckets only, since the key includes block_number). ``unique`` says that no key is
+    repeated in the batch."""
+    batch = batch_ledger if unique else batch_ledger.dropDuplicates(schemas.LEDGER_KEY)
+    batch = batch.select(*schemas.LEDGER_COLUMNS)
     if not store.exists("address_tx"):
         return batch
     buckets = buckets if buckets is not None else touched_buckets(store, batch)
@@ -182,4 +196,3 @@ def new_ledger_rows(store: ServingStore, batch_ledger: DataFrame,
 def insert_new_ledger_rows(store: ServingStore, batch_ledger: DataFrame,
                            buckets: list[int] | None = None) -> None:
     store.append("address_tx", new_ledger_rows(store, batch_ledger, buckets))
-

@@ -13,14 +13,18 @@ writing anything; the load jobs write exactly these DataFrames.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlens import schemas
 from chainlens.operators.conform import conform_blocks, conform_transactions
-from chainlens.operators.ledger import address_ledger, enrich_transactions
+from chainlens.operators.ledger import address_ledger, block_times, enrich_transactions
 from chainlens.sources.dumps import in_block_range
+from chainlens.sources.scratch import stored
+from chainlens.sources.sizes import broadcast_if_small
 
 
 @dataclass
@@ -51,6 +55,23 @@ def first_position_per_hash(transactions: DataFrame) -> DataFrame:
             .where(F.col("_rank") == 1).drop("_rank"))
 
 
+def reduce_repeated(rows: DataFrame, key: list[str], reduce: Callable[[DataFrame], DataFrame],
+                    single: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """``reduce`` applied to the rows that share their key with another row, ``single`` to
+    all others. ``reduce`` must do the same as ``single`` for a row that is alone. Rows with
+    a null in their key count as alone.
+
+    Only keys are shuffled to find these rows. If they are few, no other row is shuffled for
+    ``reduce``; if they are many, all rows go through it.
+    """
+    again = stored(rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select(*key), "repeated")
+    few = broadcast_if_small(again)
+    if few is again:
+        return reduce(rows)
+    return single(rows.join(few, key, "left_anti").select(*rows.columns)).unionByName(
+        reduce(rows.join(few, key, "left_semi").select(*rows.columns)))
+
+
 # Columns of a transaction that its ledger rows carry.
 LEDGER_INPUT_COLUMNS = ["transaction_hash", "block_number", "transaction_index", "from_address",
                         "to_address", "value_string", "value_f64", "success", "block_timestamp",
@@ -82,6 +103,30 @@ def serving_views(raw_blocks: DataFrame, raw_transactions: DataFrame,
                         address_tx=address_ledger(ledger_positions(enriched)))
 
 
+def offered_transactions(raw_blocks: DataFrame, raw_transactions: DataFrame, after: int, upto: int) -> DataFrame:
+    """All transactions of existing blocks in (after, upto], repeats included, with their
+    block time. The blocks' times are sent to the transactions unless there are too many."""
+    times = stored(block_times(conform_blocks(in_block_range(raw_blocks, after + 1, upto))), "block-times")
+    transactions = conform_transactions(in_block_range(raw_transactions, after + 1, upto))
+    return transactions.join(broadcast_if_small(times), "block_number").select(*schemas.SERVED_TX_COLUMNS)
+
+
+def served_ledger(offered: DataFrame) -> DataFrame:
+    """The ledger of ``offered_transactions``, one row for each key."""
+    return reduce_repeated(
+        offered.select(*LEDGER_INPUT_COLUMNS), ["block_number", "transaction_index"],
+        lambda rows: address_ledger(ledger_positions(rows)).dropDuplicates(schemas.LEDGER_KEY), address_ledger)
+
+
+def views_to_store(raw_blocks: DataFrame, raw_transactions: DataFrame, after: int, upto: int) -> ServingViews:
+    """The rows of ``serving_views``, for writing or comparing all of them: repeats and block
+    times are looked up first, so that whole rows are not shuffled for the rules."""
+    offered = offered_transactions(raw_blocks, raw_transactions, after, upto)
+    return ServingViews(blocks=distinct_blocks(conform_blocks(in_block_range(raw_blocks, after + 1, upto))),
+                        tx=reduce_repeated(offered, ["transaction_hash"], first_position_per_hash),
+                        address_tx=served_ledger(offered))
+
+
 def served_from_dumps(spark, dump_dir: str, after: int = 0) -> ServingViews:
     """Serving views of a whole dump directory, as a backfill from ``after`` stores them."""
     from chainlens.sources.dumps import RAW_BLOCKS, RAW_TRANSACTIONS, read_table

@@ -3,7 +3,9 @@
 A load reads the store's checkpoint and the dump's head block, then applies
 every block range above the checkpoint with the serving rules and the conflict
 rules of ``chainlens.operators.merge``: first the blocks of every range, then
-the transactions, then the ledger rows, and the checkpoint last. A failure at
+the transactions, then the ledger rows, and the checkpoint last. All ranges of a
+table are loaded in one pass, whose tasks hold sections of them: rows of a dump lie
+in no order, so a pass for each range would read the dump once for each. A failure at
 any point leaves the checkpoint where it was, and a rerun repairs a partial
 load because every step is idempotent (replace by block number, insert only
 unseen hashes and keys).
@@ -19,9 +21,10 @@ from pyspark.sql import functions as F
 
 from chainlens import schemas
 from chainlens.operators.hash_lookup import LOOKUP, update_hash_lookup
-from chainlens.operators.merge import (LoadConflict, buckets_of_range, insert_new_ledger_rows, insert_new_transactions,
-                                       load_conflicts, new_ledger_rows, upsert_blocks)
-from chainlens.operators.serving import serving_views
+from chainlens.operators.conform import conform_blocks
+from chainlens.operators.merge import (LoadConflict, buckets_of_range, insert_new_transactions, load_conflicts,
+                                       new_ledger_rows, upsert_blocks)
+from chainlens.operators.serving import distinct_blocks, offered_transactions, served_ledger
 from chainlens.sources.dumps import in_block_range
 from chainlens.sources.store import ServingStore, empty_schema
 from chainlens.operators.serving import SERVED_TABLES_SQL
@@ -134,39 +137,24 @@ def run_load(store: ServingStore, raw_blocks: DataFrame, raw_transactions: DataF
     if head <= checkpoint:
         return result
     result.ranges = ranges
-    views = []
-    for lo, hi in ranges:
-        views.append((lo, hi, serving_views(raw_blocks, raw_transactions, after=lo - 1, upto=hi)))
     require_complete(raw_blocks, raw_transactions, checkpoint, head)
     conflict = load_conflicts(store, raw_blocks, raw_transactions, checkpoint, head).first()
     if conflict:
         raise LoadConflict(f"transaction {conflict.offered_hash_hex} takes position {conflict.transaction_index} of block "
                            f"{conflict.block_number} from {conflict.stored_hash_hex}; nothing was loaded")
-    for lo, hi, v in views:
-        upsert_blocks(store, _require(v.blocks, "blocks", _REQUIRED["blocks"]),
-                      buckets_of_range(store, lo, hi))
-    first_seen = None
-    if width is not None and len(ranges) > 1 and not store.exists("tx"):
-        first_seen = first_range_of_hashes(store, raw_blocks, raw_transactions, checkpoint, head, width)
-    for lo, hi, v in views:
-        here = None
-        if first_seen is not None:
-            rid = (lo - (checkpoint + 1)) // width
-            here = first_seen.where(F.col("rid") == F.lit(rid)).select("transaction_hash")
-        insert_new_transactions(store, _require(v.tx, "tx", _REQUIRED["tx"]),
-                                buckets_of_range(store, lo, hi),
-                                first_seen_here=here, checkpoint=checkpoint)
-    change_root = store.path(f"_changes/{uuid.uuid4().hex[:12]}") if record_ledger_changes else None
-    for lo, hi, v in views:
-        ledger = _require(v.address_tx, "address_tx", _REQUIRED["address_tx"])
-        buckets = buckets_of_range(store, lo, hi)
-        if change_root is None:
-            insert_new_ledger_rows(store, ledger, buckets)
-        else:
-            new_ledger_rows(store, ledger, buckets).write.mode("append").parquet(change_root)
-    if change_root is not None:
-        store.append("address_tx", store.spark.read.schema(empty_schema("address_tx")).parquet(change_root))
-        result.ledger_changes = change_root
+    buckets = buckets_of_range(store, checkpoint + 1, head)
+    blocks = distinct_blocks(conform_blocks(in_block_range(raw_blocks, checkpoint + 1, head)))
+    upsert_blocks(store, _require(blocks, "blocks", _REQUIRED["blocks"]), buckets)
+    offered = offered_transactions(raw_blocks, raw_transactions, checkpoint, head)
+    insert_new_transactions(store, _require(offered, "tx", _REQUIRED["tx"]), buckets, checkpoint)
+    ledger = _require(served_ledger(offered), "address_tx", _REQUIRED["address_tx"])
+    if not store.read_above("address_tx", checkpoint).isEmpty():  # left by a stopped load, or by one that is repeated
+        ledger = new_ledger_rows(store, ledger, buckets, unique=True)
+    if record_ledger_changes:
+        result.ledger_changes = store.path(f"_changes/{uuid.uuid4().hex[:12]}")
+        ledger.write.parquet(result.ledger_changes)
+        ledger = store.spark.read.schema(empty_schema("address_tx")).parquet(result.ledger_changes)
+    store.append("address_tx", ledger)
     if store.exists(LOOKUP):
         update_hash_lookup(store, checkpoint)
     write_checkpoint(store, head, pipeline)

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens import schemas
-from chainlens.operators.merge import LoadConflict, load_conflicts
-from chainlens.operators.serving import serving_views
+from chainlens.operators.merge import LoadConflict, load_conflicts, without_hashes
+from chainlens.operators.serving import views_to_store
 from chainlens.plans.load import (first_range_of_hashes, read_checkpoint, require_complete, stored_per_range,
                                   write_checkpoint)
 from chainlens.sources.store import TABLES, ServingStore, empty_schema
@@ -95,10 +95,11 @@ class RangeLoad:
          .write.mode("append").parquet(self.store.path(f"{self.folder}/attempts")))
 
         def load(lo: int, hi: int) -> None:
-            views = serving_views(self.raw_blocks, self.raw_transactions, after=lo - 1, upto=hi)
+            views = views_to_store(self.raw_blocks, self.raw_transactions, after=lo - 1, upto=hi)
             here = kept.where(F.col("rid") == (lo - self.first) // self.width).select("transaction_hash")
             self.write_part("blocks", lo, views.blocks.select(*schemas.BLOCK_COLUMNS))
-            self.write_part("tx", lo, views.tx.join(here, "transaction_hash", "left_semi").select(*schemas.SERVED_TX_COLUMNS))
+            earlier = views.tx.select("transaction_hash").join(here, "transaction_hash", "left_anti")
+            self.write_part("tx", lo, without_hashes(views.tx, earlier).select(*schemas.SERVED_TX_COLUMNS))
             self.write_part("address_tx", lo, views.address_tx.select(*schemas.LEDGER_COLUMNS))
 
         with ThreadPoolExecutor(self.at_once) as pool:

@@ -15,7 +15,7 @@ from chainlens.operators.conform import conform_blocks, conform_transactions
 from chainlens.operators.hash_lookup import LOOKUP, build_hash_lookup, replace_positions, update_hash_lookup
 from chainlens.operators.ledger import address_ledger, enrich_transactions
 from chainlens.operators.merge import (insert_new_ledger_rows, insert_new_transactions, touched_buckets, upsert_blocks)
-from chainlens.operators.serving import distinct_blocks, first_position_per_hash, ledger_positions, serving_views
+from chainlens.operators.serving import distinct_blocks, first_position_per_hash, ledger_positions, views_to_store
 from chainlens.plans.load import read_checkpoint
 from chainlens.sources.dumps import in_block_range
 from chainlens.sources.scratch import stored
@@ -119,7 +119,7 @@ def load_late_transactions(store: ServingStore, raw_blocks: DataFrame, raw_trans
     def of_buckets(df: DataFrame) -> DataFrame:
         return in_block_range(df, lo, hi).where(store.bucket_of(F.col("block_number")).isin(buckets))
 
-    late = serving_views(of_buckets(raw_blocks), of_buckets(raw_transactions), after=0, upto=upto)
+    late = views_to_store(of_buckets(raw_blocks), of_buckets(raw_transactions), after=0, upto=upto)
     # The ledger comes last: while it lacks rows, a stopped run is seen and repeated.
     insert_new_transactions(store, late.tx, buckets)
     insert_new_ledger_rows(store, late.address_tx, buckets)
@@ -158,7 +158,7 @@ def repair_serving_tables(store: ServingStore, raw_blocks: DataFrame, raw_transa
     what was left to repair.
     """
     upto = read_checkpoint(store)
-    views = serving_views(raw_blocks, raw_transactions, after=0, upto=upto)
+    views = views_to_store(raw_blocks, raw_transactions, after=0, upto=upto)
     reports = []
     for name in KEYS:
         expected, held = getattr(views, name), store.read(name)

@@ -3,11 +3,14 @@ and crashes."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from chainlens.operators.merge import LoadConflict
 from chainlens.plans import load
+from chainlens.sources import sizes
 from chainlens.sources.store import ServingStore, new_store_root
 from tests.builders import a20, blocks_df, h32, tx_df
 
@@ -245,3 +248,39 @@ def test_a_bucket_can_lose_its_last_row(spark):
     left = store.read_buckets("tx", [gone]).where("block_number < 0")
     store.replace_buckets("tx", left, [gone])
     assert {r[0] // store.bucket_width for r in rows(store, "tx", "block_number")} == {0}
+
+
+def test_ranges_of_a_batched_backfill_share_their_writes(spark, monkeypatch):
+    store, written = fresh(spark), []
+    append = store.append
+    monkeypatch.setattr(store, "append", lambda name, df: (written.append(name), append(name, df)))
+    load.batched_backfill(store, blocks_df(spark, [(n, n) for n in range(1, 5)]),
+                          tx_df(spark, [(n, 0, n, 1, 2, "5", 1) for n in range(1, 5)]), width=1)
+    assert written == ["blocks", "tx", "address_tx"]
+
+
+def test_files_of_few_rows_are_small(spark):
+    store = fresh(spark)
+    load.serving_tables_backfill(store, blocks_df(spark, [(1, 1)]), tx_df(spark, [(1, 0, 1, 1, 2, "5", 1)]))
+    files = [os.path.join(at, f) for name in ("tx", "address_tx") for at, _, found in os.walk(store.path(name))
+             for f in found if f.endswith(".parquet")]
+    assert files and max(map(os.path.getsize, files)) < 50_000
+
+
+@pytest.mark.parametrize("most", [0, 10 ** 9])
+def test_repeats_are_reduced_whether_few_or_many(spark, monkeypatch, most):
+    monkeypatch.setattr(sizes, "BROADCAST_BYTES", most)
+    blocks = blocks_df(spark, [(n, n) for n in range(1, 5)])
+    txs = tx_df(spark, [(1, 0, 1, 1, 2, "5", 1), (1, 0, 1, 1, 2, "5", 1), (2, 0, 2, 1, 2, "5", 1), (3, 0, 1, 1, 2, "5", 1),
+                        (4, 0, 3, 1, None, "5", 1)])
+    store = fresh(spark)
+    load.serving_tables_backfill(store, blocks.where("block_number < 3"), txs.where("block_number < 3"))
+    load.serving_tables_incremental(store, blocks, txs)
+    load.rewind_and_reload(store, 0, blocks, txs)
+    assert sorted(map(tuple, rows(store, "tx", "block_number", "transaction_hash"))) == [(1, h32(1)), (2, h32(2)), (4, h32(3))]
+    assert sorted(r[0] for r in rows(store, "address_tx", "block_number")) == [1, 1, 2, 2, 3, 3, 4]
+
+
+def test_wide_keys_are_sent_to_executors_in_smaller_numbers(spark):
+    numbers, keys = (spark.createDataFrame([], s).schema for s in ("n long", "a binary, h binary, n long, i long, d long"))
+    assert sizes.broadcast_rows(keys) < 1_000_000 < sizes.broadcast_rows(numbers)
