@@ -47,15 +47,22 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
-def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+#: Files that a micro-batch takes from a stream, by their size. Each batch asks the stored
+#: tables what they hold already, so their number should not grow with that of the files.
+BATCH_BYTES = 2 ** 30
+
+
+def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landing folder (or glob) of Parquet files read as a stream in file order,
-    with the schema of the files. A single file is watched through a glob that
+    with the schema of the files. A micro-batch takes files of ``BATCH_BYTES``, or
+    ``max_files_per_trigger`` of them. A single file is watched through a glob that
     matches exactly it, since file streams watch folders or globs."""
     schema = spark.read.parquet(path).schema
     if _is_file(spark, path):
         path = path[:-1] + "[" + path[-1] + "]"
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(path))
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else (
+        "maxFilesPerTrigger", max_files_per_trigger)
+    return spark.readStream.schema(schema).option(*limit).parquet(path)
 
 
 def tagged_union(blocks_stream: DataFrame, tx_stream: DataFrame) -> DataFrame:
@@ -190,7 +197,7 @@ class StreamingIngest:
 
 
 def run_streaming_ingest(spark: SparkSession, blocks_path: str, transactions_path: str,
-                         store: ServingStore, max_files_per_trigger: int = 1) -> None:
+                         store: ServingStore, max_files_per_trigger: int | None = None) -> None:
     """Drain both dump streams into ``store`` (available-now trigger) and return
     when every arrived file is applied. Restarting resumes from the stream's
     checkpoint under the store."""

@@ -16,7 +16,7 @@ from chainlens.streaming.ingest import file_stream
 
 
 def run_search_stream(spark: SparkSession, searches_path: str, store: ServingStore,
-                      output: str = "resolved_searches", max_files_per_trigger: int = 1) -> DataFrame:
+                      output: str = "resolved_searches", max_files_per_trigger: int | None = None) -> DataFrame:
     blocks, tx, ledger = store.read("blocks"), store.read("tx"), store.read("address_tx")
     out_path = store.path(output)
 

@@ -54,13 +54,13 @@ def streamed(spark, landing):
     partial = tempfile.mkdtemp(prefix="chainlens-partial-")
     split_table(f"{dump_dir('sf0.01')}/raw_blocks.parquet", f"{partial}/blocks", 3, keep=1)
     split_table(f"{dump_dir('sf0.01')}/raw_transactions.parquet", f"{partial}/tx", 5, keep=3)
-    run_streaming_ingest(spark, f"{partial}/blocks", f"{partial}/tx", store)
+    run_streaming_ingest(spark, f"{partial}/blocks", f"{partial}/tx", store, max_files_per_trigger=1)
     for name in ("blocks", "tx"):
         for f in sorted(os.listdir(f"{root}/{name}")):
             if not os.path.exists(f"{partial}/{name}/{f}"):
                 shutil.copy(f"{root}/{name}/{f}", f"{partial}/{name}/{f}")
-    run_streaming_ingest(spark, f"{partial}/blocks", f"{partial}/tx", store)
-    run_streaming_ingest(spark, f"{partial}/blocks", f"{partial}/tx", store)
+    run_streaming_ingest(spark, f"{partial}/blocks", f"{partial}/tx", store, max_files_per_trigger=1)
+    run_streaming_ingest(spark, f"{partial}/blocks", f"{partial}/tx", store, max_files_per_trigger=1)
     return store
 
 
@@ -100,12 +100,21 @@ def test_search_stream_resolves_each_query_once(spark, landing, batch_views):
     store.append("address_tx", batch_views.address_tx)
     feed = f"{root}/searches"
     split_table(f"{src}/search_requests.parquet", feed, 3)
-    run_search_stream(spark, feed, store)
+    run_search_stream(spark, feed, store, max_files_per_trigger=1)
     # the feed delivers the first file again under a new name
     shutil.copy(f"{feed}/part-000.parquet", f"{feed}/part-900.parquet")
-    out = run_search_stream(spark, feed, store)
+    out = run_search_stream(spark, feed, store, max_files_per_trigger=1)
     expected = search.resolve_searches(spark.read.parquet(f"{src}/search_requests.parquet"),
                                        batch_views.blocks, batch_views.tx, batch_views.address_tx)
     assert out.count() == out.select("query_id").distinct().count()
     cols = ["query_id", "kind", "status", "block_number", "transaction_hash_hex", "address_hex", "tx_count"]
     assert keyset(out, *cols) == keyset(expected, *cols)
+
+
+def test_small_files_share_a_micro_batch(spark, landing, streamed):
+    root, _ = landing
+    store = ServingStore(spark, new_store_root(spark, "stream-small-files"))
+    run_streaming_ingest(spark, f"{root}/blocks", f"{root}/tx", store)
+    assert [f for f in os.listdir(store.path("_feed/tx")) if f.startswith("b")] == ["b000000000000"]
+    assert store.table_stats(("blocks", "tx", "address_tx")).collect() == streamed.table_stats(
+        ("blocks", "tx", "address_tx")).collect()
