@@ -8,10 +8,10 @@ Layout under one root directory::
     ingestion_meta/                  one row per pipeline
     quarantine/                      raw rows a load did not keep, with the reason
 
-Rows are dealt to files by sections of a bucket: ranges of blocks, or in ``address_tx``
-addresses with the same first byte. Files are sorted in chain order (``address_tx`` by
-address), which gives the Parquet footers tight min/max statistics for range and point
-lookups. Partitions that change are rewritten through a staging directory and
+The rows of a bucket meet in one file, or in several of the size that Spark advises if they
+are too many. So the number of files follows that of the buckets and the size of the data.
+Files are sorted in chain order (``address_tx`` by address), which gives the Parquet pages
+tight min/max statistics for range and point lookups. Partitions that change are rewritten through a staging directory and
 then swapped in with a dynamic partition overwrite, so only touched buckets are
 rewritten and a failed write never leaves a half-written live partition.
 """
@@ -31,8 +31,6 @@ __all__ = ["ServingStore", "empty_schema", "new_store_root"]
 
 TABLES = ("blocks", "tx", "address_tx")
 BUCKET = "block_bucket"
-#: Ranges of blocks by which a bucket's rows are dealt to writing tasks.
-BUCKET_SECTIONS = 16
 
 # Columns written with a Parquet bloom filter, for point lookups by values
 # whose row-group min/max statistics cannot exclude anything (random hashes).
@@ -122,11 +120,8 @@ class ServingStore:
     def _layout(self, name: str, df: DataFrame) -> DataFrame:
         order = [BUCKET, *(["address"] if name == "address_tx" else []), "block_number",
                  *([] if name == "blocks" else ["transaction_index"])]
-        # Known ranges, not sampled ones, for which Spark would compute the rows twice.
-        section = (F.substring("address", 1, 1) if name == "address_tx"
-                   else F.floor(F.col("block_number") / max(1, self.bucket_width // BUCKET_SECTIONS)))
         return (df.withColumn(BUCKET, self.bucket_of(F.col("block_number")))
-                .repartition(F.col(BUCKET), section).sortWithinPartitions(*order))
+                .hint("rebalance", BUCKET).sortWithinPartitions(*order))
 
     def _writer(self, name: str, df: DataFrame):
         return _with_blooms(self._layout(name, df).write, name)

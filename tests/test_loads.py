@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chainlens.operators.merge import LoadConflict
 from chainlens.plans import load
 from chainlens.sources import sizes
-from chainlens.sources.store import ServingStore, new_store_root
+from chainlens.sources.store import ServingStore, empty_schema, new_store_root
 from tests.builders import a20, blocks_df, h32, tx_df
 
 
@@ -284,3 +284,18 @@ def test_repeats_are_reduced_whether_few_or_many(spark, monkeypatch, most):
 def test_wide_keys_are_sent_to_executors_in_smaller_numbers(spark):
     numbers, keys = (spark.createDataFrame([], s).schema for s in ("n long", "a binary, h binary, n long, i long, d long"))
     assert sizes.broadcast_rows(keys) < 1_000_000 < sizes.broadcast_rows(numbers)
+
+
+def test_files_follow_the_stored_blocks(spark):
+    """Rows of a few blocks far apart take one file for each bucket, not one for each task."""
+    store = ServingStore(spark, new_store_root(spark, "few-files"))
+    rows = spark.range(4000).select(
+        (F.col("id") % 400 * 1000).alias("block_number"), F.unhex(F.md5(F.col("id").cast("string"))).alias("address"))
+    ledger = spark.createDataFrame([], empty_schema("address_tx")).unionByName(rows, allowMissingColumns=True)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as if each task had much to write
+    try:
+        store.append("address_tx", ledger)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = store.read("address_tx").inputFiles()
+    assert store.read("address_tx").count() == 4000 and len(files) == 8
