@@ -16,7 +16,7 @@ applies the serving rules:
    change feed, and the live tables are updated from the feed.
 
 Every step is idempotent for a replayed batch id: the feed of a batch is
-written once and reused on replay, appends anti-join the live tables, and the
+written once and reused on replay, a replay's appends anti-join the live tables, and the
 holding table is versioned by batch id. Spark's checkpoint records which
 files were consumed, so a restart resumes without loss or duplicates.
 """
@@ -32,7 +32,10 @@ from chainlens.operators.conform import conform_blocks, conform_transactions
 from chainlens.operators.ledger import address_ledger
 from chainlens.operators.merge import (new_ledger_rows, stored_hash_hits, touched_buckets,
                                        upsert_blocks)
-from chainlens.operators.serving import SERVED_TABLES_SQL, distinct_positions, first_position_per_hash
+from chainlens.operators.serving import (SERVED_TABLES_SQL, distinct_positions, first_position_per_hash,
+                                         reduce_repeated)
+from chainlens.sources.scratch import stored
+from chainlens.sources.sizes import broadcast_if_small
 from chainlens.sources.store import ServingStore, empty_schema
 
 FEED_TX = "_feed/tx"
@@ -117,43 +120,40 @@ class StreamingIngest:
         return held.where(F.col("v") == F.lit(last)).drop("v")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self._apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
-        raw_blocks = batch.where(F.col("kind") == "block").select("block.*")
-        raw_tx = batch.where(F.col("kind") == "tx").select("tx.*")
+        # The batch holds whole rows, which are read from its files once for each use. The
+        # steps below need few columns, so they use copies.
+        blocks = stored(conform_blocks(batch.where("kind = 'block'").select("block.*").where("block_number >= 1")), "blocks")
+        arrived = stored(self._held_before(batch_id).unionByName(conform_transactions(
+            batch.where("kind = 'tx'").select("tx.*").where("block_number >= 1"))), "arrived")
 
         # 1. blocks
-        blocks = conform_blocks(raw_blocks.where(F.col("block_number") >= 1)).dropDuplicates(["block_number"])
         if not blocks.isEmpty():
             upsert_blocks(store, blocks)
 
-        # 2. match transactions (held ones first) against the stored blocks
-        feed_tx_path = self._batch_path(FEED_TX, batch_id)
-        feed_ledger_path = self._batch_path(FEED_LEDGER, batch_id)
-        held = self._held_before(batch_id)
-        pending = distinct_positions(
-            held.unionByName(conform_transactions(raw_tx.where(F.col("block_number") >= 1))))
+        # 2. match transactions (held ones too) against the stored blocks
+        pending = reduce_repeated(arrived, ["block_number", "transaction_index"], distinct_positions)
         # only the buckets the pending rows fall in are read
-        stored_blocks = (store.read_buckets("blocks", touched_buckets(store, pending))
-                         .select("block_number", F.col("timestamp").alias("block_timestamp")))
-        matched = pending.join(stored_blocks, "block_number", "inner")
-        unmatched = pending.join(stored_blocks.select("block_number"), "block_number", "left_anti")
+        times = stored(store.read_buckets("blocks", touched_buckets(store, arrived))
+                       .select("block_number", F.col("timestamp").alias("block_timestamp")), "block-times")
+        times = broadcast_if_small(times)
+        matched = pending.join(times, "block_number", "inner")
+        unmatched = pending.join(times, "block_number", "left_anti")
 
         # 3. the batch's change feed, written once per batch id
-        if not (self._complete(feed_tx_path) and self._complete(feed_ledger_path)):
+        feed_tx_path = self._batch_path(FEED_TX, batch_id)
+        feed_ledger_path = self._batch_path(FEED_LEDGER, batch_id)
+        replayed = self._complete(feed_tx_path) and self._complete(feed_ledger_path)
+        if not replayed:
             self._tx_changes(matched).write.mode("overwrite").parquet(feed_tx_path)
-            new_ledger_rows(store, address_ledger(matched)).write.mode("overwrite").parquet(feed_ledger_path)
+            (new_ledger_rows(store, address_ledger(matched), unique=True)
+             .write.mode("overwrite").parquet(feed_ledger_path))
 
-        # 4. live tables from the feed (idempotent), then the holding table
-        self._apply_tx_feed(self.spark.read.schema(_feed_tx_schema()).parquet(feed_tx_path))
+        # 4. live tables from the feed, then the holding table. Only a replayed batch can have
+        # changed the tables before.
+        self._apply_tx_feed(self.spark.read.schema(_feed_tx_schema()).parquet(feed_tx_path), replayed)
         ledger_feed = self.spark.read.schema(empty_schema("address_tx")).parquet(feed_ledger_path)
-        store.append("address_tx", new_ledger_rows(store, ledger_feed))
+        store.append("address_tx", new_ledger_rows(store, ledger_feed, unique=True) if replayed else ledger_feed)
         (unmatched.withColumn("v", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("v").parquet(store.path(HELD)))
         if batch_id not in self._held_versions:
@@ -164,33 +164,37 @@ class StreamingIngest:
     def _tx_changes(self, matched: DataFrame) -> DataFrame:
         """+1 rows to insert and -1 rows to remove so that each hash sits at its
         lowest position seen so far."""
-        candidates = first_position_per_hash(matched).select(*schemas.SERVED_TX_COLUMNS)
-        hits = stored_hash_hits(self.store, candidates)
-        stored = self.store.read("tx").join(hits, "transaction_hash", "left_semi")
-        positions = stored.select("transaction_hash", F.col("block_number").alias("_sb"),
-                                  F.col("transaction_index").alias("_si"))
-        c = candidates.join(positions, "transaction_hash", "left")
+        candidates = reduce_repeated(matched.select(*schemas.SERVED_TX_COLUMNS), ["transaction_hash"],
+                                     first_position_per_hash)
+        if not self.store.exists("tx"):
+            return candidates.withColumn("sign", F.lit(1))
+        hits = stored(stored_hash_hits(self.store, candidates), "stored-hashes")
+        held = self.store.read("tx").join(broadcast_if_small(hits), "transaction_hash", "left_semi")
+        positions = stored(held.select("transaction_hash", F.col("block_number").alias("_sb"),
+                                       F.col("transaction_index").alias("_si")), "stored-positions")
+        c = candidates.join(broadcast_if_small(positions), "transaction_hash", "left")
         lower = ((F.col("block_number") < F.col("_sb"))
                  | ((F.col("block_number") == F.col("_sb")) & (F.col("transaction_index") < F.col("_si"))))
         inserts = (c.where(F.col("_sb").isNull() | lower).drop("_sb", "_si")
                    .withColumn("sign", F.lit(1)))
         moved = c.where(F.col("_sb").isNotNull() & lower).select(
             "transaction_hash", F.col("_sb").alias("block_number"), F.col("_si").alias("transaction_index"))
-        removals = (stored.join(moved, ["transaction_hash", "block_number", "transaction_index"], "left_semi")
+        removals = (held.join(broadcast_if_small(stored(moved, "moved")),
+                              ["transaction_hash", "block_number", "transaction_index"], "left_semi")
                     .select(*schemas.SERVED_TX_COLUMNS).withColumn("sign", F.lit(-1)))
         return inserts.unionByName(removals)
 
-    def _apply_tx_feed(self, feed: DataFrame) -> None:
+    def _apply_tx_feed(self, feed: DataFrame, replayed: bool) -> None:
         store = self.store
         removals = feed.where(F.col("sign") == -1).drop("sign")
         if not removals.isEmpty() and store.exists("tx"):
             buckets = touched_buckets(store, removals)
             keep = store.read_buckets("tx", buckets).join(
-                removals.select("transaction_hash", "block_number", "transaction_index"),
+                broadcast_if_small(removals.select("transaction_hash", "block_number", "transaction_index")),
                 ["transaction_hash", "block_number", "transaction_index"], "left_anti")
             store.replace_buckets("tx", keep, buckets)
         inserts = feed.where(F.col("sign") == 1).drop("sign")
-        if store.exists("tx"):
+        if replayed and store.exists("tx"):
             hits = stored_hash_hits(store, inserts)
             inserts = inserts.join(hits, "transaction_hash", "left_anti")
         store.append("tx", inserts)
