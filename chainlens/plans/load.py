@@ -4,7 +4,7 @@ A load reads the store's checkpoint and the dump's head block, then applies
 every block range above the checkpoint with the serving rules and the conflict
 rules of ``chainlens.operators.merge``: first the blocks of every range, then
 the transactions, then the ledger rows, and the checkpoint last. All ranges of a
-table are loaded in one pass, whose tasks hold sections of them: rows of a dump lie
+table are loaded in one pass, whose tasks hold buckets of them: rows of a dump lie
 in no order, so a pass for each range would read the dump once for each. A failure at
 any point leaves the checkpoint where it was, and a rerun repairs a partial
 load because every step is idempotent (replace by block number, insert only
