@@ -103,7 +103,7 @@ def serving_views(raw_blocks: DataFrame, raw_transactions: DataFrame,
                         address_tx=address_ledger(ledger_positions(enriched)))
 
 
-def offered_transactions(raw_blocks: DataFrame, raw_transactions: DataFrame, after: int, upto: int) -> DataFrame:
+def offered_transactions(raw_blocks: DataFrame, raw_transactions: DataFrame, after: int, upto: int | None) -> DataFrame:
     """All transactions of existing blocks in (after, upto], repeats included, with their
     block time. The blocks' times are sent to the transactions unless there are too many."""
     times = stored(block_times(conform_blocks(in_block_range(raw_blocks, after + 1, upto))), "block-times")
@@ -118,7 +118,7 @@ def served_ledger(offered: DataFrame) -> DataFrame:
         lambda rows: address_ledger(ledger_positions(rows)).dropDuplicates(schemas.LEDGER_KEY), address_ledger)
 
 
-def views_to_store(raw_blocks: DataFrame, raw_transactions: DataFrame, after: int, upto: int) -> ServingViews:
+def views_to_store(raw_blocks: DataFrame, raw_transactions: DataFrame, after: int, upto: int | None) -> ServingViews:
     """The rows of ``serving_views``, for writing or comparing all of them: repeats and block
     times are looked up first, so that whole rows are not shuffled for the rules."""
     offered = offered_transactions(raw_blocks, raw_transactions, after, upto)
