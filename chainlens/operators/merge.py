@@ -120,8 +120,8 @@ def load_conflicts(store: ServingStore, raw_blocks: DataFrame, raw_transactions:
     one stands: in ``tx``, or at the same position of the dump (then the lowest hash counts
     as standing there). Empty if the load can go through.
 
-    Positions with two hashes are looked for first, in one pass over narrow columns. Only
-    for them, usually none, it is found out which hashes are new and where they belong.
+    Positions with two hashes are looked for first, among those that more than one row has.
+    Only for them, usually none, it is found out which hashes are new and where they belong.
     """
     columns = ["transaction_hash", "block_number", "transaction_index"]
     present = in_block_range(raw_blocks, after + 1, upto).select("block_number").distinct()
@@ -129,9 +129,12 @@ def load_conflicts(store: ServingStore, raw_blocks: DataFrame, raw_transactions:
                .select("transaction_hash", *(F.col(c).cast("bigint").alias(c) for c in columns[1:]))
                .join(present, "block_number", "left_semi").select(*columns))
     held = in_block_range(store.read_above("tx", after), after + 1, upto).select(*columns)
-    ends = offered.union(held).groupBy(*columns[1:]).agg(
-        F.min("transaction_hash").alias("least"), F.max("transaction_hash").alias("most"))
-    crowded = stored(ends.where("least < most").select(*columns[1:]), "crowded-positions")
+    position = columns[1:]
+    crowded = stored(reduce_repeated(
+        offered.union(held), position,
+        lambda rows: rows.groupBy(*position).agg(F.min("transaction_hash").alias("least"), F.max("transaction_hash").alias("most"))
+        .where("least < most").select(*position),
+        lambda rows: rows.where("false").select(*position)), "crowded-positions")
     if crowded.isEmpty():
         return store.spark.createDataFrame([], "block_number bigint, transaction_index bigint, stored_hash_hex string, "
                                                "offered_hash_hex string")

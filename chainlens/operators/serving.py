@@ -61,15 +61,19 @@ def reduce_repeated(rows: DataFrame, key: list[str], reduce: Callable[[DataFrame
     all others. ``reduce`` must do the same as ``single`` for a row that is alone. Rows with
     a null in their key count as alone.
 
-    Only keys are shuffled to find these rows. If they are few, no other row is shuffled for
-    ``reduce``; if they are many, all rows go through it.
+    Only 64-bit hashes of the keys are shuffled to find these rows, and sent to all rows. A
+    row whose hash is that of another key goes through ``reduce`` without harm. If repeated
+    rows are few, no other row is shuffled for ``reduce``; if they are many, all rows go
+    through it.
     """
-    again = stored(rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select(*key), "repeated")
+    hashed = F.when(F.expr(" and ".join(f"{c} is not null" for c in key)), F.xxhash64(*key))
+    again = stored(rows.select(hashed.alias("_key")).where("_key is not null").groupBy("_key")
+                   .agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("_key"), "repeated")
     few = broadcast_if_small(again)
     if few is again:
         return reduce(rows)
-    return single(rows.join(few, key, "left_anti").select(*rows.columns)).unionByName(
-        reduce(rows.join(few, key, "left_semi").select(*rows.columns)))
+    return single(rows.join(few, hashed == few["_key"], "left_anti")).unionByName(
+        reduce(rows.join(few, hashed == few["_key"], "left_semi")))
 
 
 # Columns of a transaction that its ledger rows carry.

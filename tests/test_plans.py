@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from chainlens import jobs
+from chainlens.operators import serving
 from chainlens.plans import gas, lists, load, lookups
 from chainlens.sources.store import ServingStore, new_store_root
 from chainlens.sources import dumps
@@ -95,3 +97,13 @@ def test_pages_do_not_rank_all_transactions(spark, name):
 def test_address_pages_read_the_rows_of_their_address(spark, name):
     p = plan(getattr(jobs, f"{name}_job")(spark, dump_dir("sf0.001")))
     assert "Or(EqualTo(from_address" in p
+
+
+def test_repeated_keys_are_found_by_short_hashes(spark, monkeypatch):
+    moved = []
+    monkeypatch.setattr(serving, "stored", lambda df, label: moved.append([kind for _, kind in df.dtypes]) or df)
+    rows = spark.createDataFrame([(b"a", 1), (b"a", 2), (b"b", 3), (None, 4), (None, 5)], "transaction_hash binary, n int")
+    once = serving.reduce_repeated(rows, ["transaction_hash"],
+                                   lambda repeated: repeated.groupBy("transaction_hash").agg(F.min("n").alias("n")))
+    assert sorted(r.n for r in once.collect()) == [1, 3, 4, 5]
+    assert moved == [["bigint"]]
